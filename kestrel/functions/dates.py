@@ -41,7 +41,7 @@ def micros_to_utc_hour(col) -> Column:
 def parse_day_first(col) -> Column:
     """Strict ``dd/MM/yyyy`` text to a date; null, empty or impossible dates give null."""
     c = _c(col)
-    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def day_name(col) -> Column:
