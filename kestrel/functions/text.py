@@ -89,3 +89,51 @@ def camel_to_snake(name: str) -> str:
     import re
 
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+
+
+def title_case(col) -> Column:
+    """Upper-case the first letter of every run of letters, lower-case the rest
+    (``o'neil a-b`` gives ``O'Neil A-B``, unlike ``initcap``, which only looks at spaces)."""
+    chars = F.split(_c(col), "")
+
+    def is_letter(ch: Column) -> Column:
+        return ch.rlike(r"^\p{L}$")
+
+    cased = F.transform(chars, lambda ch, i: F.when((i == 0) | ~is_letter(chars[i - 1]), F.upper(ch))
+                        .otherwise(F.lower(ch)))
+    return F.when(_c(col).isNull(), F.lit(None)).otherwise(F.array_join(cased, ""))
+
+
+def split_part(col, sep: str, index: int) -> Column:
+    """Element ``index`` (0-based, negatives from the end) of the text split on a literal
+    separator; null when out of range."""
+    import re
+
+    parts = F.split(_c(col), re.escape(sep), -1)
+    return F.get(parts, index) if index >= 0 else F.get(parts, F.size(parts) + index)
+
+
+def split_expand(col, sep: str, n: int) -> list[Column]:
+    """The text split at most ``n`` times on a literal separator, as ``n + 1`` columns."""
+    import re
+
+    parts = F.split(_c(col), re.escape(sep), n + 1)
+    return [F.get(parts, i) for i in range(n + 1)]
+
+
+def word_count(col, word: str) -> Column:
+    """Occurrences of a whole word (case ignored) among the white-space separated words."""
+    words = F.split(F.lower(_c(col)), r"(?U)\s+")
+    return F.size(F.filter(words, lambda w: w == F.lit(word.lower())))
+
+
+def substring_count(col, needle: str) -> Column:
+    """Non-overlapping occurrences of a literal substring."""
+    import re
+
+    return F.regexp_count(_c(col), F.lit(re.escape(needle)))
+
+
+def sanitize_utf8(col) -> Column:
+    """Text with invalid UTF-8 byte sequences dropped (replacement characters removed too)."""
+    return F.regexp_replace(F.make_valid_utf8(_c(col)), "�", "")
