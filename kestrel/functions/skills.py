@@ -9,8 +9,9 @@ first. The result is the sorted array of distinct matching labels; null text giv
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import html_to_text
@@ -64,10 +65,31 @@ def skill_text(col) -> Column:
     return F.when(c.contains("<") & c.contains(">"), html_to_text(c)).otherwise(c)
 
 
-def extract_skills(col, aliases: dict[str, list[str]] | None = None) -> Column:
-    """Sorted distinct labels whose aliases occur in the text; an empty array for null."""
+def skills_in_text(col, aliases: dict[str, list[str]] | None = None) -> Column:
+    """Sorted distinct labels whose aliases occur in already converted text ([] for null).
+
+    Each label's regex runs only on rows whose lower-cased text contains the first word of
+    one of its aliases, a plain substring test that rules out most labels for most rows.
+    """
     aliases = aliases or SKILL_ALIASES
-    text = skill_text(col)
-    hits = [F.when(text.rlike(label_pattern(a)), F.lit(label)) for label, a in aliases.items()]
+    text = F.col(col) if isinstance(col, str) else col
+    low = F.lower(text)
+    hits = []
+    for label, names in aliases.items():
+        maybe = reduce(lambda a, b: a | b, [low.contains(n.split(" ")[0].lower()) for n in names])
+        hits.append(F.when(maybe & text.rlike(label_pattern(names)), F.lit(label)))
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
     return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(found)
+
+
+def extract_skills(col, aliases: dict[str, list[str]] | None = None) -> Column:
+    """Sorted distinct labels whose aliases occur in the (possibly HTML) text; [] for null."""
+    return skills_in_text(skill_text(col), aliases)
+
+
+def with_skills(df: DataFrame, col: str, out: str = "skills",
+                aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    """Add the skills of text column ``col``. The HTML conversion runs in its own projection,
+    so each row's text is converted once rather than once per label."""
+    converted = df.withColumn("_skill_text", skill_text(col))
+    return converted.withColumn(out, skills_in_text("_skill_text", aliases)).drop("_skill_text")

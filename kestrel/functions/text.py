@@ -59,8 +59,8 @@ def html_to_text(col) -> Column:
 def decode_numeric_entities(t: Column) -> Column:
     """Replace ``&#NN;`` and ``&#xHH;`` by the characters they name.
 
-    The text is split around each reference; the pieces are decoded with ``transform``
-    and joined again, all as built-in expressions. References to code points that are
+    The text is split around each reference (text without one is a single piece); the
+    pieces are decoded with ``transform`` and joined again, all as built-in expressions. References to code points that are
     not Unicode scalar values (surrogates, above U+10FFFF) decode to nothing.
     """
     pattern = r"&#([xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});"
@@ -76,7 +76,7 @@ def decode_numeric_entities(t: Column) -> Column:
         char = F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit(""))
         return F.when(is_ref, char).otherwise(part)
 
-    return F.when(t.rlike(pattern), F.array_join(F.transform(parts, decode), "")).otherwise(t)
+    return F.array_join(F.transform(parts, decode), "")
 
 
 def drop_invalid_chars(t: Column) -> Column:
