@@ -170,26 +170,30 @@ def load_purchase_history(spark: SparkSession, data_dir: str, mode: str = "repla
     return spark.read.parquet(out)
 
 
-def _describe_column(df: DataFrame, col: str) -> DataFrame:
-    basic = df.agg(
-        F.count(col).cast("double").alias("count"), F.avg(col).alias("mean"),
-        F.stddev_samp(col).alias("std"), F.min(col).cast("double").alias("min"),
-        F.max(col).cast("double").alias("max"), F.lit(0).alias("_g"))
-    quart = exact_percentiles(df.withColumn("_g", F.lit(0)), col, [0.25, 0.5, 0.75],
-                              ["p25", "p50", "p75"], keys=["_g"])
-    joined = basic.join(quart, "_g", "left")
+def describe(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """count, mean, std (n - 1), min, exact quartiles and max of several numeric columns.
+
+    ``cols`` maps an input column to its output name. The columns are stacked into
+    (column, value) rows so one aggregate and one percentile pass serve all of them.
+    Output: ``statistic`` then one double column per output name.
+    """
     stats = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    return joined.select(*[F.col(s).cast("double").alias(s) for s in stats]).unpivot(
-        [], stats, "statistic", col)
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_col"), F.col(c).cast("double").alias("_v")) for c, name in cols.items()])))
+    basic = long.groupBy("_col").agg(
+        F.count("_v").cast("double").alias("count"), F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+    quart = exact_percentiles(long, "_v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], keys=["_col"])
+    per_col = basic.join(quart, "_col", "left")
+    tall = per_col.select("_col", F.inline(F.array(*[
+        F.struct(F.lit(st).alias("statistic"), F.col(st).cast("double").alias("_x")) for st in stats])))
+    return tall.groupBy("statistic").pivot("_col", list(cols.values())).agg(F.first("_x"))
 
 
 def purchase_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of order revenue and quantity."""
     df = orders(spark, data_dir, "purchase_revenue_in_usd", "total_item_quantity")
-    rev = _describe_column(df, "purchase_revenue_in_usd").withColumnRenamed(
-        "purchase_revenue_in_usd", "revenue")
-    qty = _describe_column(df, "total_item_quantity").withColumnRenamed("total_item_quantity", "quantity")
-    return rev.join(qty, "statistic")
+    return describe(df, {"purchase_revenue_in_usd": "revenue", "total_item_quantity": "quantity"})
 
 
 def purchases_profile(spark: SparkSession, data_dir: str) -> DataFrame:

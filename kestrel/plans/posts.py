@@ -32,7 +32,7 @@ def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) of each term of each post."""
     posts = distinct_posts(spark, data_dir)
     n = posts.select(F.count("*")).scalar()
-    terms = posts.select("post_id", F.explode(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).filter(
+    terms = posts.select("post_id", F.explode_outer(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).filter(
         F.col("term") != "")
     tf = terms.groupBy("post_id", "term").agg(F.count("*").alias("tf"))
     df = tf.groupBy("term").agg(F.count("*").alias("_df"))

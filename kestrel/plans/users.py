@@ -22,13 +22,14 @@ USER_COLUMNS = ["user_id", "user_first_touch_timestamp", "email", "updated"]
 def merge_users(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Current users with an update batch applied, newest version of each user winning.
 
-    Candidates are the user's current row and its batch rows (exact repeats once). The
+    Candidates are the user's current row and its batch rows (repeats change nothing). The
     winner has the greatest ``updated``; on a tie a non-null e-mail beats null, then the
     larger e-mail. ``user_first_touch_timestamp`` is the smallest non-null value among
     the candidates. One aggregate per user: combining map-side, it is idempotent (merging
     the same batch again changes nothing) and copes with a user holding many updates.
     """
-    cands = current.select(*USER_COLUMNS).unionByName(batch.select(*USER_COLUMNS)).distinct()
+    # Exact repeats cannot change the winner or the minimum, so no de-duplication shuffle.
+    cands = current.select(*USER_COLUMNS).unionByName(batch.select(*USER_COLUMNS))
     order = F.struct(F.col("updated"), F.col("email").isNotNull(), F.col("email"))
     winner = F.max_by(F.struct("email", "updated"), order)
     return cands.groupBy("user_id").agg(

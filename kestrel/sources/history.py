@@ -1,0 +1,88 @@
+"""Parquet tables written in versions, each write leaving a commit record, and the
+write-history report read from those records.
+
+A version's data files go to their own folder; its commit record lists the files it adds
+and the files it removes (a replacing write removes every live file), with the rows and
+bytes of each. Records are written by Spark as JSON under ``_commits/version=N``, so a
+version adding a million files is recorded by the executors, not the driver. Readers see
+the files live at a version: added at or before it and not removed at or before it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kestrel.sources.files import path_exists
+
+COMMITS = "_commits"
+ENTRY_DDL = "action string, path string, rows bigint, bytes bigint, operation string, committed_at timestamp"
+
+
+def _log(spark: SparkSession, table_dir: str) -> DataFrame:
+    if not path_exists(spark, f"{table_dir}/{COMMITS}"):
+        return spark.createDataFrame([], ENTRY_DDL + ", version int")
+    return spark.read.schema(ENTRY_DDL + ", version int").json(f"{table_dir}/{COMMITS}")
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    log = _log(spark, table_dir)
+    top = log.select(F.max("version")).first()[0]
+    return 0 if top is None else top + 1
+
+
+def live_files(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """Files of the table at ``version`` (latest by default): added and not yet removed."""
+    log = _log(spark, table_dir)
+    if version is not None:
+        log = log.filter(F.col("version") <= version)
+    adds = log.filter("action = 'add'")
+    removes = log.filter("action = 'remove'").select("path")
+    return adds.join(removes, "path", "left_anti")
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    paths = [r.path for r in live_files(spark, table_dir, version).select("path").collect()]
+    return spark.read.parquet(*paths)
+
+
+def commit_write(spark: SparkSession, df: DataFrame, table_dir: str, operation: str,
+                 replace: bool = False) -> int:
+    """Write ``df`` as the next version and record it; returns the version number."""
+    version = next_version(spark, table_dir)
+    data = f"{table_dir}/data/v{version}"
+    df.write.mode("errorifexists").parquet(data)
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    written = spark.read.parquet(data).select("_metadata.file_path", "_metadata.file_size")
+    adds = written.groupBy("file_path").agg(F.count("*").alias("rows"), F.first("file_size").alias("bytes")).select(
+        F.lit("add").alias("action"), F.col("file_path").alias("path"), "rows", "bytes")
+    entries = adds
+    if replace:
+        gone = live_files(spark, table_dir).select(F.lit("remove").alias("action"), "path", "rows", "bytes")
+        entries = entries.unionByName(gone)
+    (entries.withColumn("operation", F.lit(operation)).withColumn("committed_at", now)
+     .write.mode("errorifexists").json(f"{table_dir}/{COMMITS}/version={version}"))
+    return version
+
+
+def history_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per version: operation, files, rows and bytes added and removed, and live totals after it."""
+    log = _log(spark, table_dir)
+    is_add, is_rm = F.col("action") == "add", F.col("action") == "remove"
+    per_version = log.groupBy("version").agg(
+        F.first("operation").alias("operation"), F.first("committed_at").alias("committed_at"),
+        F.count_if(is_add).alias("files_added"), F.count_if(is_rm).alias("files_removed"),
+        F.sum(F.when(is_add, F.col("rows")).otherwise(0)).alias("rows_added"),
+        F.sum(F.when(is_rm, F.col("rows")).otherwise(0)).alias("rows_removed"),
+        F.sum(F.when(is_add, F.col("bytes")).otherwise(0)).alias("bytes_added"),
+        F.sum(F.when(is_rm, F.col("bytes")).otherwise(0)).alias("bytes_removed"))
+    # One row per version: the running live totals are taken over this small table.
+    upto = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    return per_version.select(
+        "version", "operation", "committed_at", "files_added", "files_removed", "rows_added", "rows_removed",
+        "bytes_added", "bytes_removed",
+        F.sum(F.col("files_added") - F.col("files_removed")).over(upto).alias("live_files"),
+        F.sum(F.col("rows_added") - F.col("rows_removed")).over(upto).alias("live_rows"),
+        F.sum(F.col("bytes_added") - F.col("bytes_removed")).over(upto).alias("live_bytes"))

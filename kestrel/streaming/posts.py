@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.streaming.sinks import KeyedLogSink, path_exists
+from kestrel.sources.files import path_exists
+from kestrel.streaming.sinks import KeyedLogSink
 
 POSTS_DDL = ("post_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, author string, "
              "lang string, text string")
