@@ -41,7 +41,7 @@ def html_to_text(col) -> Column:
 
     Steps, in order: drop script and style elements with their content and ``<!-- -->``
     comments; drop every tag ('<' then a letter, '/' or '!', through the next '>');
-    decode numeric references and the named ones above, then ``&amp;``; drop characters
+    decode numeric character references and the named ones above, then ``&amp;``; drop characters
     that are not Unicode scalar values. Other text and white space are kept.
     """
     t = _c(col)
@@ -60,8 +60,9 @@ def decode_numeric_entities(t: Column) -> Column:
     """Replace ``&#NN;`` and ``&#xHH;`` by the characters they name.
 
     The text is split around each reference (text without one is a single piece); the
-    pieces are decoded with ``transform`` and joined again, all as built-in expressions. References to code points that are
-    not Unicode scalar values (surrogates, above U+10FFFF) decode to nothing.
+    pieces are decoded with ``transform`` and joined again, all as built-in expressions.
+    References to code points that are not Unicode scalar values (surrogates, above
+    U+10FFFF) decode to nothing.
     """
     pattern = r"&#([xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});"
     marked = F.regexp_replace(t, pattern, "\u0000$1\u0000")

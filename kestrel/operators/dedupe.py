@@ -14,20 +14,30 @@ from pyspark.sql import functions as F
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows equal in ``keys`` are exact copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key for tables whose rows equal in ``keys`` are exact copies.
+
+    Because such rows are copies, every projection of them is identical too, so a hash
+    ``distinct`` of the selected columns gives the same rows as ``dropDuplicates(keys)``
+    while planning a hash aggregate instead of a sort-based one (``first`` of a string
+    cannot live in the hash aggregate's buffer).
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()
 
 
 def _order_struct(df: DataFrame, order: Sequence[Column]) -> Column:
-    # The full row follows the ordering columns so that ties are broken deterministically.
-    return F.struct(*order, *[F.col(c) for c in df.columns])
+    # A 64-bit hash of the whole row follows the ordering columns, so ties between
+    # different rows are broken the same way on every run without carrying the row twice.
+    return F.struct(*order, F.xxhash64(*[F.col(c) for c in df.columns]).alias("_row_hash"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The row with the greatest ``order`` (compared left to right) for each key.
 
     Nulls in an ordering column sort lowest, as in struct comparison. Rows tied on every
-    ordering column are resolved by the rest of the row, so the result is deterministic.
+    ordering column are resolved by a hash of the row, so the result is deterministic.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]

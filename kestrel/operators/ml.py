@@ -89,3 +89,18 @@ def confusion_metrics(scored: DataFrame, label: str, prediction: str) -> DataFra
     return c.select("tp", "fp", "tn", "fn", ratio(tp + tn, rows).alias("accuracy"),
                     precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
                     weighted.alias("weighted_f1"))
+
+
+def moment_rescale(col: str, from_mean: float, from_std: float, to_mean: float) -> Column:
+    """Move a column's values from one distribution to another centre:
+    ``(x - from_mean) / from_std * (from_mean / 4.1) + to_mean``."""
+    return (F.col(col) - F.lit(from_mean)) / F.lit(from_std) * F.lit(from_mean / 4.1) + F.lit(to_mean)
+
+
+def minmax_rescale(df: DataFrame, col: str, lo: float, hi: float, digits: int) -> Column:
+    """``col`` mapped linearly onto [lo, hi] and rounded half to even; ``lo`` when constant."""
+    mn = df.select(F.min(col)).scalar()
+    mx = df.select(F.max(col)).scalar()
+    scaled = F.when(mx == mn, F.lit(float(lo))).otherwise(
+        F.lit(float(lo)) + (F.col(col) - mn) / (mx - mn) * F.lit(float(hi - lo)))
+    return F.bround(scaled, digits)

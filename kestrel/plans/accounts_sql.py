@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic churn-account jobs."""
+"""Expected-result SQL (DuckDB dialect) for the deterministic churn-account jobs."""
 
 _COMPLETE = ("(SELECT * FROM account_churn WHERE age IS NOT NULL AND total_purchase IS NOT NULL "
              "AND years IS NOT NULL AND num_sites IS NOT NULL)")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the calendar jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the calendar jobs, used to test them.
 
 Each constant reads the data set's tables as views named after them.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for envelope decoding, used to test it."""
+"""Expected-result SQL (DuckDB dialect) for envelope decoding, used to test it."""
 
 DECODE_ENVELOPES_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM event_envelopes),

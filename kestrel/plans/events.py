@@ -79,10 +79,12 @@ def weekly_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         dates.micros_to_utc_date("event_timestamp").alias("_d"),
         dates.micros_to_utc_hour("event_timestamp").alias("hour"), "event_name")
     out = ev.groupBy(F.dayofweek("_d").alias("day_of_week"), "hour").agg(
-        F.first(dates.day_name("_d")).alias("day_name"),
         F.count("*").alias("events"),
         F.count_if(F.col("event_name") == "purchase").alias("purchase_events"))
-    return out.withColumn("share", F.col("purchase_events") / F.col("events"))
+    # The name follows from the weekday number; 1970-01-04 was a Sunday.
+    name = dates.day_name(F.date_add(F.lit("1970-01-03").cast("date"), F.col("day_of_week")))
+    return out.select("day_of_week", "hour", name.alias("day_name"), "events", "purchase_events",
+                      (F.col("purchase_events") / F.col("events")).alias("share"))
 
 
 def event_name_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the clickstream event, user and catalog jobs."""
+"""Expected-result SQL (DuckDB dialect) for the clickstream event, user and catalog jobs."""
 
 _EV = "(SELECT DISTINCT * FROM shop_events)"
 _TS = "make_timestamp(event_timestamp)"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the job-posting jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the job-posting jobs, used to test them.
 
 DuckDB's regular expressions are RE2, whose ``\\b`` and ``\\s`` are ASCII-only, so Unicode
 word characters and white space are spelled out as classes here.

@@ -15,6 +15,7 @@ from kestrel.functions import dates
 from kestrel.functions.text import email_domain, normalize_email
 from kestrel.operators.dedupe import distinct_by_key
 from kestrel.operators.joins import broadcast_if_small, outer_join_indicator
+from kestrel.operators.ml import minmax_rescale
 from kestrel.operators.ordering import average_rank, top_n
 from kestrel.operators.stats import all_modes, exact_median, exact_percentiles
 from kestrel.session import new_output_dir, shared_dir
@@ -78,12 +79,8 @@ def purchase_minmax(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: flo
     """Order revenue rescaled linearly onto [lo, hi], rounded half to even."""
     known = orders(spark, data_dir, "purchase_revenue_in_usd").filter(
         F.col("purchase_revenue_in_usd").isNotNull())
-    mn = known.select(F.min("purchase_revenue_in_usd")).scalar()
-    mx = known.select(F.max("purchase_revenue_in_usd")).scalar()
-    rev = F.col("purchase_revenue_in_usd")
-    scaled = F.when(mx == mn, F.lit(float(lo))).otherwise(
-        F.lit(float(lo)) + (rev - mn) / (mx - mn) * F.lit(float(hi - lo)))
-    return known.select("order_id", rev.alias("revenue"), F.bround(scaled, digits).alias("scaled"))
+    scaled = minmax_rescale(known, "purchase_revenue_in_usd", lo, hi, digits)
+    return known.select("order_id", F.col("purchase_revenue_in_usd").alias("revenue"), scaled.alias("scaled"))
 
 
 def flatten_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order jobs, used to test them."""
+"""Expected-result SQL (DuckDB dialect) for the order jobs, used to test them."""
 
 # One row per order id (rows sharing an id are exact copies).
 _ORDERS = "(SELECT DISTINCT ON (order_id) * FROM purchases)"

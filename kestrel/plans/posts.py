@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StopWordsRemove
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.dedupe import distinct_by_key
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.ml import sparse_entries
 from kestrel.operators.ordering import top_n
@@ -24,8 +25,8 @@ TERM_SPLIT = r"[^\p{L}\p{Nd}#@]+"
 
 
 def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (read_table(spark, data_dir, "social_posts").select("post_id", "text")
-            .filter(F.col("text").isNotNull()).dropDuplicates(["post_id"]))
+    posts = read_table(spark, data_dir, "social_posts").select("post_id", "text").filter(F.col("text").isNotNull())
+    return distinct_by_key(posts, ["post_id"])
 
 
 def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

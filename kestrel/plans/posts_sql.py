@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the post text-feature jobs."""
+"""Expected-result SQL (DuckDB dialect) for the post text-feature jobs."""
 
 _POSTS = "(SELECT DISTINCT ON (post_id) post_id, text FROM social_posts WHERE text IS NOT NULL)"
 

@@ -68,5 +68,6 @@ def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated deliveries are exact copies."""
-    return envelopes.dropDuplicates(MESSAGE_KEY)
+    """One row per (topic, partition, offset); repeated deliveries are exact copies, so a
+    hash ``distinct`` of the rows gives one row per message."""
+    return envelopes.distinct()

@@ -57,3 +57,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, ddl: str | None =
 def utc_ts(col) -> F.Column:
     """A wall-clock UTC timestamp column as an instant (``timestamp``) under a UTC session."""
     return F.col(col).cast("timestamp") if isinstance(col, str) else col.cast("timestamp")
+
+
+def sql_over(spark: SparkSession, views: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL text over DataFrames registered as temporary views under the given names.
+
+    ``args`` are named parameters (``:name`` in the text), so values are never pasted
+    into the SQL string.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})

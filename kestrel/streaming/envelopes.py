@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.sources.envelopes import DECODED_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, split_envelopes
+from kestrel.sources.envelopes import (DECODED_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages,
+                                      split_envelopes)
 from kestrel.streaming.sinks import KeyedLogSink, append_new
 
 DECODED_DDL = ("topic string, partition int, offset bigint, arrival_ts timestamp, user_id string, "
@@ -29,7 +30,7 @@ def run_envelope_ingest(spark: SparkSession, source: str, out: str, checkpoint:
     """Decode newly landed envelopes into ``out/events``; invalid ones into ``out/quarantine``."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropDuplicates(MESSAGE_KEY).persist()
+        messages = distinct_messages(batch).persist()
         decoded, quarantined = split_envelopes(messages)
         append_new(batch.sparkSession, decoded.select(*DECODED_COLUMNS), f"{out}/events", MESSAGE_KEY)
         append_new(batch.sparkSession, quarantined, f"{out}/quarantine", MESSAGE_KEY)

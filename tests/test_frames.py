@@ -179,3 +179,18 @@ def test_date_flags_and_anchors_match_pandas(spark):
         assert r.nme == (d + pd.offsets.MonthEnd()).date()
         assert r.pqb == (d - pd.offsets.QuarterBegin(startingMonth=1)).date()
         assert r.nye == (d + pd.offsets.YearEnd()).date()
+
+
+def test_sql_over_views_with_parameters(spark, df):
+    from kestrel.sources.tables import sql_over
+    out = sql_over(spark, {"t": df}, "SELECT k, count(*) AS n FROM t WHERE n > :lo GROUP BY k", {"lo": 2})
+    assert sorted((r.k, r.n) for r in out.collect() if r.k) == [("a", 2), ("b", 1), ("d", 1)]
+
+
+def test_rescalers(spark):
+    from kestrel.operators.ml import minmax_rescale, moment_rescale
+    d = spark.createDataFrame([(1.0,), (3.0,), (5.0,)], "x double")
+    got = [r.s for r in d.select(minmax_rescale(d, "x", 0, 10, 2).alias("s")).orderBy("s").collect()]
+    assert got == [0.0, 5.0, 10.0]
+    m = d.select(moment_rescale("x", 3.0, 2.0, 10.0).alias("m")).orderBy("m").collect()
+    assert [round(r.m, 6) for r in m] == [round((x - 3.0) / 2.0 * (3.0 / 4.1) + 10.0, 6) for x in (1.0, 3.0, 5.0)]

@@ -34,7 +34,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-def _reference_html_to_text(s):
+def _python_html_to_text(s):
     # A direct Python statement of the conversion rules, used as the brute-force answer.
     if s is None:
         return None
@@ -67,7 +67,7 @@ ODD_HTML = [
 def test_html_to_text_matches_python_rules(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(ODD_HTML)], "id int, s string")
     got = {r.id: r.t for r in df.select("id", html_to_text("s").alias("t")).collect()}
-    assert got == {i: _reference_html_to_text(s) for i, s in enumerate(ODD_HTML)}
+    assert got == {i: _python_html_to_text(s) for i, s in enumerate(ODD_HTML)}
 
 
 def test_skills_example(spark):

@@ -23,7 +23,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, signed result."""
+    """Plain MurmurHash3 x86 32-bit over bytes, signed result."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
