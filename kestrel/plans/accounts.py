@@ -95,16 +95,26 @@ def _split(df: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return tagged.filter("_side = 'train'").drop("_side"), tagged.filter("_side = 'test'").drop("_side")
 
 
+def _churn_classifier() -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
+
+
+def churn_holdout_auc(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> float:
+    """Area under the ROC curve, from probabilities, of the classifier fitted on the 70%
+    side of the seeded split and scored on the 30% side."""
+    data = labelled(spark, data_dir)
+    train, test = _split(data, seed)
+    scored = _churn_classifier().fit(train).transform(test)
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
+                                         metricName="areaUnderROC").evaluate(scored)
+
+
 def churn_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   model_dir: str | None = None) -> DataFrame:
     """Fit logistic regression, check hold-out AUC, refit on all labels, score new accounts."""
+    log.info("churn hold-out area under ROC: %.4f", churn_holdout_auc(spark, data_dir, seed))
     data = labelled(spark, data_dir).persist()
-    train, test = _split(data, seed)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(lr.fit(train).transform(test))
-    log.info("churn hold-out area under ROC: %.4f", auc)
-    model = lr.fit(data)
+    model = _churn_classifier().fit(data)
     model.write().overwrite().save(model_dir or new_output_dir(spark, "churn_model"))
     data.unpersist()
     new = complete(accounts(spark, data_dir)).filter(F.col("churn").isNull())

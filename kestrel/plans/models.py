@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 
 
-def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares coefficients of order revenue on per-item quantities, with intercept."""
+def fit_revenue_regression(spark: SparkSession, data_dir: str):
+    """The fitted least-squares model of order revenue on per-item quantities, and the item ids
+    in feature order."""
     ids = item_ids(spark, data_dir)
     rows = orders(spark, data_dir, "purchase_revenue_in_usd", "items").filter(
         F.col("purchase_revenue_in_usd").isNotNull())
@@ -33,6 +34,12 @@ def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
                              elasticNetParam=0.0, fitIntercept=True, solver="normal",
                              standardization=False).fit(data)
+    return model, ids
+
+
+def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients of order revenue on per-item quantities, with intercept."""
+    model, ids = fit_revenue_regression(spark, data_dir)
     log.info("revenue regression: R2 %.4f, RMSE %.4f", model.summary.r2, model.summary.rootMeanSquaredError)
     terms = list(zip(ids, [float(c) for c in model.coefficients])) + [("intercept", float(model.intercept))]
     return spark.createDataFrame(terms, "term string, coefficient double")
