@@ -88,8 +88,11 @@ def flatten_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = broadcast_if_small(read_table(spark, data_dir, "item_lookup").select(
         F.col("item_id").alias("_lookup_id"), F.col("name").alias("item_name"),
         F.col("price").alias("list_price")))
-    lines = read_table(spark, data_dir, "purchases").distinct().select(
-        "order_id", "email", "transaction_timestamp", F.posexplode("items").alias("_pos", "_item"))
+    # Repeated orders are exact copies, so the projection can be de-duplicated directly.
+    orders_ = read_table(spark, data_dir, "purchases").select(
+        "order_id", "email", "transaction_timestamp", "items").distinct()
+    lines = orders_.select("order_id", "email", "transaction_timestamp",
+                           F.posexplode("items").alias("_pos", "_item"))
     joined = lines.join(lookup, F.col("_item.item_id") == F.col("_lookup_id"), "left")
     return joined.select(
         "order_id", (F.col("_pos") + 1).cast("int").alias("line_no"),

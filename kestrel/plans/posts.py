@@ -32,10 +32,13 @@ def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) of each term of each post."""
     posts = distinct_posts(spark, data_dir)
-    n = posts.select(F.count("*")).scalar()
+    # N needs only the ids of posts with text, a narrow distinct.
+    n = (read_table(spark, data_dir, "social_posts").filter(F.col("text").isNotNull())
+         .select("post_id").distinct().select(F.count("*")).scalar())
     terms = posts.select("post_id", F.explode_outer(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).filter(
         F.col("term") != "")
-    tf = terms.groupBy("post_id", "term").agg(F.count("*").alias("tf"))
+    # Term counts feed both the document frequencies and the result: materialise them once.
+    tf = terms.groupBy("post_id", "term").agg(F.count("*").alias("tf")).checkpoint(eager=True)
     df = tf.groupBy("term").agg(F.count("*").alias("_df"))
     joined = tf.join(broadcast_if_small(df, max_rows=2_000_000), "term")
     return joined.select("post_id", "term", "tf",

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.sources.envelopes import distinct_messages, split_envelopes
 from kestrel.streaming import envelopes as env_stream
