@@ -15,11 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "kestrel",
+def build_session(master: str | None = None, app: str = "kestrel",
                   shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings this library is tuned for."""
+    """A session with the settings this library is tuned for.
+
+    ``master`` is left to the launcher (``spark-submit``, cluster defaults) when not given.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     spark = (
-        SparkSession.builder.master(master).appName(app)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
