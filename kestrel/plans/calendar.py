@@ -171,15 +171,16 @@ def events_by_trading_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and users per trading week and event name."""
     events = _distinct_events(spark, data_dir).select(
         micros_to_utc_date("event_timestamp").alias("date"), "event_name", "user_id")
-    cal = _calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort")
-    # Per (date, event, user) first: repeated activity of a hot user collapses before the
-    # week join, and distinct users per week are counted from that small table.
-    per_user_day = events.groupBy("date", "event_name", "user_id").agg(F.count("*").alias("n"))
-    return (
-        per_user_day.join(cal, "date")
-        .groupBy("year_and_week", "event_name", "year_and_week_sort")
-        .agg(F.sum("n").alias("events"), F.count_distinct("user_id").alias("users"))
-    )
+    # Dates map to an integer week key through the broadcast calendar, map-side; the
+    # week label (one per key) is attached after the counts.
+    weeks = _calendar_for_join(spark, data_dir, "year_and_week_sort")
+    per_user = (events.join(weeks, "date")
+                .groupBy("year_and_week_sort", "event_name", "user_id").agg(F.count("*").alias("n")))
+    counts = per_user.groupBy("year_and_week_sort", "event_name").agg(
+        F.sum("n").alias("events"), F.count("*").alias("users"))
+    labels = _calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort").drop("date").distinct()
+    return counts.join(F.broadcast(labels), "year_and_week_sort").select(
+        "year_and_week", "event_name", "year_and_week_sort", "events", "users")
 
 
 # Event names that get their own column in the weekly pivot, in column order.

@@ -291,8 +291,9 @@ def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and distinct customers per e-mail domain."""
     df = orders(spark, data_dir, "email").select(
         email_domain("email").alias("domain"), normalize_email("email").alias("_customer"))
-    return df.filter(F.col("domain").isNotNull()).groupBy("domain").agg(
-        F.count("*").alias("orders"), F.count_distinct("_customer").alias("customers"))
+    per_customer = df.filter(F.col("domain").isNotNull()).groupBy("domain", "_customer").agg(
+        F.count("*").alias("_n"))
+    return per_customer.groupBy("domain").agg(F.sum("_n").alias("orders"), F.count("*").alias("customers"))
 
 
 def order_size_labels(spark: SparkSession, data_dir: str) -> DataFrame:

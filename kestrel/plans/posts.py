@@ -53,9 +53,10 @@ def post_bigram_counts(spark: SparkSession, data_dir: str, n: int = 50) -> DataF
     kept = StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=BIGRAM_STOP_WORDS,
                             caseSensitive=False).transform(tokens)
     grams = NGram(n=2, inputCol="_kept", outputCol="_grams").transform(kept)
-    each = grams.select("post_id", F.explode("_grams").alias("bigram"))
-    counts = each.groupBy("bigram").agg(F.count("*").alias("occurrences"),
-                                        F.count_distinct("post_id").alias("posts"))
+    each = grams.select("post_id", F.explode_outer("_grams").alias("bigram")).filter(F.col("bigram").isNotNull())
+    # Per (bigram, post) first, then per bigram: occurrences and posts without a distinct count.
+    per_post = each.groupBy("bigram", "post_id").agg(F.count("*").alias("_n"))
+    counts = per_post.groupBy("bigram").agg(F.sum("_n").alias("occurrences"), F.count("*").alias("posts"))
     return top_n(counts, n, [F.col("occurrences").desc(), F.col("bigram").asc()])
 
 
