@@ -64,14 +64,14 @@ def decode_numeric_entities(t: Column) -> Column:
     References to code points that are not Unicode scalar values (surrogates, above
     U+10FFFF) decode to nothing.
     """
-    pattern = r"&#([xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});"
+    pattern = r"&#([xX][0-9A-Fa-f]{1,8}|[0-9]{1,10});"
     marked = F.regexp_replace(t, pattern, "\u0000$1\u0000")
     parts = F.split(marked, "\u0000")
 
     def decode(part: Column, i: Column) -> Column:
         is_ref = (i % 2) == 1
         hexa = F.lower(F.substring(part, 1, 1)) == "x"
-        code = F.when(hexa, F.conv(F.substring(part, 2, 16), 16, 10)).otherwise(part).cast("bigint")
+        code = F.when(hexa, F.conv(F.substring(part, 2, 16), 16, 10)).otherwise(part).try_cast("bigint")
         valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         utf32 = F.unhex(F.lpad(F.hex(code), 8, "0"))
         char = F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit(""))

@@ -11,7 +11,7 @@ _W = r"[\pL\p{Nl}\pM\p{Nd}\p{Pc}]"
 _NW = r"[^\pL\p{Nl}\pM\p{Nd}\p{Pc}]"
 _S = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 
-_NUMREF = r"&#([xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});"
+_NUMREF = r"&#([xX][0-9A-Fa-f]{1,8}|[0-9]{1,10});"
 
 
 def _html_chain(source: str, keep: str, text: str) -> str:
@@ -20,8 +20,9 @@ def _html_chain(source: str, keep: str, text: str) -> str:
     for pattern in [r"(?is)<script\b[^>]*>.*?</script\s*>", r"(?is)<style\b[^>]*>.*?</style\s*>",
                     r"(?s)<!--.*?-->", r"<[A-Za-z/!][^>]*>"]:
         strip = f"regexp_replace({strip}, '{pattern}', '', 'g')"
-    decoded_ref = ("CASE WHEN lower(left(r, 1)) = 'x' THEN chr(CAST('0x' || substr(r, 2) AS INTEGER)) "
-                   "ELSE chr(CAST(r AS INTEGER)) END")
+    code = "(CASE WHEN lower(left(r, 1)) = 'x' THEN TRY_CAST('0x' || substr(r, 2) AS BIGINT) ELSE TRY_CAST(r AS BIGINT) END)"
+    decoded_ref = (f"CASE WHEN {code} <= 1114111 AND NOT ({code} BETWEEN 55296 AND 57343) "
+                   f"THEN chr(CAST({code} AS INTEGER)) ELSE '' END")
     named = "joined"
     for ent, ch in [("&lt;", "'<'"), ("&gt;", "'>'"), ("&quot;", "'\"'"), ("&#39;", "''''"),
                     ("&apos;", "''''"), ("&nbsp;", "chr(160)")]:

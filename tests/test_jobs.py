@@ -47,7 +47,7 @@ def _python_html_to_text(s):
         code = int(r[1:], 16) if r[0] in "xX" else int(r)
         return "" if code > 0x10FFFF or 0xD800 <= code <= 0xDFFF else chr(code)
 
-    s = re.sub(r"&#([xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});", num, s)
+    s = re.sub(r"&#([xX][0-9A-Fa-f]{1,8}|[0-9]{1,10});", num, s)
     for a, b in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
                  ("&nbsp;", "\u00a0")]:
         s = s.replace(a, b)
@@ -58,7 +58,7 @@ def _python_html_to_text(s):
 ODD_HTML = [
     None, "", "plain text & more", "<p>Caf&eacute; &amp;lt;b&amp;gt;</p>",
     "<SCRIPT type='x'>alert(1)</SCRIPT>keep<style>p{}</style> me", "a <!-- gone --> b",
-    "x &#64; y &#x1F642; z &#xD800; w", "1 < 2 and 3 > 2", "<br/>line<br>break\n\ttabs",
+    "x &#64; y &#x1F642; z &#xD800; w", "1 < 2 and 3 > 2", "&#x0001F642; &#9999999999; &#65", "<br/>line<br>break\n\ttabs",
     "&nbsp;&quot;q&quot; &apos;a&#39;", "<a href='x'>link</a> <3 <!doctype html>",
 ]
 
