@@ -19,6 +19,7 @@ DECODED_DDL = ("topic string, partition int, offset bigint, arrival_ts timestamp
                "event_name string, event_ts timestamp, device string, traffic_source string, city string, "
                "state string, revenue double, item_count int")
 COUNT_WATERMARK = "4 days"
+PER_USER_SCHEMA = "hour_start timestamp, event_name string, user_id string, events bigint"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -65,9 +66,9 @@ def run_event_counts(spark: SparkSession, decoded_out: str, out: str, checkpoint
     stream = spark.readStream.schema(DECODED_DDL).parquet(f"{decoded_out}/events")
     sink = KeyedLogSink(out, ["hour_start", "event_name", "user_id"])
     _run(hourly_user_counts(stream).writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
+    sink.maybe_snapshot(spark, PER_USER_SCHEMA)
 
 
 def event_count_table(spark: SparkSession, out: str) -> DataFrame:
-    per_user = KeyedLogSink(out, ["hour_start", "event_name", "user_id"]).current(
-        spark, "hour_start timestamp, event_name string, user_id string, events bigint")
+    per_user = KeyedLogSink(out, ["hour_start", "event_name", "user_id"]).current(spark, PER_USER_SCHEMA)
     return hourly_event_counts(per_user)

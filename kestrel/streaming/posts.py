@@ -92,6 +92,7 @@ def run_hashtag_windows(spark: SparkSession, source: str, out: str, checkpoint:
     counts = hashtag_window_counts(read_post_stream(spark, source, files_per_batch))
     sink = KeyedLogSink(out, ["window_start", "tag"])
     _run(counts.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
+    sink.maybe_snapshot(spark, COUNT_SCHEMA)
 
 
 def hashtag_window_table(spark: SparkSession, out: str) -> DataFrame:
@@ -114,6 +115,7 @@ def run_hashtag_top10(spark: SparkSession, source: str, out: str, checkpoint: st
 
     counts = hashtag_window_counts(read_post_stream(spark, source, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    counts_sink.maybe_snapshot(spark, COUNT_SCHEMA)
 
 
 def hashtag_top10_table(spark: SparkSession, out: str) -> DataFrame:
@@ -130,6 +132,7 @@ def run_word_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
     counts = word_window_counts(read_post_stream(spark, source, files_per_batch))
     sink = KeyedLogSink(out, ["window_start", "word"])
     _run(counts.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
+    sink.maybe_snapshot(spark, WORD_SCHEMA)
 
 
 def word_count_table(spark: SparkSession, out: str) -> DataFrame:

@@ -18,24 +18,74 @@ from kestrel.operators.dedupe import latest_per_key
 from kestrel.sources.files import path_exists
 
 
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Sub-folders of ``path`` named ``<prefix>=<n>``, by n."""
+    if not path_exists(spark, path):
+        return {}
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            found[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return found
+
+
 class KeyedLogSink:
-    """Latest value per key over all micro-batches, stored as a log of batches."""
+    """Latest value per key over all micro-batches, stored as a log of batches.
+
+    ``snapshot`` folds the log into one table beside it (``<path>_snapshots/through=N``);
+    readers then take the latest snapshot plus only the batches after it, so reads stay
+    bounded however long the stream runs. Nothing is deleted.
+    """
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.snapshots = self.path + "_snapshots"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """The latest row of each key (an empty table with ``schema`` before any batch)."""
-        if not path_exists(spark, self.path):
+        batches = _numbered_dirs(spark, self.path, "batch")
+        snaps = _numbered_dirs(spark, self.snapshots, "through")
+        through = max(snaps) if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(spark.read.parquet(snaps[through]).withColumn("batch", F.lit(through)))
+        later = [p for b, p in sorted(batches.items()) if b > through]
+        if later:
+            parts.append(spark.read.option("basePath", self.path).parquet(*later))
+        if not parts:
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         cols = [c for c in log.columns if c != "batch"]
-        latest = latest_per_key(log, self.keys, [F.col("batch")])
-        return latest.select(*cols)
+        return latest_per_key(log, self.keys, [F.col("batch")]).select(*cols)
+
+    def maybe_snapshot(self, spark: SparkSession, schema: str, every: int = 50) -> int | None:
+        """Snapshot when ``every`` or more batches were written since the last snapshot."""
+        batches = _numbered_dirs(spark, self.path, "batch")
+        snaps = _numbered_dirs(spark, self.snapshots, "through")
+        through = max(snaps) if snaps else -1
+        if sum(1 for b in batches if b > through) >= every:
+            return self.snapshot(spark, schema)
+        return None
+
+    def snapshot(self, spark: SparkSession, schema: str) -> int | None:
+        """Fold every batch written so far into a snapshot; returns the last batch it covers."""
+        batches = _numbered_dirs(spark, self.path, "batch")
+        if not batches:
+            return None
+        through = max(batches)
+        if through in _numbered_dirs(spark, self.snapshots, "through"):
+            return through
+        state = self.current(spark, schema)
+        state.write.mode("errorifexists").parquet(f"{self.snapshots}/through={through}")
+        return through
 
 
 def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str]) -> None:

@@ -92,3 +92,16 @@ def test_envelope_ingest_and_counts_equal_batch(spark, mid_dir, tmp_path):
     assert spark.read.parquet(f"{out}/quarantine").count() == quarantined.count()
     want = env_stream.hourly_event_counts(env_stream.hourly_user_counts(decoded))
     assert as_set(env_stream.event_count_table(spark, counts)) == as_set(want)
+
+
+def test_keyed_log_snapshot_bounds_reads(spark, tmp_path):
+    from kestrel.streaming.sinks import KeyedLogSink
+    sink = KeyedLogSink(str(tmp_path / "log"), ["k"])
+    schema = "k string, v bigint"
+    sink.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink.write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert sink.snapshot(spark, schema) == 1
+    sink.write(spark.createDataFrame([("b", 3)], schema), 2)
+    assert sorted(tuple(r) for r in sink.current(spark, schema).collect()) == [("a", 2), ("b", 3)]
+    sink.write(spark.createDataFrame([("b", 4)], schema), 2)
+    assert sorted(tuple(r) for r in sink.current(spark, schema).collect()) == [("a", 2), ("b", 4)]
