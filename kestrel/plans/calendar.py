@@ -130,6 +130,7 @@ def shop_calendar(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
 
 
 def trading_calendar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily calendar of the shop's three trading years, periods from the rule table."""
     return shop_calendar(spark, data_dir)
 
 
