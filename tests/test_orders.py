@@ -33,3 +33,25 @@ def test_matches_sql(spark, mid_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_purchase_history_modes(spark, mid_dir, small_dir, tmp_path):
+    table = str(tmp_path / "purchases")
+    first = orders.load_purchase_history(spark, small_dir, "create_only", table).count()
+    with pytest.raises(Exception):
+        orders.load_purchase_history(spark, mid_dir, "create_only", table)
+    assert spark.read.parquet(table).count() == first
+    replaced = orders.load_purchase_history(spark, mid_dir, "replace", table).count()
+    assert replaced == spark.read.parquet(f"{mid_dir}/purchases.parquet").select("order_id").distinct().count()
+    with pytest.raises(ValueError):
+        orders.load_purchase_history(spark, mid_dir, "append", table)
+
+
+def test_item_matrix_columns_sum_to_quantities(spark, mid_dir):
+    from pyspark.sql import functions as F
+    ids = orders.item_ids(spark, mid_dir)
+    m = orders.order_item_matrix(spark, mid_dir).select("order_id", sum(F.col(i) for i in ids).alias("s"))
+    q = orders.orders(spark, mid_dir, "items").select(
+        "order_id", F.aggregate("items", F.lit(0).cast("bigint"),
+                                lambda a, x: a + F.coalesce(x["quantity"], F.lit(0).cast("bigint"))).alias("q"))
+    assert m.join(q, "order_id").filter("s <> q").count() == 0
