@@ -2,9 +2,8 @@
 
 An envelope is (key, value, topic, partition, offset, timestamp) with the event as UTF-8
 JSON in ``value``; (topic, partition, offset) names a message and repeated deliveries are
-exact copies. Decoding is one ``from_json`` with a declared schema; a message is valid
-when its value is valid UTF-8 holding one JSON object with a non-null ``user_id``,
-``event_name`` and integer ``event_timestamp``.
+exact copies. A message is valid when its value is valid UTF-8 holding one JSON object
+with a string ``user_id``, a string ``event_name`` and an integer ``event_timestamp``.
 """
 
 from __future__ import annotations
@@ -16,51 +15,49 @@ ENVELOPE_DDL = "key binary, offset bigint, partition int, timestamp bigint, topi
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
-# Layout of the event JSON carried in ``value``; unknown fields are ignored.
-EVENT_JSON_DDL = (
-    "device string, "
-    "ecommerce struct<purchase_revenue_in_usd:double,total_item_quantity:bigint,unique_items:bigint>, "
-    "event_name string, event_previous_timestamp bigint, event_timestamp bigint, "
-    "geo struct<city:string,state:string>, "
-    "items array<struct<coupon:string,item_id:string,item_name:string,item_revenue_in_usd:double,"
-    "price_in_usd:double,quantity:bigint>>, "
-    "traffic_source string, user_first_touch_timestamp bigint, user_id string, "
-    "_corrupt_record string"
-)
-
 DECODED_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "user_id", "event_name", "event_ts",
                    "device", "traffic_source", "city", "state", "revenue", "item_count"]
 
 
-def _parsed(envelopes: DataFrame) -> DataFrame:
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, EVENT_JSON_DDL, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": "_corrupt_record"})
-    return envelopes.withColumn("_text", text).withColumn("_e", parsed)
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _is_valid() -> F.Column:
-    e = F.col("_e")
-    return (F.col("value").isNotNull()
-            & F.is_valid_utf8(F.col("_text"))
-            & F.ltrim(F.col("_text")).startswith("{")
-            & e.isNotNull() & e["_corrupt_record"].isNull()
-            & e["user_id"].isNotNull() & e["event_name"].isNotNull() & e["event_timestamp"].isNotNull())
+def _json_type(value: F.Column, path: str) -> F.Column:
+    """The JSON type at ``path`` (STRING, BIGINT, DECIMAL(..), VOID for null, ...)."""
+    return F.schema_of_variant(F.variant_get(value, path, "variant"))
 
 
 def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decoded events, quarantined messages) of a batch or a stream of envelopes."""
-    parsed = _parsed(envelopes).withColumn("_valid", F.coalesce(_is_valid(), F.lit(False)))
-    e = F.col("_e")
+    """(decoded events, quarantined messages) of a batch or a stream of envelopes.
+
+    Each value is parsed once into a VARIANT, which keeps every JSON value's own type, so
+    a number where a string is required, or a fraction where an integer is, is rejected
+    rather than converted.
+    """
+    text = F.col("value").cast("string")
+    parsed = envelopes.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
+    v = F.col("_v")
+    valid = (F.col("value").isNotNull()
+             & F.is_valid_utf8(F.col("_text"))
+             & F.col("_text").rlike(r"^\s*\{[\s\S]*\}\s*$")
+             & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+             & (_json_type(v, "$.user_id") == "STRING")
+             & (_json_type(v, "$.event_name") == "STRING")
+             & _json_type(v, "$.event_timestamp").isin(_INTEGER_TYPES))
+    parsed = parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+
+    def get(path: str, type_: str) -> F.Column:
+        return F.try_variant_get(v, path, type_)
+
     decoded = parsed.filter("_valid").select(
         "topic", "partition", "offset",
         F.timestamp_millis("timestamp").alias("arrival_ts"),
-        e["user_id"].alias("user_id"), e["event_name"].alias("event_name"),
-        F.timestamp_micros(e["event_timestamp"]).alias("event_ts"),
-        e["device"].alias("device"), e["traffic_source"].alias("traffic_source"),
-        e["geo"]["city"].alias("city"), e["geo"]["state"].alias("state"),
-        e["ecommerce"]["purchase_revenue_in_usd"].alias("revenue"),
-        F.coalesce(F.size(e["items"]), F.lit(0)).cast("int").alias("item_count"),
+        get("$.user_id", "string").alias("user_id"), get("$.event_name", "string").alias("event_name"),
+        F.timestamp_micros(get("$.event_timestamp", "bigint")).alias("event_ts"),
+        get("$.device", "string").alias("device"), get("$.traffic_source", "string").alias("traffic_source"),
+        get("$.geo.city", "string").alias("city"), get("$.geo.state", "string").alias("state"),
+        get("$.ecommerce.purchase_revenue_in_usd", "double").alias("revenue"),
+        F.coalesce(F.array_size(get("$.items", "array<variant>")), F.lit(0)).cast("int").alias("item_count"),
     )
     quarantined = parsed.filter(~F.col("_valid")).select(
         "topic", "partition", "offset", "timestamp", F.col("value").alias("raw_value"))

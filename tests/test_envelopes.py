@@ -35,10 +35,15 @@ def test_odd_messages(spark):
         (b"u1", 5, 0, 1, "t", b'\xff\xfe{"user_id": "u1"}'),
         (b"u1", 6, 0, 1, "t", None),
         (b"u1", 7, 0, 1, "t", b'{"user_id": "u1", "event_name": "x", "event_timestamp": 1.5}'),
+        (b"u1", 8, 0, 1, "t", b'{"user_id": 5, "event_name": "x", "event_timestamp": 17}'),
+        (b"u1", 9, 0, 1, "t", b'{"user_id": "u1", "event_name": "x", "event_timestamp": "17"}'),
+        (b"u1", 10, 0, 1, "t", b'{"user_id": "u1", "event_name": "x", "event_timestamp": 17} extra'),
+        (b"u1", 11, 0, 1, "t", b' {"user_id": "u2", "event_name": "x", "event_timestamp": 17, "items": [{}, {}]}\n'),
     ]
     df = spark.createDataFrame(rows, ENVELOPE_DDL)
     good, bad = split_envelopes(df)
-    assert [r.offset for r in good.collect()] == [1]
-    assert sorted(r.offset for r in bad.collect()) == [2, 3, 4, 5, 6, 7]
-    row = good.first()
-    assert row.item_count == 0 and row.revenue is None
+    assert sorted(r.offset for r in good.collect()) == [1, 11]
+    assert sorted(r.offset for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 8, 9, 10]
+    rows = {r.offset: r for r in good.collect()}
+    assert rows[1].item_count == 0 and rows[1].revenue is None
+    assert rows[11].item_count == 2 and rows[11].user_id == "u2"
