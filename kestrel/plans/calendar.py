@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import day_name, micros_to_utc_date
 from kestrel.operators.dedupe import distinct_by_key
+from kestrel.operators.frames import row_totals, unstack
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.sources.tables import read_table
 
@@ -218,3 +219,28 @@ def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when((F.month("d") == 12) & (F.dayofmonth("d") == 31), F.lit("year_end")),
     ))
     return days.select(F.explode(series).alias("series"), "d")
+
+
+# Weekday columns of the week-by-day report, Sunday first (day_of_week 1 to 7).
+WEEKDAY_COLUMNS = ["sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday"]
+
+
+def weekly_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue per trading week with one column per weekday and the week's total.
+
+    Orders are aggregated per date first (a few hundred rows a year), mapped to their
+    trading week and weekday through the broadcast calendar, then the weekday level is
+    turned into columns. A weekday without orders shows 0.0; null revenues are skipped.
+    """
+    daily = distinct_by_key(
+        read_table(spark, data_dir, "purchases").select(
+            "order_id", "transaction_timestamp", "purchase_revenue_in_usd"), ["order_id"]
+    ).groupBy(micros_to_utc_date("transaction_timestamp").alias("date")).agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("purchase_revenue_in_usd"), F.lit(0.0)).alias("revenue"))
+    cal = _calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort", "day_of_week")
+    days = daily.join(cal, "date")
+    wide = unstack(days, ["year_and_week", "year_and_week_sort"], "day_of_week", "revenue", list(range(1, 8)))
+    wide = wide.select("year_and_week", "year_and_week_sort",
+                       *[F.coalesce(F.col(str(i + 1)), F.lit(0.0)).alias(n) for i, n in enumerate(WEEKDAY_COLUMNS)])
+    orders = days.groupBy("year_and_week").agg(F.sum("orders").alias("orders"))
+    return row_totals(wide, WEEKDAY_COLUMNS, "week_total").join(orders, "year_and_week")

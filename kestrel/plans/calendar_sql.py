@@ -123,3 +123,23 @@ UNION ALL SELECT 'month_start', d FROM days WHERE day(d) = 1
 UNION ALL SELECT 'business_day', d FROM days WHERE dayofweek(d) BETWEEN 1 AND 5
 UNION ALL SELECT 'year_end', d FROM days WHERE month(d) = 12 AND day(d) = 31
 """
+
+WEEKLY_DAY_REVENUE_SQL = f"""
+WITH cal AS ({TRADING_CALENDAR_RULES_SQL}),
+o AS (SELECT DISTINCT ON (order_id) * FROM purchases),
+d AS (SELECT c.year_and_week, c.year_and_week_sort, c.day_of_week, count(*) AS orders,
+             coalesce(sum(o.purchase_revenue_in_usd), 0.0) AS revenue
+      FROM o JOIN cal c ON c.date = CAST(make_timestamp(o.transaction_timestamp) AS DATE)
+      GROUP BY c.date, 1, 2, 3)
+SELECT year_and_week, year_and_week_sort,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 1), 0.0) AS sunday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 2), 0.0) AS monday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 3), 0.0) AS tuesday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 4), 0.0) AS wednesday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 5), 0.0) AS thursday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 6), 0.0) AS friday,
+       coalesce(sum(revenue) FILTER (WHERE day_of_week = 7), 0.0) AS saturday,
+       coalesce(sum(revenue), 0.0) AS week_total,
+       sum(orders) AS orders
+FROM d GROUP BY 1, 2
+"""

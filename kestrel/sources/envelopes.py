@@ -35,12 +35,14 @@ def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     rather than converted.
     """
     text = F.col("value").cast("string")
-    parsed = envelopes.withColumn("_text", text).withColumn("_v", F.try_parse_json(F.col("_text")))
+    parsed = (envelopes.withColumn("_text", text)
+              .withColumn("_trimmed", F.btrim(F.col("_text"), F.lit(" \t\n\r")))
+              .withColumn("_v", F.try_parse_json(F.col("_text"))))
     v = F.col("_v")
     valid = (F.col("value").isNotNull()
              & F.is_valid_utf8(F.col("_text"))
-             & F.col("_text").rlike(r"^\s*\{[\s\S]*\}\s*$")
-             & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+             # Text that parses and is braced is a JSON object; no need to type the root.
+             & F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}") & v.isNotNull()
              & (_json_type(v, "$.user_id") == "STRING")
              & (_json_type(v, "$.event_name") == "STRING")
              & _json_type(v, "$.event_timestamp").isin(_INTEGER_TYPES))

@@ -12,6 +12,7 @@ CASES = [
     (calendar.events_by_trading_week, calendar_sql.EVENTS_BY_TRADING_WEEK_SQL),
     (calendar.event_type_pivot, calendar_sql.EVENT_TYPE_PIVOT_SQL),
     (calendar.date_series, calendar_sql.DATE_SERIES_SQL),
+    (calendar.weekly_day_revenue, calendar_sql.WEEKLY_DAY_REVENUE_SQL),
 ]
 
 
