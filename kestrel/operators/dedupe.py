@@ -52,18 +52,3 @@ def repeat_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (per_row.groupBy(*keys)
             .agg(F.sum("_n").alias("copies"), F.count("*").alias("versions"))
             .filter(F.col("copies") > 1))
-
-
-def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    keep: str = "first") -> DataFrame:
-    """Add ``is_duplicate``: every member of a repeated key except the kept one.
-
-    ``keep`` is ``first`` or ``last`` in ``order``, or ``none`` to flag all members.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    if keep == "none":
-        return df.withColumn("is_duplicate", F.count("*").over(w) > 1)
-    ordered = w.orderBy(*order) if keep == "first" else w.orderBy(*[o.desc() for o in order])
-    return df.withColumn("is_duplicate", F.row_number().over(ordered) > 1)
