@@ -33,19 +33,23 @@ def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("user_id", "item_id", "rating")
 
 
-def _als(seed: int) -> ALS:
-    # Rank, iterations and regularisation of the shop's rating model.
+def _als(spark: SparkSession, seed: int) -> ALS:
+    # Rank, iterations and regularisation of the shop's rating model. The factor blocks
+    # follow the cluster's parallelism (MLlib's default of 10 would cap a large cluster).
+    blocks = max(10, spark.sparkContext.defaultParallelism)
     return ALS(rank=10, maxIter=5, regParam=0.01, userCol="user_id", itemCol="item_id",
-               ratingCol="rating", coldStartStrategy="drop", seed=seed)
+               ratingCol="rating", coldStartStrategy="drop", seed=seed,
+               numUserBlocks=blocks, numItemBlocks=blocks)
 
 
 def ratings_als(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Hold-out predictions of an ALS fit on a seeded 80/20 split (cold-start pairs dropped)."""
+    # ALS caches its own rating blocks, so the input is not persisted here.
     data = usable_ratings(spark, data_dir).withColumn(
-        "_side", split_side(seed, [0.8, 0.2], ["train", "test"], "user_id", "item_id")).persist()
+        "_side", split_side(seed, [0.8, 0.2], ["train", "test"], "user_id", "item_id"))
     train = data.filter("_side = 'train'").drop("_side")
     test = data.filter("_side = 'test'").drop("_side")
-    model = _als(seed).fit(train)
+    model = _als(spark, seed).fit(train)
     pred = model.transform(test).select("user_id", "item_id", "rating",
                                         F.col("prediction").cast("double").alias("prediction"))
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating").evaluate(pred)
@@ -56,7 +60,7 @@ def ratings_als(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 def recommend_top3(spark: SparkSession, data_dir: str, n: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every user, the ``n`` best-predicted items they have not rated (ties by item id)."""
     data = usable_ratings(spark, data_dir).persist()
-    model = _als(seed).fit(data)
+    model = _als(spark, seed).fit(data)
     rated = data.groupBy("user_id").agg(F.count("*").alias("_rated"))
     # Users are bucketed by the power of two above their rated count; one request per bucket.
     rated = rated.withColumn("_bucket", F.ceil(F.log2(F.greatest(F.col("_rated"), F.lit(1)))).cast("int"))
