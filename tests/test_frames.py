@@ -194,3 +194,61 @@ def test_rescalers(spark):
     assert got == [0.0, 5.0, 10.0]
     m = d.select(moment_rescale("x", 3.0, 2.0, 10.0).alias("m")).orderBy("m").collect()
     assert [round(r.m, 6) for r in m] == [round((x - 3.0) / 2.0 * (3.0 / 4.1) + 10.0, 6) for x in (1.0, 3.0, 5.0)]
+
+
+def test_mask_where_matches_pandas(df, pdf):
+    got = sorted((r.k, r.n, r.v) for r in frames.mask_where(df, F.col("v") > 2, keep=["k"]).collect() if r.k)
+    masked = pdf.drop(columns="s").set_index("k").where(pdf.set_index("k").v > 2).reset_index()
+    want = sorted((k, None if pd.isna(n) else int(n), _vals(v)) for k, n, v in masked.itertuples(index=False) if k)
+    assert got == want
+
+
+def test_key_range_slice_is_inclusive(spark):
+    t = spark.createDataFrame([(a, b) for a in range(3) for b in range(3)], "a int, b int")
+    got = sorted(tuple(r) for r in frames.key_range_slice(t, ["a", "b"], (0, 2), (2, 0)).collect())
+    assert got == [(0, 2), (1, 0), (1, 1), (1, 2), (2, 0)]
+
+
+def test_positional_join_aligns_rows(spark):
+    a = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "i int, x string")
+    b = spark.createDataFrame([(20, "B"), (10, "A")], "j int, y string")
+    got = sorted((r.row, r.x, r.y) for r in frames.positional_join(a, b, [F.col("i")], [F.col("j")]).collect())
+    assert got == [(1, "a", "A"), (2, "b", "B"), (3, "c", None)]
+
+
+def test_insert_rows_pads_missing_columns(spark):
+    t = spark.createDataFrame([(1, "a", 2.0)], "id int, name string, score double")
+    r = spark.createDataFrame([(2, "b")], "id int, name string")
+    got = sorted(tuple(x) for x in frames.insert_rows(t, r).collect())
+    assert got == [(1, "a", 2.0), (2, "b", None)]
+
+
+def test_sanitize_utf8_drops_bad_bytes(spark):
+    # Made-up byte strings for the test, one with an invalid UTF-8 sequence.
+    b = spark.createDataFrame([(bytearray(b"ok \xff done"),), (bytearray("café".encode()),)], "b binary")
+    got = [r.t for r in b.select(text.sanitize_utf8(F.col("b").cast("string")).alias("t")).collect()]
+    assert got == ["ok  done", "café"]
+
+
+def test_time_and_epoch_helpers(spark):
+    t = spark.createDataFrame([(dt.datetime(2025, 1, 2, 13, 4, 5), 1_700_000_000_123)], "ts timestamp, ms bigint")
+    r = t.select(dates.time_of_day_seconds("ts").alias("s"), dates.millis_to_ts("ms").alias("m")).first()
+    assert r.s == 13 * 3600 + 4 * 60 + 5
+    assert r.m == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
+
+
+def test_hash_split_is_disjoint_and_complete(spark):
+    from kestrel.operators.ml import hash_split
+    d = spark.range(2000)
+    a, b, c = hash_split(d, 3, [0.5, 0.3, 0.2], "id")
+    ids = [set(r.id for r in x.collect()) for x in (a, b, c)]
+    assert sum(len(s) for s in ids) == 2000 and len(set().union(*ids)) == 2000
+    assert abs(len(ids[0]) / 2000 - 0.5) < 0.05
+
+
+def test_value_shares(spark, df, pdf):
+    from kestrel.operators.stats import value_shares
+    got = {r.k: (r["count"], r.share) for r in value_shares(df, "k").collect()}
+    want = pdf.k.value_counts(dropna=False)
+    for k, n in want.items():
+        assert got[_vals(k)] == (n, pytest.approx(n / len(pdf)))
