@@ -33,8 +33,11 @@ def run_envelope_ingest(spark: SparkSession, source: str, out: str, checkpoint:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         messages = distinct_messages(batch).persist()
         decoded, quarantined = split_envelopes(messages)
-        append_new(batch.sparkSession, decoded.select(*DECODED_COLUMNS), f"{out}/events", MESSAGE_KEY)
-        append_new(batch.sparkSession, quarantined, f"{out}/quarantine", MESSAGE_KEY)
+        # Both tables are partitioned by topic and bus partition, the sequence of the offsets.
+        append_new(batch.sparkSession, decoded.select(*DECODED_COLUMNS), f"{out}/events", MESSAGE_KEY,
+                   partition_by=["topic", "partition"])
+        append_new(batch.sparkSession, quarantined, f"{out}/quarantine", MESSAGE_KEY,
+                   partition_by=["topic", "partition"])
         messages.unpersist()
 
     stream = (spark.readStream.schema(ENVELOPE_DDL).option("maxFilesPerTrigger", files_per_batch)
@@ -43,7 +46,7 @@ def run_envelope_ingest(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def decoded_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(DECODED_DDL).parquet(f"{out}/events")
+    return spark.read.schema(DECODED_DDL).parquet(f"{out}/events").select(*DECODED_COLUMNS)
 
 
 def hourly_user_counts(events: DataFrame) -> DataFrame:

@@ -88,19 +88,39 @@ class KeyedLogSink:
         return through
 
 
-def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str]) -> None:
+# Key ranges listed one by one in the existence check; beyond this, one overall range.
+MAX_RANGES = 1000
+
+
+def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
+               partition_by: Sequence[str] = ()) -> None:
     """Append the rows whose key is not already in ``target`` (rows must be unique by key).
 
-    Only the target's key columns are read, restricted to the key range of the batch, so
-    the check prunes row groups of older data.
+    ``keys`` ends with an ordered position (an offset); the columns before it name a
+    sequence (topic and bus partition). Only the target's key columns are read, filtered
+    to each sequence's position range in the batch, so with the target partitioned by the
+    sequence columns the check touches only the folders and row groups that can overlap.
     """
     keys = list(keys)
+    groups, last = keys[:-1], keys[-1]
     if path_exists(spark, target):
-        lo_hi = rows.agg(*[F.min(k).alias(f"lo_{k}") for k in keys[-1:]],
-                         *[F.max(k).alias(f"hi_{k}") for k in keys[-1:]]).first()
-        last = keys[-1]
-        existing = spark.read.parquet(target).select(*keys)
-        if lo_hi[f"lo_{last}"] is not None:
-            existing = existing.filter(F.col(last).between(lo_hi[f"lo_{last}"], lo_hi[f"hi_{last}"]))
+        ranges = rows.groupBy(*groups).agg(F.min(last).alias("_lo"), F.max(last).alias("_hi"))
+        listed = ranges.limit(MAX_RANGES + 1).collect()
+        if not listed:
+            return
+        if len(listed) <= MAX_RANGES:
+            cond = F.lit(False)
+            for r in listed:
+                one = F.col(last).between(r["_lo"], r["_hi"])
+                for g in groups:
+                    one = one & (F.col(g) == F.lit(r[g]) if r[g] is not None else F.col(g).isNull())
+                cond = cond | one
+        else:
+            lo_hi = ranges.agg(F.min("_lo"), F.max("_hi")).first()
+            cond = F.col(last).between(lo_hi[0], lo_hi[1])
+        existing = spark.read.parquet(target).select(*keys).filter(cond)
         rows = rows.join(existing, keys, "left_anti")
-    rows.write.mode("append").parquet(target)
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
