@@ -118,7 +118,8 @@ def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence
         else:
             lo_hi = ranges.agg(F.min("_lo"), F.max("_hi")).first()
             cond = F.col(last).between(lo_hi[0], lo_hi[1])
-        existing = spark.read.parquet(target).select(*keys).filter(cond)
+        # The batch's schema is given: a folder holding only empty appends has no file to infer from.
+        existing = spark.read.schema(rows.schema).parquet(target).select(*keys).filter(cond)
         rows = rows.join(existing, keys, "left_anti")
     writer = rows.write.mode("append")
     if partition_by:

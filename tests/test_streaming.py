@@ -105,3 +105,18 @@ def test_keyed_log_snapshot_bounds_reads(spark, tmp_path):
     assert sorted(tuple(r) for r in sink.current(spark, schema).collect()) == [("a", 2), ("b", 3)]
     sink.write(spark.createDataFrame([("b", 4)], schema), 2)
     assert sorted(tuple(r) for r in sink.current(spark, schema).collect()) == [("a", 2), ("b", 4)]
+
+
+def test_append_new_is_idempotent(spark, tmp_path):
+    from kestrel.streaming.sinks import append_new
+    target = str(tmp_path / "t")
+    schema = "topic string, partition int, offset bigint, v string"
+    keys = ["topic", "partition", "offset"]
+    append_new(spark, spark.createDataFrame([], schema), target, keys, partition_by=["topic", "partition"])
+    batch = spark.createDataFrame([("a", 0, 1, "x"), ("a", 1, 1, "y"), ("b", 0, 5, "z")], schema)
+    append_new(spark, batch, target, keys, partition_by=["topic", "partition"])
+    append_new(spark, batch, target, keys, partition_by=["topic", "partition"])
+    later = spark.createDataFrame([("a", 0, 1, "x"), ("a", 0, 2, "w")], schema)
+    append_new(spark, later, target, keys, partition_by=["topic", "partition"])
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(target).select(*keys, "v").collect())
+    assert got == [("a", 0, 1, "x"), ("a", 0, 2, "w"), ("a", 1, 1, "y"), ("b", 0, 5, "z")]
