@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.decontamination import benchmark_matches
 from kestrel.llm.language import fit_language_model, language_column
+from kestrel.llm.lines import dedupe_lines
 from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import fit_quality_model, quality_column
 from kestrel.llm.simhash import near_duplicates
-from kestrel.llm.toxicity import ToxicityModel, fit_toxicity_model, toxicity_column
+from kestrel.llm.substrings import dedupe_substrings
+from kestrel.llm.toxicity import fit_toxicity_model, toxicity_column
 from kestrel.sources.tables import read_table
 
 
@@ -21,11 +24,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """Documents to learn from with one label each (1 if an id's labels differ)."""
-    labels = (read_table(spark, data_dir, "labels").where(~is_held_out() & F.col(label).isNotNull())
-              .groupBy("doc_id").agg(F.max(label).alias(label)))
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    known = (labels.where(~is_held_out() & F.col(label).isNotNull())
+             .groupBy("doc_id").agg(F.max(label).alias(label)))
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +50,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    return fit_toxicity_model(labelled_documents(spark, data_dir, "toxic"))
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the labelled examples that speak for the score."""
-    found = toxicity_column(toxicity_model(spark, data_dir), "text").alias("found")
-    return (read_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), found)
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(labelled_documents(docs, read_table(spark, data_dir, "labels"), "toxic"))
+    found = toxicity_column(model, "text").alias("found")
+    return (docs.select("doc_id", is_held_out().alias("held_out"), found)
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                     "found.neighbours", "found.cosines"))
 
@@ -68,7 +69,25 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality."""
-    model = fit_quality_model(labelled_documents(spark, data_dir, "quality"))
-    return (read_table(spark, data_dir, "documents")
-            .select("doc_id", is_held_out().alias("held_out"), quality_column(model, "text").alias("score"))
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(labelled_documents(docs, read_table(spark, data_dir, "labels"), "quality"))
+    return (docs.select("doc_id", is_held_out().alias("held_out"), quality_column(model, "text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return dedupe_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, one row per document and item."""
+    found = benchmark_matches("text", read_table(spark, data_dir, "benchmark"))
+    return read_table(spark, data_dir, "documents").select("doc_id", F.inline(found))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest after the passages of 50 or more words that an earlier one has are gone."""
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return dedupe_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
