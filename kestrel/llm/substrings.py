@@ -2,10 +2,12 @@
 
 A passage goes if every window of ``min_words`` consecutive words that covers it also occurs
 in a document with a smaller id. Each window is assigned to an anchor, the word run of
-smallest hash within it, so equal windows share their anchor. Only anchors found in two
-documents matter; the text around them is dealt out by anchor. There the passages are
-taken in document order: each is streamed through the suffix automaton of the earlier ones,
-whose matching statistics tell which windows are repeats, and then added to it.
+smallest hash within it, so equal windows share their anchor; the windows next to each other
+that share one make a passage. Passages that are equal as a whole are settled by their first
+document. The different ones of an anchor are taken in document order: each is streamed
+through the suffix automaton of the earlier ones, whose matching statistics tell which
+windows are repeats, and then added to it. Anchors with very many different passages are
+split further, down to single windows.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from kestrel.llm.hashing import BYTE_VALUES, as_bytes, gram_hashes, span_hashes,
 from kestrel.session import shared_dir
 
 ANCHOR_WORDS = 8
+CROWDED = 2000
+PASSAGE = "anchor long, passage long, first int, windows int"
 
 
 class SuffixAutomaton:
@@ -95,36 +99,48 @@ def _spans(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, span_hashes(BYTE_VALUES[raw], starts, ends)
 
 
-def document_anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """The distinct anchors of every document."""
+def document_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every passage of a document: its anchor, a hash of its words, first window and windows."""
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(anchored_runs(_spans(text or "")[2], min_words)[0]) for text in batch["text"]]
-            size = [len(x) for x in found]
-            yield pd.DataFrame({"anchor": np.concatenate(found) if found else [],
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), size),
-                                "row": np.repeat(batch["row"].to_numpy(), size)})
+            found = []
+            for text in batch["text"]:
+                words = _spans(text)[2]
+                anchors, first, count = anchored_runs(words, min_words)
+                found.append((anchors, span_hashes(words, first, first + count + min_words - 1).view(np.int64),
+                              first, count))
+            size = [len(x[0]) for x in found]
+            columns = [np.concatenate(x) for x in zip(*found)] or [[]] * 4
+            yield pd.DataFrame(dict(zip(("anchor", "passage", "first", "windows"), columns))
+                               | {x: np.repeat(batch[x].to_numpy(), size) for x in ("doc_id", "row")})
+
+    return docs.mapInPandas(emit, f"{PASSAGE}, doc_id long, row long")
 
-    return docs.mapInPandas(emit, "anchor long, doc_id long, row long")
 
+def passage_texts(docs: DataFrame, min_words: int) -> DataFrame:
+    """The words of the passages in the array ``wanted``.
 
-def anchored_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """The text under each of the anchors in ``anchors``, from the first to the last window's end."""
+    Where ``crowded`` is set, the passage comes as its single windows instead, each with a hash
+    as its anchor and without text.
+    """
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, row, text, wanted in zip(batch["doc_id"], batch["row"], batch["text"], batch["anchors"]):
+            for doc, row, text, wanted in zip(batch["doc_id"], batch["row"], batch["text"], batch["wanted"]):
                 starts, ends, words = _spans(text)
-                raw = text.encode()
-                anchors, first, count = anchored_runs(words, min_words)
-                keep = np.isin(anchors, wanted)
-                for anchor, a, n in zip(anchors[keep].tolist(), first[keep].tolist(), count[keep].tolist()):
-                    rows.append((anchor, doc, row, a, raw[starts[a]:ends[a + n + min_words - 2]]))
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "row", "first", "passage"])
+                raw, windows = text.encode(), None
+                for x in wanted:
+                    a, end = x["first"], x["first"] + x["windows"]
+                    if x["crowded"]:
+                        windows = gram_hashes(words, min_words).view(np.int64) if windows is None else windows
+                        rows += [(w, doc, row, i, None) for i, w in enumerate(windows[a:end].tolist(), a)]
+                    else:
+                        rows.append((x["anchor"], doc, row, a, raw[starts[a]:ends[end + min_words - 2]]))
+            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "row", "first", "text"])
 
-    return docs.mapInPandas(emit, "anchor long, doc_id long, row long, first int, passage binary")
+    return docs.mapInPandas(emit, "anchor long, doc_id long, row long, first int, text binary")
 
 
 def repeated_windows(passages: DataFrame, min_words: int) -> DataFrame:
@@ -132,28 +148,22 @@ def repeated_windows(passages: DataFrame, min_words: int) -> DataFrame:
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchor, doc, automaton = None, None, SuffixAutomaton()
-        known: set[bytes] = set()
-        waiting: list[tuple[bytes, list[bytes]]] = []
+        waiting: list[list[bytes]] = []
         for batch in batches:
             out = []
             for new_anchor, new_doc, row, first, passage in batch.itertuples(index=False):
                 if new_anchor != anchor:
-                    automaton, known, waiting = SuffixAutomaton(), set(), []
+                    automaton, waiting = SuffixAutomaton(), []
                 elif new_doc != doc:
-                    for text, words in waiting:
-                        if text not in known:
-                            known.add(text)
-                            automaton.add(words)
+                    for words in waiting:
+                        automaton.add(words)
                     waiting = []
                 anchor, doc = new_anchor, new_doc
                 words = passage.split()
-                if passage in known:
-                    out.append((row, first, first + len(words)))
-                    continue
-                ends = [i for i, n in enumerate(automaton.matches(words)) if n >= min_words]
-                out += [(row, first + i + 1 - min_words, first + i + 1) for i in ends]
+                ends = [i for i, n in enumerate(automaton.matches(words), first + 1) if n >= min_words]
+                out += [(row, end - min_words, end) for end in ends]
                 if len(ends) <= len(words) - min_words:
-                    waiting.append((passage, words))
+                    waiting.append(words)
             yield pd.DataFrame(out, columns=["row", "first", "end"])
 
     return (passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
@@ -173,14 +183,23 @@ def dedupe_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
     usable = rows.where("doc_id is not null and text is not null")
-    anchors = document_anchors(usable, min_words).checkpoint()
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    passages = document_passages(usable, min_words).checkpoint()
+    shared = (passages.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
-    wanted = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    passages = anchored_passages(usable.dropDuplicates(["row"]).join(wanted, "row")
-                                 .select("doc_id", "row", "text", "anchors"), min_words)
-    ranges = (repeated_windows(passages, min_words).groupBy("row")
-              .agg(F.collect_list(F.struct("first", "end")).alias("ranges")))
+    live = passages.join(shared, "anchor").checkpoint()
+    holders = live.groupBy("anchor", "passage").agg(F.min("doc_id").alias("holder"))
+    held = live.join(holders, ["anchor", "passage"])
+    whole = held.where("doc_id > holder").select("row", "first", (F.col("first") + F.col("windows") + min_words - 1).alias("end"))
+    kinds = holders.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded"))
+    wanted = (held.where("doc_id = holder").join(kinds, "anchor").groupBy("row")
+              .agg(F.collect_set(F.struct("anchor", "first", "windows", "crowded")).alias("wanted")))
+    texts = passage_texts(usable.join(wanted, "row").select("doc_id", "row", "text", "wanted"), min_words).checkpoint()
+    windows = texts.where("text is null")
+    earliest = windows.groupBy("anchor").agg(F.min("doc_id").alias("holder"))
+    single = (windows.join(earliest, "anchor").where("doc_id > holder")
+              .select("row", "first", (F.col("first") + min_words).alias("end")))
+    ranges = (repeated_windows(texts.where("text is not null"), min_words).union(whole).union(single)
+              .groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("ranges")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
