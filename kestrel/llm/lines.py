@@ -15,44 +15,59 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.hashing import BYTE_VALUES, SPACES, mix, span_hashes, word_spans
+from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
 from kestrel.session import shared_dir
 
-COUNT_BITS = 20
+COUNT_BITS = 18
+WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 37, 5, 22
 LINE_BITS = 22
 TEXT_BLOCK = 1 << 20
 SEEN_SETS = 1 << 20
+COUNT_SLICES = 64
+FILTER_BITS = 22
+PARTNERS = 4
 
 
 class LineSets:
-    """The distinct word hashes of every line of some texts that has ``min_words`` of them.
+    """The distinct word hashes of every line of some texts that has ``min_words`` words.
 
-    ``tokens`` holds the lines' sets one after the other, ``first`` where each starts, ``sets``
-    a hash of each set, ``doc`` and ``number`` the text and the line within it (from 0).
+    ``tokens`` holds the lines' sets one after the other, the rarest words first; ``first`` says
+    where each starts and ``size`` how long it is. ``sets`` is a hash of each set, ``doc`` and
+    ``number`` are the text and the line within it (from 0).
     """
 
     def __init__(self, texts: list[str | None], min_words: int, rarity: np.ndarray | None = None):
         data = [(text or "").encode() for text in texts]
         raw = np.frombuffer(b"\n".join(data), dtype=np.uint8)
-        breaks = np.flatnonzero(raw == 10)
         starts, ends = word_spans(raw, SPACES)
-        tokens = span_hashes(BYTE_VALUES[raw], starts, ends)
-        line = np.searchsorted(breaks, starts)
-        rank = tokens if rarity is None else rarity[tokens >> np.uint64(64 - COUNT_BITS)]
-        order = np.lexsort((tokens, rank, line))
-        tokens, line = tokens[order], line[order]
-        keep = np.ones(len(tokens), dtype=bool)
-        keep[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        tokens, line = tokens[keep], line[keep]
-        size = np.bincount(line, minlength=1)
-        keep = size[line] >= min_words
-        self.tokens, line = tokens[keep], line[keep]
-        lines, self.first, self.size = np.unique(line, return_index=True, return_counts=True)
+        tokens = span_hashes(BYTE_VALUES[raw], starts, ends) >> np.uint64(64 - WORD_BITS)
+        line = np.searchsorted(np.flatnonzero(raw == 10), starts)
+        long_enough = np.bincount(line, minlength=1) >= min_words
+        lines = np.flatnonzero(long_enough)
+        if len(lines) >> BLOCK_LINE_BITS:
+            raise ValueError(f"a text has more than 2**{BLOCK_LINE_BITS} lines")
+        # One sort of one number per word orders by line, then rarity, then word.
+        keep = long_enough[line]
+        tokens, line = tokens[keep], (np.cumsum(long_enough) - 1)[line[keep]].astype(np.uint64)
+        key = (line << np.uint64(WORD_BITS + RARITY_BITS)) | tokens
+        if rarity is not None:
+            key |= rarity[tokens >> np.uint64(WORD_BITS - COUNT_BITS)] << np.uint64(WORD_BITS)
+        key = distinct(key)
+        self.tokens = key & np.uint64((1 << WORD_BITS) - 1)
+        line = (key >> np.uint64(WORD_BITS + RARITY_BITS)).astype(np.int64)
+        self.size = np.bincount(line, minlength=len(lines))
+        self.first = np.cumsum(self.size) - self.size
         self.sets = (np.add.reduceat(mix(self.tokens), self.first) if len(lines) else self.tokens).view(np.int64)
         text_first = np.cumsum([0] + [text.count(b"\n") + 1 for text in data])
         self.doc = np.searchsorted(text_first, lines, side="right") - 1
         self.number = lines - text_first[self.doc]
 
+    def sketches(self) -> np.ndarray:
+        """64 parities per set; two sets have at least as many different words as parities."""
+        if not len(self.first):
+            return self.tokens
+        return np.bitwise_xor.reduceat(np.uint64(1) << (self.tokens & np.uint64(63)), self.first)
+
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list]]:
     """Ids and texts in blocks of about a million characters, so that numpy calls pay off."""
@@ -69,40 +84,69 @@ def _line_keys(ids: np.ndarray, lines: LineSets) -> np.ndarray:
     return (ids[lines.doc] << LINE_BITS) + lines.number
 
 
-def word_rarity(docs: DataFrame, min_words: int) -> np.ndarray:
-    """How many lines of the corpus have a word of each hash bucket; a table of fixed size."""
-    slices = 64
+def lines_and_counts(docs: DataFrame, min_words: int) -> DataFrame:
+    """The set and the place of every line; apart from these, word counts by hash bucket.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for _, texts in _blocks(batches):
-            tokens = LineSets(texts, min_words).tokens
-            total += np.bincount(tokens >> np.uint64(64 - COUNT_BITS), minlength=len(total))
-        yield pd.DataFrame({"slice": np.arange(slices), "counts": [x.tobytes() for x in np.split(total, slices)]})
+    Every task adds one row for each slice of its count table, which has a fixed size.
+    """
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
+        for ids, texts in _blocks(batches):
+            lines = LineSets(texts, min_words)
+            total += np.bincount(lines.tokens >> np.uint64(WORD_BITS - COUNT_BITS),
+                                 minlength=len(total)).astype(np.uint32)
+            yield pd.DataFrame({"set": lines.sets, "line": _line_keys(ids, lines), "slice": -1, "counts": None})
+        yield pd.DataFrame({"set": 0, "line": 0, "slice": np.arange(COUNT_SLICES),
+                            "counts": [x.tobytes() for x in np.split(total, COUNT_SLICES)]})
+
+    return docs.mapInPandas(scan, "set long, line long, slice int, counts binary")
+
+
+def word_rarity(counts: DataFrame) -> np.ndarray:
+    """The binary logarithm of how many lines of the corpus have a word of each hash bucket."""
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, dtype=np.int64) for x in group["counts"])
-        return pd.DataFrame({"slice": group["slice"][:1], "counts": [total.tobytes()]})
+        total = sum(np.frombuffer(x, dtype=np.uint32).astype(np.int64) for x in group["counts"]).clip(max=2**32 - 1)
+        return pd.DataFrame({"slice": group["slice"][:1], "counts": [total.astype(np.uint32).tobytes()]})
 
-    layout = "slice int, counts binary"
-    rows = docs.mapInPandas(count, layout).groupBy("slice").applyInPandas(add, layout).collect()
+    rows = counts.groupBy("slice").applyInPandas(add, "slice int, counts binary").collect()
     if not rows:
-        return np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    return np.concatenate([np.frombuffer(r["counts"], dtype=np.int64) for r in sorted(rows)])
+        return np.zeros(1 << COUNT_BITS, dtype=np.uint64)
+    total = np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(rows)])
+    return np.minimum(np.log2(np.maximum(total, 1)), (1 << RARITY_BITS) - 1).astype(np.uint64)
+
 
+def bitmap(values: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for the lowest bits of each value of the only column.
 
-def prefix_rows(docs: DataFrame, rarity: np.ndarray, min_words: int, similarity: float) -> DataFrame:
+    It lets a scan leave out most rows that a later join would drop.
+    """
+    bit = F.col(values.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    rows = (values.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    out = np.zeros(1 << FILTER_BITS, dtype=bool)
+    for row in rows:  # at most 2 ** FILTER_BITS / 32768 rows
+        bits = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
+        out[(row["bucket"] - 1) * len(bits):][:len(bits)] = bits
+    return out
+
+
+def prefix_rows(docs: DataFrame, rarity: np.ndarray, min_words: int, similarity: float,
+                only: np.ndarray | None = None) -> DataFrame:
     """A row for each of the rarest words of a line: the word, the set, its size and the place.
 
     Two sets of at least the similarity share one of the first size - ceil(similarity * size) + 1
-    words. A set is written once per task, with its first line there.
+    words. A set is written once per task, with its first line there. ``only`` is a bitmap of
+    the words that are wanted.
     """
-    table = docs.sparkSession.sparkContext.broadcast(rarity)
+    tables = docs.sparkSession.sparkContext.broadcast((rarity, only))
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
+        rarity, only = tables.value
         for ids, texts in _blocks(batches):
-            lines = LineSets(texts, min_words, table.value)
+            lines = LineSets(texts, min_words, rarity)
             keys = _line_keys(ids, lines)
             new = np.zeros(len(keys), dtype=bool)
             for i, value in enumerate(lines.sets.tolist()):
@@ -114,25 +158,34 @@ def prefix_rows(docs: DataFrame, rarity: np.ndarray, min_words: int, similarity:
             long = (lines.size - np.ceil(similarity * lines.size - 1e-9) + 1).astype(np.int64)[new]
             line = np.repeat(np.flatnonzero(new), long)
             place = np.arange(len(line)) - np.repeat(np.cumsum(long) - long, long)
-            yield pd.DataFrame({"token": lines.tokens[lines.first[line] + place].view(np.int64),
-                                "set": lines.sets[line], "size": lines.size[line].astype(np.int32),
-                                "place": place.astype(np.int32), "line": keys[line]})
+            token = lines.tokens[lines.first[line] + place].view(np.int64)
+            if only is not None:
+                keep = only[token & ((1 << FILTER_BITS) - 1)]
+                line, place, token = line[keep], place[keep], token[keep]
+            sketch = lines.sketches().view(np.int64)
+            yield pd.DataFrame({"token": token, "set": lines.sets[line], "size": lines.size[line].astype(np.int32),
+                                "place": place.astype(np.int32), "line": keys[line], "sketch": sketch[line]})
 
-    return docs.mapInPandas(emit, "token long, set long, size int, place int, line long")
+    return docs.mapInPandas(emit, "token long, set long, size int, place int, line long, sketch long")
 
 
-def candidate_pairs(rows: DataFrame, similarity: float, most: int | None) -> DataFrame:
-    """Pairs (set, other) that share a rare word and pass the length and position filters.
+def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
+                    only: np.ndarray | None = None) -> DataFrame:
+    """Pairs (set, other) that share a rare word and pass the length, position and sketch filters.
 
-    ``most`` bounds how many partners a set takes from one word, nearest lines first; ``more``
-    tells that it might have others.
+    ``other`` comes from an earlier line. ``most`` bounds how many partners a row takes from one
+    word, nearest lines first; where it is reached, ``open_word`` is that word. ``only`` is a
+    bitmap of the sets that partners are wanted for.
     """
+    wanted = rows.sparkSession.sparkContext.broadcast(only)
 
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
         """``group`` holds whole words, sorted by word and line."""
-        token, sets, size, place = (group[x].to_numpy() for x in ("token", "set", "size", "place"))
+        token, sets, size, place, sketch = (group[x].to_numpy() for x in ("token", "set", "size", "place", "sketch"))
         active, taken = np.arange(len(token)), np.zeros(len(token), dtype=np.int32)
-        found, back = [], 0
+        if wanted.value is not None:
+            active = active[wanted.value[sets & ((1 << FILTER_BITS) - 1)]]
+        found, back = [np.zeros((0, 2), dtype=np.int64)], 0
         while len(active):
             back += 1
             active = active[active >= back]
@@ -141,14 +194,15 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None) -> Dat
             a, b = size[active], size[other]
             need = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
             fits = ((np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (sets[active] != sets[other])
-                    & (np.minimum(a - place[active], b - place[other]) >= need))
+                    & (np.minimum(a - place[active], b - place[other]) >= need)
+                    & (np.bitwise_count((sketch[active] ^ sketch[other]).view(np.uint64)) <= a + b - 2 * need))
             found.append(np.column_stack([active[fits], other[fits]]))
             taken[active[fits]] += 1
             if most:
                 active = active[taken[active] < most]
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
-        return pd.DataFrame({"set": sets[pairs[:, 0]], "other": sets[pairs[:, 1]],
-                             "more": taken[pairs[:, 0]] == (most or -1)}).drop_duplicates()
+        row, other = np.concatenate(found).T
+        full = pd.Series(token[row], dtype="Int64").where(taken[row] == (most or -1))
+        return pd.DataFrame({"set": sets[row], "other": sets[other], "open_word": full}).drop_duplicates()
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -161,88 +215,91 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None) -> Dat
             yield pairs_of(rest)
 
     return (rows.repartition("token").sortWithinPartitions("token", "line")
-            .mapInPandas(match, "set long, other long, more boolean"))
+            .mapInPandas(match, "set long, other long, open_word long"))
 
 
-def line_sets(docs: DataFrame, min_words: int) -> DataFrame:
-    """The words of each distinct set, as sorted hashes, and the first line that has it."""
+def line_sets(docs: DataFrame, min_words: int, only: np.ndarray) -> DataFrame:
+    """The words of each set that the bitmap ``only`` lets through, as 32-bit hashes."""
+    wanted = docs.sparkSession.sparkContext.broadcast(only)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _blocks(batches):
+        for _, texts in _blocks(batches):
             lines = LineSets(texts, min_words)
-            words = np.split(lines.tokens.view(np.int64), lines.first[1:]) if len(lines.sets) else []
-            yield pd.DataFrame({"set": lines.sets, "words": [x.tobytes() for x in words]})
+            keep = np.flatnonzero(wanted.value[lines.sets & ((1 << FILTER_BITS) - 1)])
+            words = lines.tokens.astype(np.uint32)
+            yield pd.DataFrame({"set": lines.sets[keep], "words": [
+                words[a:a + n].tobytes() for a, n in zip(lines.first[keep], lines.size[keep])]})
 
     return docs.mapInPandas(emit, "set long, words binary")
 
 
-def similar_sets(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """The pairs whose exact Jaccard similarity is high enough."""
-    wanted = pairs.select("set").union(pairs.select("other")).distinct()
-    words = (line_sets(docs, min_words).join(wanted, "set").groupBy("set").agg(F.first("words").alias("words"))
-             .checkpoint())
+def repeated_sets(docs: DataFrame, pairs: DataFrame, first: DataFrame, min_words: int,
+                  similarity: float) -> DataFrame:
+    """The sets that have a partner of at least the exact similarity whose first line is earlier.
+
+    A set is compared with the partner that it shares most rare words with; only if that one
+    is not similar, with all others.
+    """
+    start = first.select(F.col("set").alias("other"), F.col("first").alias("other_first"))
+    earlier = (pairs.groupBy("set", "other").agg(F.count("*").alias("shared")).join(first, "set")
+               .join(start, "other").where("other_first < first").select("set", "other", "shared").checkpoint())
+    wanted = earlier.select("set").union(earlier.select("other")).distinct()
+    words = (line_sets(docs, min_words, bitmap(wanted)).join(wanted, "set")
+             .groupBy("set").agg(F.first("words").alias("words")).checkpoint())
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
+            both = np.sort(np.concatenate([np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)]))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            out.append(common >= similarity * (len(both) - common) - 1e-9)
         return pd.Series(out, dtype=bool)
 
-    return (pairs.join(words.withColumnRenamed("words", "a"), "set")
-            .join(words.select(F.col("set").alias("other"), F.col("words").alias("b")), "other")
-            .where(alike("a", "b")).select("set", "other"))
+    def similar(some: DataFrame) -> DataFrame:
+        return (some.join(words.withColumnRenamed("words", "a"), "set")
+                .join(words.select(F.col("set").alias("other"), F.col("words").alias("b")), "other")
+                .where(alike("a", "b")).select("set").distinct())
+
+    best = earlier.groupBy("set").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+    found = similar(best).checkpoint()
+    rest = earlier.join(found, "set", "left_anti").join(best, ["set", "other"], "left_anti")
+    return found.union(similar(rest)).checkpoint()
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
                  similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``removed_lines``.
 
-    A line goes if an earlier line of the corpus (by document id, then place) has word sets of
-    at least the given Jaccard similarity, whether that line stays or not. Lines with fewer
-    than ``min_words`` different words stay. Null texts stay null; a document may be left with
-    an empty text. Rows with a null id are passed on as they are, and rows that share an id
-    count as one document.
+    A line goes if an earlier line of the corpus (by document id, then place) has a word set of
+    at least the given Jaccard similarity, whether that line stays or not. Lines of fewer than
+    ``min_words`` words stay. Null texts stay null; a document may be left with an empty text.
+    Rows with a null id are passed on as they are, and rows that share an id count as one
+    document. A column named ``removed_lines`` is replaced.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rarity = word_rarity(rows, min_words)
-    prefixes = prefix_rows(rows, rarity, min_words, similarity)
-    keys = line_keys(rows, min_words).checkpoint()
-    first = keys.groupBy("set").agg(F.min("line").alias("first"))
-    pairs = candidate_pairs(prefixes, similarity, most=8).distinct().checkpoint()
-    links = similar_sets(rows, pairs.select("set", "other").distinct(), min_words, similarity).checkpoint()
-    # Sets with untried partners and no similar one so far are compared with all of them.
-    open_sets = pairs.where("more").select("set").distinct().join(links, "set", "left_anti").checkpoint()
-    if not open_sets.isEmpty():
-        everything = candidate_pairs(prefixes, similarity, most=None).select("set", "other").distinct()
-        rest = everything.join(open_sets, "set").union(
-            everything.join(open_sets.withColumnRenamed("set", "other"), "other").select("set", "other")).checkpoint()
-        links = links.union(similar_sets(rows, rest, min_words, similarity)).checkpoint()
-    both = links.union(links.select("other", "set")).distinct()
-    start = first.select(F.col("set").alias("other"), F.col("first").alias("other_first"))
-    earliest = both.join(start, "other").groupBy("set").agg(F.min("other_first").alias("similar_first"))
-    gone = (keys.join(first.join(earliest, "set", "left"), "set")
-            .where((F.col("line") > F.col("first")) | (F.col("line") > F.col("similar_first"))))
+    scanned = lines_and_counts(rows, min_words).checkpoint()
+    lines = scanned.where("slice < 0").select("set", "line")
+    rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
+    first = lines.groupBy("set").agg(F.min("line").alias("first"))
+
+    pairs = candidate_pairs(prefix_rows(rows, rarity, min_words, similarity), similarity, PARTNERS).checkpoint()
+    repeats = repeated_sets(rows, pairs, first, min_words, similarity)
+    # Sets with untried partners and no earlier similar one so far are compared with all of them.
+    untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
+    if not untried.isEmpty():
+        again = prefix_rows(rows, rarity, min_words, similarity, bitmap(untried.select("open_word").distinct()))
+        rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
+                .join(untried.select("set").distinct(), "set").checkpoint())
+        repeats = repeats.union(repeated_sets(rows, rest, first, min_words, similarity)).distinct()
+    gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
+            .where("line > first or repeat"))
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
              .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias("_gone")))
 
-    lines = F.split(F.col(text_col), "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: lines[i])
+    parts = F.split(F.col(text_col), "\n")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone"), lambda i: parts[i])
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return (docs.join(marks, id_col, "left").withColumn(text_col, text)
             .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone"))
-
-
-def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """The set and the place of every line that can be removed."""
-
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, texts in _blocks(batches):
-            lines = LineSets(texts, min_words)
-            yield pd.DataFrame({"set": lines.sets, "line": _line_keys(ids, lines)})
-
-    return docs.mapInPandas(emit, "set long, line long")
