@@ -131,7 +131,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
 
 
 def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text",
-                      label: str = "quality", max_rows: int = 10000) -> QualityModel:
+                      label: str = "quality", max_rows: int = 5000) -> QualityModel:
     """Train on at most ``max_rows`` labelled rows; only their n-gram buckets reach the driver."""
 
     @F.pandas_udf("array<int>")

@@ -108,8 +108,9 @@ class ToxicityModel:
 
 
 def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
-          min_rows: int = 4, min_chi2: float = 25.0) -> ToxicityModel:
-    """Select terms, index the examples and calibrate the votes, each example left out in turn."""
+          min_rows: int = 4, min_chi2: float = 25.0, min_lift: float = 3.0) -> ToxicityModel:
+    """Select terms that occur ``min_lift`` times more often in one class than expected, index the
+    examples and calibrate the votes, each example left out in turn."""
     n = len(labels)
     every = np.concatenate([t for t, _ in bags] or [np.zeros(0, np.uint64)])
     marked = np.repeat(labels, [len(t) for t, _ in bags]) if n else np.zeros(0)
@@ -118,7 +119,8 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     rate = labels.mean() if n else 0.0
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
-    keep = (df >= min_rows) & (chi2 >= min_chi2)
+    lift = ones / np.maximum(df * rate, 1e-12)
+    keep = (df >= min_rows) & (chi2 >= min_chi2) & ((lift >= min_lift) | (lift <= 1 / min_lift))
     model = ToxicityModel(terms[keep], 1 + np.log(max(n, 1) / df[keep]), ids, labels, None, 0.0)
     vectors = [model.vector(*bag) for bag in bags]
     model.index = BlockMaxIndex(vectors, len(model.vocabulary))
@@ -136,7 +138,7 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
 
 
 def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text",
-                       label: str = "toxic", max_rows: int = 10000) -> ToxicityModel:
+                       label: str = "toxic", max_rows: int = 5000) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled rows; only their term hashes reach the driver."""
 
     @F.pandas_udf("terms array<long>, counts array<long>")
