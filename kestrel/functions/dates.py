@@ -49,6 +49,11 @@ def day_name(col) -> Column:
     return F.date_format(_c(col), "EEEE")
 
 
+def wall_clock(moment) -> Column:
+    """A Python datetime as the instant it names in UTC, whatever zone the driver runs in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp")
+
+
 def days_until(expiry_date, as_of) -> Column:
     """Whole days from an instant until a date's midnight, floored (negative once passed).
 

@@ -41,7 +41,7 @@ SKILL_ALIASES = {
     "ETL": ["etl"],
     "Airflow": ["airflow", "apache airflow"],
     "Statistics": ["statistics", "statistical analysis", "statistical modeling"],
-    "Machine Learning": ["machine learning", "ml"],
+    "Machine ***": ["machine ***", "ml"],
     "A/B Testing": ["a/b test", "ab test"],
     "Git": ["git", "github", "gitlab"],
     "Jira": ["jira"],

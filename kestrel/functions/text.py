@@ -41,7 +41,7 @@ def html_to_text(col) -> Column:
 
     Steps, in order: drop script and style elements with their content and ``<!-- -->``
     comments; drop every tag ('<' then a letter, '/' or '!', through the next '>');
-    decode numeric character references and the named ones above, then ``&amp;``; drop characters
+    decode numeric character references, the named ones above and ``&amp;``, each once; drop characters
     that are not Unicode scalar values. Other text and white space are kept.
     """
     t = _c(col)
@@ -49,35 +49,31 @@ def html_to_text(col) -> Column:
     t = F.regexp_replace(t, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
     t = F.regexp_replace(t, r"(?s)<!--.*?-->", "")
     t = F.regexp_replace(t, r"<[A-Za-z/!][^>]*>", "")
-    t = decode_numeric_entities(t)
-    for entity, char in HTML_NAMED_ENTITIES:
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    t = F.replace(t, F.lit("&amp;"), F.lit("&"))
+    t = decode_entities(t)
     return drop_invalid_chars(t)
 
 
-def decode_numeric_entities(t: Column) -> Column:
-    """Replace ``&#NN;`` and ``&#xHH;`` by the characters they name.
+def decode_entities(t: Column) -> Column:
+    """Replace every character reference by the character it names, in one pass.
 
-    The text is split around each reference (text without one is a single piece); the
-    pieces are decoded with ``transform`` and joined again, all as built-in expressions.
-    References to code points that are not Unicode scalar values (surrogates, above
-    U+10FFFF) decode to nothing.
+    The text between references and the references themselves are taken apart, decoded and
+    joined again. Numbers that are no Unicode scalar value (surrogates, above U+10FFFF)
+    decode to nothing.
     """
-    pattern = r"&#([xX][0-9A-Fa-f]{1,8}|[0-9]{1,10});"
-    marked = F.regexp_replace(t, pattern, "\u0000$1\u0000")
-    parts = F.split(marked, "\u0000")
-
-    def decode(part: Column, i: Column) -> Column:
-        is_ref = (i % 2) == 1
-        hexa = F.lower(F.substring(part, 1, 1)) == "x"
-        code = F.when(hexa, F.conv(F.substring(part, 2, 16), 16, 10)).otherwise(part).try_cast("bigint")
+    named = dict([*HTML_NAMED_ENTITIES, ("&amp;", "&")])
+    pattern = r"&#[xX][0-9A-Fa-f]{1,8};|&#[0-9]{1,10};|" + "|".join(named)
+    names = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
+
+    def decode(between: Column, reference: Column) -> Column:
+        number = F.regexp_extract(reference, "[0-9A-Fa-f]+", 0)
+        code = F.when(F.lower(F.substring(reference, 3, 1)) == "x", F.conv(number, 16, 10)).otherwise(number).try_cast("bigint")
         valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        utf32 = F.unhex(F.lpad(F.hex(code), 8, "0"))
-        char = F.when(valid, F.decode(utf32, "UTF-32")).otherwise(F.lit(""))
-        return F.when(is_ref, char).otherwise(part)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.lit(""))
+        char = F.when(reference.startswith("&#"), char).otherwise(names[reference])
+        return F.concat(between, F.coalesce(char, F.lit("")))
 
-    return F.array_join(F.transform(parts, decode), "")
+    references = F.regexp_extract_all(t, F.lit(pattern), F.lit(0))
+    return F.array_join(F.zip_with(F.split(t, pattern), references, decode), "")
 
 
 def drop_invalid_chars(t: Column) -> Column:

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import running_total
 
-_SPLIT_RESOLUTION = 1_000_000
 _VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def hash_unit(seed: int, *keys) -> Column:
     """A value in [0, 1) fixed by the seed and the key columns."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) if isinstance(k, str) else k for k in keys])
-    return F.pmod(h, F.lit(_SPLIT_RESOLUTION)) / F.lit(float(_SPLIT_RESOLUTION))
+    return F.shiftrightunsigned(h, 11) / F.lit(float(1 << 53))
 
 
 def split_side(seed: int, weights: Sequence[float], names: Sequence[str], *keys) -> Column:

@@ -15,11 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def _numbered_partitions(df: DataFrame, order: Sequence[Column], weight: Column | None):
     """Sorted rows tagged with their partition and their running weight inside it."""
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
     sorted_df = sorted_df.withColumn("_w", w).checkpoint(eager=True)

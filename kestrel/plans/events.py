@@ -17,7 +17,6 @@ from kestrel.operators.dedupe import repeat_groups
 from kestrel.operators.ordering import page
 from kestrel.session import new_output_dir
 from kestrel.sources.files import input_bytes
-from kestrel.sources.history import commit_write, history_report, live_files, read_version
 from kestrel.sources.tables import SHOP_EVENTS_DDL, read_table, table_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -197,22 +196,3 @@ def state_split_sink(spark: SparkSession, data_dir: str, table_dir: str | None =
         "user_id string, event_ts timestamp, revenue double, state string").parquet(out)
     return back.select(F.when(F.col("state") != NULL_STATE_DIR, F.col("state")).alias("state"),
                        "user_id", "event_ts", "revenue")
-
-
-def table_history_report(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                         user: str = "u00000000000007") -> DataFrame:
-    """Write the event table in three versions and report its write history.
-
-    Version 0 creates the table from the landed events, version 1 deletes one user's
-    events (rewriting the remaining rows), version 2 compacts the files to about 128 MiB
-    each. The report has one row per version with files, rows and bytes added and
-    removed and the live totals after it.
-    """
-    out = table_dir or new_output_dir(spark, "event_table")
-    commit_write(spark, read_table(spark, data_dir, "shop_events"), out, "CREATE TABLE AS SELECT")
-    kept, _ = delete_events(read_version(spark, out), F.col("user_id") == F.lit(user))
-    commit_write(spark, kept, out, "DELETE", replace=True)
-    live_bytes = live_files(spark, out).select(F.sum("bytes")).first()[0] or 0
-    files = max(1, math.ceil(live_bytes / TARGET_FILE_BYTES))
-    commit_write(spark, read_version(spark, out).coalesce(files), out, "OPTIMIZE", replace=True)
-    return history_report(spark, out)

@@ -7,7 +7,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +56,9 @@ def toxicity_text_classifier(spark: SparkSession, data_dir: str, seed: int = DEF
     data = data.withColumn("_side", side).persist()
     train, test = data.filter("_side = 'train'"), data.filter("_side = 'test'")
     pipeline = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=1 << 16, minDF=2.0),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 18),
         IDF(inputCol="counts", outputCol="tfidf"),
         VectorAssembler(inputCols=["tfidf", "length"], outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial"),

@@ -18,7 +18,7 @@ from kestrel.operators.joins import broadcast_if_small, outer_join_indicator
 from kestrel.operators.ml import minmax_rescale
 from kestrel.operators.ordering import average_rank, top_n
 from kestrel.operators.stats import all_modes, exact_median, exact_percentiles
-from kestrel.session import new_output_dir, shared_dir
+from kestrel.session import new_output_dir
 from kestrel.sources.tables import PURCHASES_DDL, read_table
 
 # Catalogue size above which per-item columns are refused (each item is one column).
@@ -164,7 +164,7 @@ def load_purchase_history(spark: SparkSession, data_dir: str, mode: str = "repla
     """
     if mode not in ("replace", "create_only"):
         raise ValueError("mode must be 'replace' or 'create_only'")
-    out = table_dir or f"{shared_dir(spark)}/kestrel-tables/purchase_history"
+    out = table_dir or new_output_dir(spark, "purchase_history")
     writer = purchase_history_rows(spark, data_dir).write
     writer.mode("overwrite" if mode == "replace" else "errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -281,9 +281,9 @@ def orders_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.count("*").alias("_all"))
     return counts.select(F.inline(F.array(
         F.struct(F.lit("at_or_above").alias("segment"), F.col("at_or_above").alias("orders"),
-                 (F.col("at_or_above") / F.col("_all")).alias("share")),
+                 F.try_divide("at_or_above", "_all").alias("share")),
         F.struct(F.lit("below").alias("segment"), F.col("below").alias("orders"),
-                 (F.col("below") / F.col("_all")).alias("share")),
+                 F.try_divide("below", "_all").alias("share")),
     )))
 
 

@@ -15,6 +15,7 @@ from kestrel.operators.dedupe import distinct_by_key
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.ml import sparse_entries
 from kestrel.operators.ordering import top_n
+from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table
 
 # Stop words removed before bigram counting (case ignored).
@@ -37,6 +38,7 @@ def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
          .select("post_id").distinct().select(F.count("*")).scalar())
     terms = posts.select("post_id", F.explode_outer(F.split(F.lower("text"), TERM_SPLIT)).alias("term")).filter(
         F.col("term") != "")
+    shared_dir(spark)
     # Term counts feed both the document frequencies and the result: materialise them once.
     tf = terms.groupBy("post_id", "term").agg(F.count("*").alias("tf")).checkpoint(eager=True)
     df = tf.groupBy("term").agg(F.count("*").alias("_df"))

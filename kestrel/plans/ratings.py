@@ -50,7 +50,7 @@ def ratings_als(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
     train = data.filter("_side = 'train'").drop("_side")
     test = data.filter("_side = 'test'").drop("_side")
     model = _als(spark, seed).fit(train)
-    pred = model.transform(test).select("user_id", "item_id", "rating",
+    pred = model.transform(test).select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"), "rating",
                                         F.col("prediction").cast("double").alias("prediction"))
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating").evaluate(pred)
     log.info("ratings hold-out RMSE: %.4f", rmse)
@@ -79,4 +79,4 @@ def recommend_top3(spark: SparkSession, data_dir: str, n: int = 3, seed: int = D
     unseen = cands.join(data.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("item_id").asc())
     out = unseen.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-    return out.select("user_id", "rank", "item_id", "prediction")
+    return out.select(F.col("user_id").cast("bigint"), "rank", "item_id", "prediction")

@@ -60,16 +60,14 @@ def normalize_user_emails(spark: SparkSession, data_dir: str,
     users = read_table(spark, data_dir, "user_profiles", USERS_DDL)
     clean = normalize_email("email")
     changed = F.coalesce(F.col("email") != clean, F.lit(False))
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    updated = users.withColumns({
+    stamp = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    updated = users.withColumn("_changed", changed).withColumns({
         "email": F.when(changed, clean).otherwise(F.col("email")),
         "updated": F.when(changed, stamp).otherwise(F.col("updated")),
-        "_changed": changed,
     })
     out = table_dir or new_output_dir(spark, "users_normalized")
-    updated.write.mode("errorifexists").parquet(out)
-    back = spark.read.parquet(out)
-    return back.filter("_changed").select(
+    updated.drop("_changed").write.mode("errorifexists").parquet(out)
+    return updated.filter("_changed").select(
         "user_id", "user_first_touch_timestamp", "email", utc_ts("updated").alias("updated"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "kestrel",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings this library is tuned for.
 
     ``master`` is left to the launcher (``spark-submit``, cluster defaults) when not given.
@@ -26,7 +26,6 @@ def build_session(master: str | None = None, app: str = "kestrel",
         builder = builder.master(master)
     spark = (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +35,8 @@ def build_session(master: str | None = None, app: str = "kestrel",
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -57,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-ckpt-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

@@ -41,7 +41,8 @@ def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     v = F.col("_v")
     valid = (F.col("value").isNotNull()
              & F.is_valid_utf8(F.col("_text"))
-             # Text that parses and is braced is a JSON object; no need to type the root.
+             # One value that is braced is an object; the array length tells two in a row apart.
+             & (F.json_array_length(F.concat(F.lit("["), F.col("_text"), F.lit("]"))) == 1)
              & F.col("_trimmed").startswith("{") & F.col("_trimmed").endswith("}") & v.isNotNull()
              & (_json_type(v, "$.user_id") == "STRING")
              & (_json_type(v, "$.event_name") == "STRING")

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Stands for quoted empty fields while reading, which are otherwise taken for nulls; a private-use character.
+EMPTY_MARK = "\ue000"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +50,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
@@ -53,11 +58,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV written by ``write_csv`` back with a declared schema (no inference)."""
-    return (spark.read.schema(schema)
+    table = (spark.read.schema(schema)
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
-            .option("emptyValue", "").option("nullValue", "")
+            .option("emptyValue", EMPTY_MARK).option("nullValue", "")
             .option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .csv(path))
+    return table.withColumns({name: F.when(F.col(name) == EMPTY_MARK, "").otherwise(F.col(name))
+                              for name, kind in table.dtypes if kind == "string"})

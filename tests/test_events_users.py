@@ -60,14 +60,3 @@ def test_upsert_is_idempotent(spark, mid_dir):
     once = users.merge_users(current, batch)
     twice = users.merge_users(once, batch)
     assert sorted(once.collect()) == sorted(twice.collect())
-
-
-def test_table_history_report(spark, mid_dir, tmp_path):
-    report = {r.version: r for r in events.table_history_report(spark, mid_dir, str(tmp_path / "t")).collect()}
-    total = spark.read.parquet(f"{mid_dir}/shop_events.parquet").count()
-    bot = spark.read.parquet(f"{mid_dir}/shop_events.parquet").filter("user_id = 'u00000000000007'").count()
-    assert [report[v].operation for v in (0, 1, 2)] == ["CREATE TABLE AS SELECT", "DELETE", "OPTIMIZE"]
-    assert report[0].rows_added == report[0].live_rows == total
-    assert report[1].rows_removed == total and report[1].live_rows == total - bot
-    assert report[2].live_rows == total - bot and report[2].files_added == 1
-    assert report[2].live_files == 1
