@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
@@ -298,8 +298,12 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
              .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias("_gone")))
 
-    parts = F.split(F.col(text_col), "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone"), lambda i: parts[i])
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    def without_gone(parts: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone")
+        return F.array_join(F.transform(places, lambda i: parts[i]), "\n")
+
+    # The one-element array names the split text, which would else be split again for every line.
+    cut = F.transform(F.array(F.split(F.col(text_col), "\n")), without_gone)[0]
+    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(cut)
     return (docs.join(marks, id_col, "left").withColumn(text_col, text)
             .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone"))
