@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
-from kestrel.session import shared_dir
+from kestrel.session import new_output_dir
 
 COUNT_BITS = 18
-WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 37, 5, 22
+WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 32, 5, 27
 LINE_BITS = 22
 TEXT_BLOCK = 1 << 20
 SEEN_SETS = 1 << 20
@@ -31,12 +31,12 @@ PARTNERS = 4
 class LineSets:
     """The distinct word hashes of every line of some texts that has ``min_words`` words.
 
-    ``tokens`` holds the lines' sets one after the other, the rarest words first; ``first`` says
-    where each starts and ``size`` how long it is. ``sets`` is a hash of each set, ``doc`` and
-    ``number`` are the text and the line within it (from 0).
+    ``tokens`` holds the lines' sets one after the other; ``first`` says where each starts and
+    ``size`` how long it is. ``sets`` is a hash of each set, ``doc`` and ``number`` are the text
+    and the line within it (from 0).
     """
 
-    def __init__(self, texts: list[str | None], min_words: int, rarity: np.ndarray | None = None):
+    def __init__(self, texts: list[str | None], min_words: int):
         data = [(text or "").encode() for text in texts]
         raw = np.frombuffer(b"\n".join(data), dtype=np.uint8)
         starts, ends = word_spans(raw, SPACES)
@@ -46,28 +46,19 @@ class LineSets:
         lines = np.flatnonzero(long_enough)
         if len(lines) >> BLOCK_LINE_BITS:
             raise ValueError(f"a text has more than 2**{BLOCK_LINE_BITS} lines")
-        # One sort of one number per word orders by line, then rarity, then word.
+        # One sort of one number per word orders by line, then word.
         keep = long_enough[line]
-        tokens, line = tokens[keep], (np.cumsum(long_enough) - 1)[line[keep]].astype(np.uint64)
-        key = (line << np.uint64(WORD_BITS + RARITY_BITS)) | tokens
-        if rarity is not None:
-            key |= rarity[tokens >> np.uint64(WORD_BITS - COUNT_BITS)] << np.uint64(WORD_BITS)
-        key = distinct(key)
-        self.tokens = key & np.uint64((1 << WORD_BITS) - 1)
-        line = (key >> np.uint64(WORD_BITS + RARITY_BITS)).astype(np.int64)
-        self.size = np.bincount(line, minlength=len(lines))
+        line = (np.cumsum(long_enough) - 1)[line[keep]].astype(np.uint64)
+        key = distinct((line << np.uint64(WORD_BITS)) | tokens[keep])
+        self.tokens = key.astype(np.uint32)
+        self.size = np.bincount((key >> np.uint64(WORD_BITS)).astype(np.int64), minlength=len(lines))
         self.first = np.cumsum(self.size) - self.size
-        self.sets = (np.add.reduceat(mix(self.tokens), self.first) if len(lines) else self.tokens).view(np.int64)
+        hashes = mix(self.tokens.astype(np.uint64))
+        self.sets = (np.add.reduceat(hashes, self.first) if len(lines) else hashes).view(np.int64)
         text_first = np.cumsum([0] + [text.count(b"\n") + 1 for text in data])
         self.doc = np.searchsorted(text_first, lines, side="right") - 1
         self.number = lines - text_first[self.doc]
 
-    def sketches(self) -> np.ndarray:
-        """64 parities per set; two sets have at least as many different words as parities."""
-        if not len(self.first):
-            return self.tokens
-        return np.bitwise_xor.reduceat(np.uint64(1) << (self.tokens & np.uint64(63)), self.first)
-
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list]]:
     """Ids and texts in blocks of about a million characters, so that numpy calls pay off."""
@@ -87,20 +78,30 @@ def _line_keys(ids: np.ndarray, lines: LineSets) -> np.ndarray:
 def lines_and_counts(docs: DataFrame, min_words: int) -> DataFrame:
     """The set and the place of every line; apart from these, word counts by hash bucket.
 
+    ``words`` holds the set's word hashes, once per task: with the first line there that has it.
     Every task adds one row for each slice of its count table, which has a fixed size.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
+        seen: set[int] = set()
         for ids, texts in _blocks(batches):
             lines = LineSets(texts, min_words)
-            total += np.bincount(lines.tokens >> np.uint64(WORD_BITS - COUNT_BITS),
+            total += np.bincount(lines.tokens >> np.uint32(WORD_BITS - COUNT_BITS),
                                  minlength=len(total)).astype(np.uint32)
-            yield pd.DataFrame({"set": lines.sets, "line": _line_keys(ids, lines), "slice": -1, "counts": None})
-        yield pd.DataFrame({"set": 0, "line": 0, "slice": np.arange(COUNT_SLICES),
+            words: list[bytes | None] = []
+            data = lines.tokens.tobytes()
+            for value, a, n in zip(lines.sets.tolist(), (lines.first * 4).tolist(), (lines.size * 4).tolist()):
+                words.append(None if value in seen else data[a:a + n])
+                seen.add(value)
+            if len(seen) > SEEN_SETS:
+                seen.clear()
+            yield pd.DataFrame({"set": lines.sets, "line": _line_keys(ids, lines), "words": words,
+                                "slice": -1, "counts": None})
+        yield pd.DataFrame({"set": 0, "line": 0, "words": None, "slice": np.arange(COUNT_SLICES),
                             "counts": [x.tobytes() for x in np.split(total, COUNT_SLICES)]})
 
-    return docs.mapInPandas(scan, "set long, line long, slice int, counts binary")
+    return docs.mapInPandas(scan, "set long, line long, words binary, slice int, counts binary")
 
 
 def word_rarity(counts: DataFrame) -> np.ndarray:
@@ -132,41 +133,40 @@ def bitmap(values: DataFrame) -> np.ndarray:
     return out
 
 
-def prefix_rows(docs: DataFrame, rarity: np.ndarray, min_words: int, similarity: float,
-                only: np.ndarray | None = None) -> DataFrame:
-    """A row for each of the rarest words of a line: the word, the set, its size and the place.
+def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np.ndarray | None = None) -> DataFrame:
+    """A row for each of the rarest words of a line.
 
     Two sets of at least the similarity share one of the first size - ceil(similarity * size) + 1
-    words. A set is written once per task, with its first line there. ``only`` is a bitmap of
-    the words that are wanted.
+    words. Words that no other line has are left out. ``sketch`` has 64 parities of the set: two
+    sets have at least as many different words as parities. ``shape`` is the word's place in the
+    order and, in its lower half, the size of the set. ``only`` is a bitmap of the wanted words.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((rarity, only))
+    tables = sets.sparkSession.sparkContext.broadcast((rarity, only))
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         rarity, only = tables.value
-        for ids, texts in _blocks(batches):
-            lines = LineSets(texts, min_words, rarity)
-            keys = _line_keys(ids, lines)
-            new = np.zeros(len(keys), dtype=bool)
-            for i, value in enumerate(lines.sets.tolist()):
-                if value not in seen:
-                    new[i] = True
-                    seen.add(value)
-            if len(seen) > SEEN_SETS:
-                seen.clear()
-            long = (lines.size - np.ceil(similarity * lines.size - 1e-9) + 1).astype(np.int64)[new]
-            line = np.repeat(np.flatnonzero(new), long)
+        for batch in batches:
+            tokens = np.frombuffer(b"".join(batch["words"]), dtype=np.uint32).astype(np.uint64)
+            size = batch["words"].str.len().to_numpy(np.int64) // 4
+            first = np.cumsum(size) - size
+            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first).view(np.int64)
+            # One sort of one number per word orders by line, then rarity, then word.
+            key = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(WORD_BITS + RARITY_BITS), size)
+            key |= (rarity[tokens >> np.uint64(WORD_BITS - COUNT_BITS)] << np.uint64(WORD_BITS)) | tokens
+            tokens = np.sort(key).astype(np.uint32).astype(np.int64)
+            long = (size - np.ceil(similarity * size - 1e-9) + 1).astype(np.int64)
+            line = np.repeat(np.arange(len(size)), long)
             place = np.arange(len(line)) - np.repeat(np.cumsum(long) - long, long)
-            token = lines.tokens[lines.first[line] + place].view(np.int64)
+            token = tokens[first[line] + place]
+            keep = rarity[token >> (WORD_BITS - COUNT_BITS)] > 0
             if only is not None:
-                keep = only[token & ((1 << FILTER_BITS) - 1)]
-                line, place, token = line[keep], place[keep], token[keep]
-            sketch = lines.sketches().view(np.int64)
-            yield pd.DataFrame({"token": token, "set": lines.sets[line], "size": lines.size[line].astype(np.int32),
-                                "place": place.astype(np.int32), "line": keys[line], "sketch": sketch[line]})
+                keep &= only[token & ((1 << FILTER_BITS) - 1)]
+            line, place, token = line[keep], place[keep], token[keep]
+            yield pd.DataFrame({"token": token, "set": batch["set"].to_numpy()[line],
+                                "shape": place << 32 | size[line], "line": batch["line"].to_numpy()[line],
+                                "sketch": sketch[line]})
 
-    return docs.mapInPandas(emit, "token long, set long, size int, place int, line long, sketch long")
+    return sets.mapInPandas(emit, "token long, set long, shape long, line long, sketch long")
 
 
 def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
@@ -180,8 +180,10 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
     wanted = rows.sparkSession.sparkContext.broadcast(only)
 
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
-        """``group`` holds whole words, sorted by word and line."""
-        token, sets, size, place, sketch = (group[x].to_numpy() for x in ("token", "set", "size", "place", "sketch"))
+        """``group`` holds all rows of its words."""
+        order = np.lexsort((group["line"].to_numpy(), group["token"].to_numpy()))
+        token, sets, shape, sketch = (group[x].to_numpy()[order] for x in ("token", "set", "shape", "sketch"))
+        place, size = shape >> 32, shape & 0xFFFFFFFF
         active, taken = np.arange(len(token)), np.zeros(len(token), dtype=np.int32)
         if wanted.value is not None:
             active = active[wanted.value[sets & ((1 << FILTER_BITS) - 1)]]
@@ -205,36 +207,34 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
         return pd.DataFrame({"set": sets[row], "other": sets[other], "open_word": full}).drop_duplicates()
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        waiting: list[pd.DataFrame] = []
         for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = np.searchsorted(batch["token"].to_numpy(), batch["token"].iloc[-1])
-            rest = batch.iloc[last:]
-            yield pairs_of(batch.iloc[:last])
-        if rest is not None:
-            yield pairs_of(rest)
-
-    return (rows.repartition("token").sortWithinPartitions("token", "line")
+            token = batch["token"].to_numpy()
+            last = np.searchsorted(token, token[-1])
+            if last:
+                yield pairs_of(pd.concat([*waiting, batch.iloc[:last]]))
+                waiting = []
+            waiting.append(batch.iloc[last:])
+        if waiting:
+            yield pairs_of(pd.concat(waiting))
+
+    # Sorting by one number is much cheaper for Spark than by two; lines are put in order above.
+    return (rows.repartition("token").sortWithinPartitions("token")
             .mapInPandas(match, "set long, other long, open_word long"))
 
 
-def line_sets(docs: DataFrame, min_words: int, only: np.ndarray) -> DataFrame:
-    """The words of each set that the bitmap ``only`` lets through, as 32-bit hashes."""
-    wanted = docs.sparkSession.sparkContext.broadcast(only)
+def set_words(sets: DataFrame, only: np.ndarray) -> DataFrame:
+    """The words of the sets that the bitmap ``only`` lets through."""
+    wanted = sets.sparkSession.sparkContext.broadcast(only)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts in _blocks(batches):
-            lines = LineSets(texts, min_words)
-            keep = np.flatnonzero(wanted.value[lines.sets & ((1 << FILTER_BITS) - 1)])
-            words = lines.tokens.astype(np.uint32)
-            yield pd.DataFrame({"set": lines.sets[keep], "words": [
-                words[a:a + n].tobytes() for a, n in zip(lines.first[keep], lines.size[keep])]})
+        for batch in batches:
+            yield batch[wanted.value[batch["set"].to_numpy() & ((1 << FILTER_BITS) - 1)]]
 
-    return docs.mapInPandas(emit, "set long, words binary")
+    return sets.select("set", "words").mapInPandas(emit, "set long, words binary")
 
 
-def repeated_sets(docs: DataFrame, pairs: DataFrame, first: DataFrame, min_words: int,
-                  similarity: float) -> DataFrame:
+def repeated_sets(sets: DataFrame, pairs: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
     """The sets that have a partner of at least the exact similarity whose first line is earlier.
 
     A set is compared with the partner that it shares most rare words with; only if that one
@@ -244,7 +244,7 @@ def repeated_sets(docs: DataFrame, pairs: DataFrame, first: DataFrame, min_words
     earlier = (pairs.groupBy("set", "other").agg(F.count("*").alias("shared")).join(first, "set")
                .join(start, "other").where("other_first < first").select("set", "other", "shared").checkpoint())
     wanted = earlier.select("set").union(earlier.select("other")).distinct()
-    words = (line_sets(docs, min_words, bitmap(wanted)).join(wanted, "set")
+    words = (set_words(sets, bitmap(wanted)).join(wanted, "set")
              .groupBy("set").agg(F.first("words").alias("words")).checkpoint())
 
     @F.pandas_udf("boolean")
@@ -277,22 +277,25 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows with a null id are passed on as they are, and rows that share an id count as one
     document. A column named ``removed_lines`` is replaced.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    scanned = lines_and_counts(rows, min_words).checkpoint()
+    path = new_output_dir(spark, "line_sets")
+    lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
+    scanned = spark.read.parquet(path)
     lines = scanned.where("slice < 0").select("set", "line")
     rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
+    sets = scanned.where("words is not null").select("set", "line", "words")
     first = lines.groupBy("set").agg(F.min("line").alias("first"))
 
-    pairs = candidate_pairs(prefix_rows(rows, rarity, min_words, similarity), similarity, PARTNERS).checkpoint()
-    repeats = repeated_sets(rows, pairs, first, min_words, similarity)
+    pairs = candidate_pairs(prefix_rows(sets, rarity, similarity), similarity, PARTNERS).checkpoint()
+    repeats = repeated_sets(sets, pairs, first, similarity)
     # Sets with untried partners and no earlier similar one so far are compared with all of them.
     untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
     if not untried.isEmpty():
-        again = prefix_rows(rows, rarity, min_words, similarity, bitmap(untried.select("open_word").distinct()))
+        again = prefix_rows(sets, rarity, similarity, bitmap(untried.select("open_word").distinct()))
         rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
                 .join(untried.select("set").distinct(), "set").checkpoint())
-        repeats = repeats.union(repeated_sets(rows, rest, first, min_words, similarity)).distinct()
+        repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()
     gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
             .where("line > first or repeat"))
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
