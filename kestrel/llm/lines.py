@@ -9,10 +9,11 @@ pairs, and the Jaccard similarity of the rest is computed from their whole word
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
@@ -267,6 +268,18 @@ def repeated_sets(sets: DataFrame, pairs: DataFrame, first: DataFrame, similarit
     return found.union(similar(rest)).checkpoint()
 
 
+@contextmanager
+def shuffles_dropped_after_use(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete an action's shuffle files when it ends, for steps that save their results."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
                  similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``removed_lines``.
@@ -279,23 +292,24 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     spark = docs.sparkSession
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    path = new_output_dir(spark, "line_sets")
-    lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
-    scanned = spark.read.parquet(path)
-    lines = scanned.where("slice < 0").select("set", "line")
-    rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
-    sets = scanned.where("words is not null").select("set", "line", "words")
-    first = lines.groupBy("set").agg(F.min("line").alias("first"))
-
-    pairs = candidate_pairs(prefix_rows(sets, rarity, similarity), similarity, PARTNERS).checkpoint()
-    repeats = repeated_sets(sets, pairs, first, similarity)
-    # Sets with untried partners and no earlier similar one so far are compared with all of them.
-    untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
-    if not untried.isEmpty():
-        again = prefix_rows(sets, rarity, similarity, bitmap(untried.select("open_word").distinct()))
-        rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
-                .join(untried.select("set").distinct(), "set").checkpoint())
-        repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()
+    with shuffles_dropped_after_use(spark):
+        path = new_output_dir(spark, "line_sets")
+        lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
+        scanned = spark.read.parquet(path)
+        lines = scanned.where("slice < 0").select("set", "line")
+        rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
+        sets = scanned.where("words is not null").select("set", "line", "words")
+        first = lines.groupBy("set").agg(F.min("line").alias("first"))
+
+        pairs = candidate_pairs(prefix_rows(sets, rarity, similarity), similarity, PARTNERS).checkpoint()
+        repeats = repeated_sets(sets, pairs, first, similarity)
+        # Sets with untried partners and no earlier similar one so far are compared with all of them.
+        untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
+        if not untried.isEmpty():
+            again = prefix_rows(sets, rarity, similarity, bitmap(untried.select("open_word").distinct()))
+            rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
+                    .join(untried.select("set").distinct(), "set").checkpoint())
+            repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()
     gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
             .where("line > first or repeat"))
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
