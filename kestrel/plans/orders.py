@@ -18,7 +18,7 @@ from kestrel.operators.joins import broadcast_if_small, outer_join_indicator
 from kestrel.operators.ml import minmax_rescale
 from kestrel.operators.ordering import average_rank, top_n
 from kestrel.operators.stats import all_modes, exact_median, exact_percentiles
-from kestrel.session import new_output_dir
+from kestrel.session import new_output_dir, shared_dir
 from kestrel.sources.tables import PURCHASES_DDL, read_table
 
 # Catalogue size above which per-item columns are refused (each item is one column).
@@ -229,7 +229,9 @@ def _lifetime(spark: SparkSession, data_dir: str, revenue_name: str) -> DataFram
 
 def customer_value_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by lifetime revenue, tied ranks averaged (descending)."""
-    lifetime = _lifetime(spark, data_dir, "revenue")
+    shared_dir(spark)
+    # Saved once: ranks are joined back on the totals, and sums of doubles may differ when computed again.
+    lifetime = _lifetime(spark, data_dir, "revenue").checkpoint()
     return average_rank(lifetime, "revenue", "rank").select("customer", "orders", "revenue", "rank")
 
 
