@@ -1,27 +1,29 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. Terms are the first
-letters of each word, so inflected and invented endings count as one term; only terms
-that tell the labels apart are kept. The examples lie in an inverted index whose posting
-lists are cut into blocks that know their largest weight, so a search skips every block
-that cannot reach the nearest neighbours found so far.
+Texts are compared by the exact cosine of their TF-IDF vectors over all terms. Terms
+are the first letters of each word, so inflected and invented endings count as one term. A
+term weighs more the better it tells the labels apart. Terms that many examples have lie in a
+dense matrix, all others in an inverted index.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.calibration import fit_logistic, sigmoid
-from kestrel.llm.hashing import (BYTE_VALUES, NOT_ALPHANUMERIC, as_bytes, span_hashes, word_spans)
+from kestrel.llm.hashing import BYTE_VALUES, NOT_ALPHANUMERIC, as_bytes, span_hashes, word_spans
 from kestrel.llm.sampling import bounded_sample
 
 STEM_LETTERS = 4
-BLOCK = 64
+COMMON = 12
+QUERIES = 64
 
 
 def stems(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -34,43 +36,62 @@ def stems(text: str | None) -> tuple[np.ndarray, np.ndarray]:
                      return_counts=True)
 
 
-class BlockMaxIndex:
-    """Inverted index over unit vectors with the largest weight of every term and block."""
+class ExampleIndex:
+    """Finds the unit vectors of largest cosine. Only the vectors travel; each process indexes them once."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        # Vectors led by the same term share blocks, which keeps the block maxima apart.
-        lead = np.array([t[np.argmax(w)] if len(t) else -1 for t, w in vectors], dtype=np.int64)
-        self.rows = np.argsort(lead, kind="stable")
-        size = np.array([len(vectors[i][0]) for i in self.rows], dtype=np.int64)
-        place = np.repeat(np.arange(len(self.rows)), size)
-        terms = np.concatenate([vectors[i][0] for i in self.rows] or [np.zeros(0, np.int64)])
-        weights = np.concatenate([vectors[i][1] for i in self.rows] or [np.zeros(0)])
-        order = np.lexsort((place, terms))
-        self.place, self.weights, terms = place[order], weights[order], terms[order]
-        self.blocks = -(-len(self.rows) // BLOCK)
-        edges = terms * self.blocks + self.place // BLOCK
-        self.bounds = np.searchsorted(edges, np.arange(n_terms * self.blocks + 1))
-        self.block_max = np.zeros(n_terms * self.blocks)
-        np.maximum.at(self.block_max, edges, self.weights)
-        self.block_max = self.block_max.reshape(n_terms, self.blocks)
+        self.n_terms = n_terms
+        self.first = np.cumsum([0] + [len(t) for t, _ in vectors])
+        self.terms = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
+        self.weights = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        return {x: getattr(self, x) for x in ("n_terms", "first", "terms", "weights")}
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each term's row in the dense matrix or -1, the matrix, and the other terms' posting lists."""
+        n = len(self.first) - 1
+        rows = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.first))
+        found = np.bincount(self.terms, minlength=self.n_terms)
+        common = found * COMMON > n
+        place = np.where(common, np.cumsum(common) - 1, -1)
+        dense = np.zeros((np.count_nonzero(common), n), dtype=np.float32)
+        often = common[self.terms]
+        dense[place[self.terms[often]], rows[often]] = self.weights[often]
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        bounds = np.concatenate([[0], np.cumsum(np.where(common, 0, found))])
+        return place, dense, bounds, rows[rare], self.weights[rare]
+
+    def nearest_to_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the k rows of largest cosine above 0 and their cosines, largest first."""
+        place, dense, bounds, rows, weights = self.tables
+        asked = np.zeros((len(queries), len(dense)), dtype=np.float32)
+        for i, (terms, own) in enumerate(queries):
+            common = place[terms] >= 0
+            asked[i, place[terms[common]]] = own[common]
+        scores = asked @ dense
+        full = np.zeros(self.n_terms)
+        out = []
+        for score, (terms, own) in zip(scores, queries):
+            rare = place[terms] < 0
+            start, size = bounds[terms[rare]], bounds[terms[rare] + 1] - bounds[terms[rare]]
+            at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+            score = score + np.bincount(rows[at], weights=weights[at] * np.repeat(own[rare], size), minlength=len(score))
+            # Rounding may swap close rows, so all that come near the k-th are computed again.
+            least = np.partition(score, -k)[-k] if len(score) > k else 0.0
+            close = np.flatnonzero((score > 0) & (score >= least - 1e-5))
+            full[terms] = own
+            exact = np.array([full[self.terms[a:b]] @ self.weights[a:b].astype(np.float64)
+                              for a, b in zip(self.first[close], self.first[close + 1])])
+            full[terms] = 0
+            top = np.lexsort((close, -exact))[:k]
+            out.append((close[top], exact[top]))
+        return out
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k rows of largest cosine above 0 and their cosines, largest first."""
-        bound = weights @ self.block_max[terms]
-        best_rows, best = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= (best[-1] if len(best) == k else 0):
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.bounds[term * self.blocks + block:][:2]
-                score[self.place[a:b] - block * BLOCK] += weight * self.weights[a:b]
-            hit = np.flatnonzero(score)
-            best_rows = np.concatenate([best_rows, self.rows[hit + block * BLOCK]])
-            best = np.concatenate([best, score[hit]])
-            top = np.lexsort((best_rows, -best))[:k]
-            best_rows, best = best_rows[top], best[top]
-        return best_rows, best
+        return self.nearest_to_each([(terms, weights)], k)[0]
 
 
 @dataclass
@@ -78,10 +99,10 @@ class ToxicityModel:
     """Labelled examples and how their votes become a probability."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    index: BlockMaxIndex | None
+    index: ExampleIndex | None
     base_rate: float
     slope: float = 1.0
     offset: float = 0.0
@@ -91,48 +112,50 @@ class ToxicityModel:
         place = np.minimum(np.searchsorted(self.vocabulary, found), max(0, len(self.vocabulary) - 1))
         known = self.vocabulary[place] == found if len(self.vocabulary) else np.zeros(len(found), bool)
         terms = place[known]
-        weights = (1 + np.log(counts[known])) * self.idf[terms]
+        weights = (1 + np.log(counts[known])) * self.weight[terms]
         return terms, weights / (np.linalg.norm(weights) or 1.0)
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of label 1 among the neighbours, each weighted by its closeness."""
         return float(cosines @ self.labels[rows] / cosines.sum())
 
-    def predict(self, text: str | None) -> tuple[float, list[int], list[float]]:
-        terms, weights = self.vector(*stems(text))
-        if not len(terms):
-            return self.base_rate, [], []
-        rows, cosines = self.index.nearest(terms, weights, self.k)
-        score = float(sigmoid(self.slope * self.vote(rows, cosines) + self.offset))
-        return score, self.ids[rows].tolist(), cosines.tolist()
+    def predict(self, texts: list[str | None]) -> list[tuple[float, list[int], list[float]]]:
+        out = []
+        for start in range(0, len(texts), QUERIES):
+            vectors = [self.vector(*stems(x)) for x in texts[start:start + QUERIES]]
+            for rows, cosines in self.index.nearest_to_each(vectors, self.k):
+                score = float(sigmoid(self.slope * self.vote(rows, cosines) + self.offset)) if len(rows) else self.base_rate
+                out.append((score, self.ids[rows].tolist(), cosines.tolist()))
+        return out
 
 
-def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
-          min_rows: int = 4, min_chi2: float = 25.0, min_lift: float = 3.0) -> ToxicityModel:
-    """Select terms that occur ``min_lift`` times more often in one class than expected, index the
-    examples and calibrate the votes, each example left out in turn."""
+def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> ToxicityModel:
+    """Weigh all terms, index the examples and calibrate the votes, each example left out in turn.
+
+    A term's inverse document frequency is raised by its chi-squared statistic, which favours
+    neither label, however rare one is.
+    """
     n = len(labels)
     every = np.concatenate([t for t, _ in bags] or [np.zeros(0, np.uint64)])
     marked = np.repeat(labels, [len(t) for t, _ in bags]) if n else np.zeros(0)
     terms, inverse, df = np.unique(every, return_inverse=True, return_counts=True)
     ones = np.bincount(inverse, weights=marked, minlength=len(terms))
+    del every, marked, inverse
     rate = labels.mean() if n else 0.0
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
-    lift = ones / np.maximum(df * rate, 1e-12)
-    keep = (df >= min_rows) & (chi2 >= min_chi2) & ((lift >= min_lift) | (lift <= 1 / min_lift))
-    model = ToxicityModel(terms[keep], 1 + np.log(max(n, 1) / df[keep]), ids, labels, None, 0.0)
+    model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, None, 0.0)
     vectors = [model.vector(*bag) for bag in bags]
-    model.index = BlockMaxIndex(vectors, len(model.vocabulary))
+    model.index = ExampleIndex(vectors, len(model.vocabulary))
     silent = np.array([not len(t) for t, _ in vectors], dtype=bool)
     model.base_rate = float((labels[silent].sum() + rate) / (silent.sum() + 1))
     votes, truth = [], []
-    for i in np.flatnonzero(~silent):
-        rows, cosines = model.index.nearest(*vectors[i], model.k + 1)
-        others = rows != i
-        if others.any():
-            votes.append(model.vote(rows[others], cosines[others]))
-            truth.append(labels[i])
+    for start in range(0, n, QUERIES):
+        for i, (rows, cosines) in enumerate(model.index.nearest_to_each(vectors[start:start + QUERIES], model.k + 1), start):
+            others = rows != i
+            if others.any():
+                votes.append(model.vote(rows[others], cosines[others]))
+                truth.append(labels[i])
     model.slope, model.offset = fit_logistic(np.array(votes), np.array(truth))
     return model
 
@@ -141,17 +164,17 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
                        label: str = "toxic", max_rows: int = 5000) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled rows; only their term hashes reach the driver."""
 
-    @F.pandas_udf("terms array<long>, counts array<long>")
+    @F.pandas_udf("terms binary, counts binary")
     def bag(texts: pd.Series) -> pd.DataFrame:
         found = [stems(x) for x in texts]
-        return pd.DataFrame({"terms": [t.view(np.int64) for t, _ in found],
-                             "counts": [c for _, c in found]})
+        return pd.DataFrame({"terms": [t.tobytes() for t, _ in found],
+                             "counts": [c.astype(np.uint32).tobytes() for _, c in found]})
 
     rows = labelled.select(key, text, label).where(F.col(label).isNotNull() & F.col(key).isNotNull())
     sample = (bounded_sample(rows, key, max_rows)
               .select(F.col(key).alias("id"), F.col(label).alias("label"), bag(text).alias("bag"))
               .select("id", "label", "bag.terms", "bag.counts").toPandas().sort_values("id"))
-    bags = [(np.asarray(t, np.int64).view(np.uint64), np.asarray(c)) for t, c in
+    bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in
             zip(sample["terms"], sample["counts"])]
     return train(sample["id"].to_numpy(), bags, sample["label"].to_numpy(np.float64))
 
@@ -159,13 +182,13 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
 def toxicity_column(model: ToxicityModel, text: str | Column) -> Column:
     """Struct of ``score`` and its evidence: the nearest examples' ids and their cosines.
 
-    A text without any telling term, which includes null and empty ones, has no neighbours
-    and gets the share of toxic examples among such texts.
+    A text that shares no term with any example, which includes null and empty ones, has no
+    neighbours and gets the share of toxic examples among such texts.
     """
+    shared = SparkContext.getOrCreate().broadcast(model)
 
     @F.pandas_udf("score double, neighbours array<long>, cosines array<double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(x) for x in texts],
-                            columns=["score", "neighbours", "cosines"])
+        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["score", "neighbours", "cosines"])
 
     return predict.asNondeterministic()(text)

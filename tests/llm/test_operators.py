@@ -104,18 +104,26 @@ def test_near_duplicates_on_odd_rows(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).collect() == []
 
 
-def test_block_max_search_is_exact():
+def test_example_search_is_exact():
     rng = np.random.default_rng(3)
     dense = rng.random((500, 40)) * (rng.random((500, 40)) < 0.1)
     dense[dense.sum(axis=1) == 0, 0] = 1
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    index = toxicity.BlockMaxIndex([(np.flatnonzero(v), v[v > 0]) for v in dense], 40)
+    index = toxicity.ExampleIndex([(np.flatnonzero(v), v[v > 0]) for v in dense], 40)
     for query in dense[:50]:
         _, cosines = index.nearest(np.flatnonzero(query), query[query > 0], 10)
         expected = np.sort(dense @ query)[::-1][:10]
         assert np.allclose(cosines, expected[expected > 0])
 
 
+def test_toxicity_with_as_many_toxic_as_clean_examples(spark):
+    rows = [(i, f"{numbers(7 * i, 9)} {'idiot' if i % 2 else 'friend'} {numbers(5 * i, 9)}", i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs.where("doc_id < 40"))
+    for row in docs.where("doc_id >= 40").select("toxic", toxicity.toxicity_column(model, "text").alias("found")).collect():
+        assert (row.found.score >= 0.5) == (row.toxic == 1) and len(row.found.neighbours) == 15
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifiers_on_held_out_rows(spark, mid_dir, label):
     docs = (spark.read.parquet(f"{mid_dir}/documents.parquet").join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id")
