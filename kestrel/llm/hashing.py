@@ -16,8 +16,6 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
-NOT_ALPHANUMERIC = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
-
 _powers: dict[int, np.ndarray] = {}
 
 

@@ -1,13 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors over all terms. Terms
-are the first letters of each word, so inflected and invented endings count as one term. A
-term weighs more the better it tells the labels apart. Terms that many examples have lie in a
-dense matrix, all others in an inverted index.
+Texts are compared by the exact cosine of their TF-IDF vectors over all terms: whole words,
+and overlapping runs of characters, which catch endings and reach every part of a text in
+scripts without spaces. A term weighs more the better it tells the labels apart. Terms that
+many examples have lie in a dense matrix, all others in an inverted index.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,22 +20,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.calibration import fit_logistic, sigmoid
-from kestrel.llm.hashing import BYTE_VALUES, NOT_ALPHANUMERIC, as_bytes, span_hashes, word_spans
+from kestrel.llm.hashing import BYTE_VALUES, as_bytes, span_hashes
 from kestrel.llm.sampling import bounded_sample
 
-STEM_LETTERS = 4
+RUN = 4
 COMMON = 12
 QUERIES = 64
+SEPARATORS = re.compile("[%s]+" % re.escape("".join(
+    x for x in map(chr, range(1 << 16)) if unicodedata.category(x)[0] in "PSZC")))
 
 
-def stems(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct word stems of a text, sorted, and how often each occurs."""
-    raw = as_bytes((text or "").lower())
-    starts, ends = word_spans(raw, NOT_ALPHANUMERIC)
+def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct terms of a text, sorted, and how often each occurs.
+
+    Terms are the words and all runs of four characters; for characters of three or more bytes,
+    which scripts without spaces have, also all pairs.
+    """
+    plain = SEPARATORS.sub(" ", (text or "").lower()).strip()
+    if not plain:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    raw = as_bytes(f" {plain} ")
     letters = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
-    cut = np.minimum(np.searchsorted(letters, starts) + STEM_LETTERS, len(letters) - 1)
-    return np.unique(span_hashes(BYTE_VALUES[raw], starts, np.minimum(ends, letters[cut])),
-                     return_counts=True)
+    spaces = np.flatnonzero(raw == 0x20)
+    wide = raw[letters[:-1]] >= 0xE0
+    pairs = np.flatnonzero(wide[1:] & wide[:-1])
+    starts = np.concatenate([spaces[:-1], letters[:-RUN], letters[pairs]])
+    ends = np.concatenate([spaces[1:] + 1, letters[RUN:], letters[pairs + 2]])
+    return np.unique(span_hashes(BYTE_VALUES[raw], starts, ends), return_counts=True)
 
 
 class ExampleIndex:
@@ -48,6 +61,10 @@ class ExampleIndex:
     def __getstate__(self) -> dict:
         return {x: getattr(self, x) for x in ("n_terms", "first", "terms", "weights")}
 
+    def vector(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.first[row], self.first[row + 1])
+        return self.terms[part], self.weights[part]
+
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each term's row in the dense matrix or -1, the matrix, and the other terms' posting lists."""
@@ -122,7 +139,7 @@ class ToxicityModel:
     def predict(self, texts: list[str | None]) -> list[tuple[float, list[int], list[float]]]:
         out = []
         for start in range(0, len(texts), QUERIES):
-            vectors = [self.vector(*stems(x)) for x in texts[start:start + QUERIES]]
+            vectors = [self.vector(*text_terms(x)) for x in texts[start:start + QUERIES]]
             for rows, cosines in self.index.nearest_to_each(vectors, self.k):
                 score = float(sigmoid(self.slope * self.vote(rows, cosines) + self.offset)) if len(rows) else self.base_rate
                 out.append((score, self.ids[rows].tolist(), cosines.tolist()))
@@ -145,18 +162,20 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
     model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, None, 0.0)
-    vectors = [model.vector(*bag) for bag in bags]
-    model.index = ExampleIndex(vectors, len(model.vocabulary))
-    silent = np.array([not len(t) for t, _ in vectors], dtype=bool)
+    model.index = ExampleIndex([(t.astype(np.int32), w.astype(np.float32)) for t, w in
+                                (model.vector(*bag) for bag in bags)], len(model.vocabulary))
+    silent = np.diff(model.index.first) == 0
     model.base_rate = float((labels[silent].sum() + rate) / (silent.sum() + 1))
     votes, truth = [], []
     for start in range(0, n, QUERIES):
-        for i, (rows, cosines) in enumerate(model.index.nearest_to_each(vectors[start:start + QUERIES], model.k + 1), start):
+        queries = [model.index.vector(i) for i in range(start, min(start + QUERIES, n))]
+        for i, (rows, cosines) in enumerate(model.index.nearest_to_each(queries, model.k + 1), start):
             others = rows != i
             if others.any():
                 votes.append(model.vote(rows[others], cosines[others]))
                 truth.append(labels[i])
     model.slope, model.offset = fit_logistic(np.array(votes), np.array(truth))
+    model.index.__dict__.pop("tables", None)  # built anew where the model is used
     return model
 
 
@@ -166,7 +185,7 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
 
     @F.pandas_udf("terms binary, counts binary")
     def bag(texts: pd.Series) -> pd.DataFrame:
-        found = [stems(x) for x in texts]
+        found = [text_terms(x) for x in texts]
         return pd.DataFrame({"terms": [t.tobytes() for t, _ in found],
                              "counts": [c.astype(np.uint32).tobytes() for _, c in found]})
 

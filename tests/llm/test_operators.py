@@ -124,6 +124,16 @@ def test_toxicity_with_as_many_toxic_as_clean_examples(spark):
         assert (row.found.score >= 0.5) == (row.toxic == 1) and len(row.found.neighbours) == 15
 
 
+def test_toxicity_sees_whole_words_and_texts_without_spaces():
+    clean, toxic = "今天天气很好我们去公园散步", "今天天气很好你是一个笨蛋啊"
+    bags = [toxicity.text_terms(x + str(i)) for i in range(20) for x in (clean, toxic)]
+    model = toxicity.train(np.arange(40), bags, np.tile([0.0, 1.0], 20))
+    assert [score >= 0.5 for score, _, _ in model.predict(["今天天气很好他真是笨蛋", "今天天气很好我们散步"])] == [True, False]
+    bags = [toxicity.text_terms(f"{x} w{i}") for i in range(20) for x in ("the moronic one", "the morose one")]
+    model = toxicity.train(np.arange(40), bags, np.tile([1.0, 0.0], 20))
+    assert [score >= 0.5 for score, _, _ in model.predict(["so moronic", "so morose"])] == [True, False]
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifiers_on_held_out_rows(spark, mid_dir, label):
     docs = (spark.read.parquet(f"{mid_dir}/documents.parquet").join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id")
