@@ -8,6 +8,7 @@ unlikely to be among the nearest. The survivors' distances are computed exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,14 +88,46 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
             .groupBy("id").agg(F.min("vector").alias("vector")))
 
 
+def probes_for_recall(placed: DataFrame, queries: pd.DataFrame, lists: VectorLists, k: int, recall: float) -> int:
+    """How many lists a query must visit so that they hold the given share of its true neighbours.
+
+    The true neighbours of ``queries`` are found by comparing them with every row of ``placed``.
+    """
+    ids, points = queries["id"].to_numpy(), _stack(queries["vector"])
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"query": [], "id": [], "list": [], "score": []})
+        for batch in batches:
+            vectors, own = _stack(batch["vector"]), batch["id"].to_numpy()
+            distance = (vectors ** 2).sum(axis=1) - 2 * points @ vectors.T + (points ** 2).sum(axis=1)[:, None]
+            distance[ids[:, None] == own] = np.inf
+            near = np.argpartition(distance, min(k, len(own)) - 1, axis=1)[:, :k]
+            found = pd.DataFrame({"query": np.repeat(np.arange(len(ids)), near.shape[1]), "id": own[near.ravel()],
+                                  "list": batch["list"].to_numpy()[near.ravel()],
+                                  "score": np.take_along_axis(distance, near, axis=1).ravel()})
+            best = pd.concat([best, found[np.isfinite(found["score"])]]).sort_values(["score", "id"]).groupby("query").head(k)
+        yield best.astype({"query": int, "id": int, "list": int, "score": float})
+
+    place = Window.partitionBy("query").orderBy("score", "id")
+    true = (placed.select("id", "vector", "list").mapInPandas(closest, "query int, id long, list int, score double")
+            .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select("query", "list").collect())
+    if not true:
+        return 1
+    visit = lists.distances(points).argsort(axis=1, kind="stable").argsort(axis=1)
+    needed = np.sort([visit[row["query"], row["list"]] + 1 for row in true])
+    return int(needed[int(np.ceil(recall * len(needed))) - 1])
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id",
                        vector_col: str = "embedding", k: int = 10, sample_rows: int = 20_000,
-                       list_rows: int = 1000, max_lists: int = 4096, probes: int = 24) -> DataFrame:
+                       list_rows: int = 1000, max_lists: int = 4096, probes: int = 24,
+                       recall: float = 0.95, test_queries: int = 200) -> DataFrame:
     """The k nearest other vectors of every query: query_id, rank, the id, score (distance).
 
     ``is_query`` picks the query rows by ``id_col``. Lists are fitted on at most ``sample_rows``
-    vectors and hold every vector. A query visits its ``probes`` nearest lists, and more if
-    those hold too few vectors. Equal distances go to the smaller id. Large lists and lists with
+    vectors and hold every vector. A query visits at least its ``probes`` nearest
+    lists, and more if those hold too few vectors or less than ``recall`` of the true neighbours of
+    ``test_queries`` queries, which are compared with all vectors. Equal distances go to the smaller id. Large lists and lists with
     many queries are dealt to several tasks in blocks. All vectors have the same length.
     """
     spark = vectors.sparkSession
@@ -116,6 +149,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     for row in placed.groupBy("list").count().collect():  # one row per list, at most max_lists
         size[row["list"]] = row["count"]
 
+    queries = rows.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id").select("id", "vector")
+    if probes < len(size):
+        tested = bounded_sample(queries, "id", test_queries).toPandas()
+        if len(tested):
+            probes = max(probes, probes_for_recall(placed, tested, lists, k, recall))
+
     @F.pandas_udf("array<int>")
     def near_lists(column: pd.Series) -> pd.Series:
         if not len(column):
@@ -124,8 +163,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         enough = (np.cumsum(size[order], axis=1) <= k).sum(axis=1) + 1
         return pd.Series([o[:max(probes, n)] for o, n in zip(order, enough)])
 
-    asked = (rows.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
-             .withColumn("list", F.explode(near_lists("vector"))).checkpoint())
+    asked = queries.withColumn("list", F.explode(near_lists("vector"))).checkpoint()
     asked_size = {row["list"]: row["count"] for row in asked.groupBy("list").count().collect()}
     grid = spark.createDataFrame(
         [(i, int(-(-n // VECTORS_PER_TASK)) or 1, int(-(-asked_size.get(i, 0) // QUERIES_PER_TASK)) or 1)

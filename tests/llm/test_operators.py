@@ -63,6 +63,18 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_visit_enough_of_many_lists(spark):
+    points = np.random.default_rng(4).normal(size=(4000, 16))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_rows=20, probes=4).collect()
+    hits = 0
+    for query in range(0, 4000, 50):
+        distance = ((points - points[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 800
+
+
 def test_neighbours_of_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0])], "vec_id long, embedding array<double>")
     rows = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
