@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 SEQUENCES_PER_PARTITION = 1 << 36
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 @functools.cache
@@ -28,7 +29,7 @@ def byte_pair_encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a rank file (a token in base64 and its id per line), once per process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def assign(lengths: np.ndarray, capacity: int, linear: float = 1.0,
@@ -84,7 +85,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         keys, tokens, held = [], [], 0
         for batch in batches:
             for key, text in zip(batch[id_col].astype(object), batch[text_col]):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_token], dtype="<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_token], dtype="<u4")
                 keys.append(None if pd.isna(key) else key)
                 tokens.append(ids)
                 held += len(ids)

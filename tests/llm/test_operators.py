@@ -183,8 +183,8 @@ def test_chat_reads_back_what_went_in(spark):
 def test_packing_keeps_every_token_once(spark, odd_docs):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    docs = odd_docs.dropDuplicates(["doc_id"]).coalesce(1)
+    marked = odd_docs.limit(1).withColumns({"doc_id": F.lit(99).cast("long"), "text": F.lit("end <|endoftext|> start")})
+    docs = odd_docs.dropDuplicates(["doc_id"]).union(marked).coalesce(1)
     rows = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", capacity=256).collect()
     for doc in docs.collect():
         pieces = sorted((r for r in rows if r.doc_id == doc.doc_id), key=lambda r: r.start)
