@@ -34,9 +34,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id in each group of near duplicates; those without an id stay."""
-    copies = near_duplicates(docs, shingle=4, max_bits=4).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, the first by id and text; rows without an id stay."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), key))
+    copies = near_duplicates(rows, "row", shingle=4, max_bits=4).where("row != component_id").select("row").distinct()
+    kept = rows.where("row is not null").join(copies, "row", "left_anti").dropDuplicates(["row"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kestrel.llm import chat, decontamination, language, lines, neighbours, packing, quality, simhash, substrings, toxicity
 
 ENGLISH = "the house and the garden were quiet while the children slept"
@@ -116,6 +117,12 @@ def test_near_duplicates_on_odd_rows(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).collect() == []
 
 
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    copy, other = numbers(0, 60), numbers(500, 60)
+    docs = spark.createDataFrame([(1, copy), (1, copy), (2, copy), (2, other)], "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())) == [(1, copy), (2, other)]
+
+
 def test_example_search_is_exact():
     rng = np.random.default_rng(3)
     dense = rng.random((500, 40)) * (rng.random((500, 40)) < 0.1)
