@@ -79,7 +79,7 @@ def _line_keys(ids: np.ndarray, lines: LineSets) -> np.ndarray:
 def lines_and_counts(docs: DataFrame, min_words: int) -> DataFrame:
     """The set and the place of every line; apart from these, word counts by hash bucket.
 
-    ``words`` holds the set's word hashes, once per task: with the first line there that has it.
+    ``words`` holds the set's word hashes, once per task: with the line where the task met it first.
     Every task adds one row for each slice of its count table, which has a fixed size.
     """
 
@@ -298,15 +298,19 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         scanned = spark.read.parquet(path)
         lines = scanned.where("slice < 0").select("set", "line")
         rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
-        sets = scanned.where("words is not null").select("set", "line", "words")
+        sets = scanned.where("words is not null").select("set", "words")
         first = lines.groupBy("set").agg(F.min("line").alias("first"))
 
-        pairs = candidate_pairs(prefix_rows(sets, rarity, similarity), similarity, PARTNERS).checkpoint()
+        # Each task kept a set at the first line it met, which need not be the first of the corpus.
+        ordered = (sets.join(first.withColumnRenamed("first", "line"), "set")
+                   .dropDuplicates(["set"]))
+
+        pairs = candidate_pairs(prefix_rows(ordered, rarity, similarity), similarity, PARTNERS).checkpoint()
         repeats = repeated_sets(sets, pairs, first, similarity)
         # Sets with untried partners and no earlier similar one so far are compared with all of them.
         untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
         if not untried.isEmpty():
-            again = prefix_rows(sets, rarity, similarity, bitmap(untried.select("open_word").distinct()))
+            again = prefix_rows(ordered, rarity, similarity, bitmap(untried.select("open_word").distinct()))
             rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
                     .join(untried.select("set").distinct(), "set").checkpoint())
             repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()

@@ -245,6 +245,12 @@ def test_repeated_lines_match_brute_force(spark, small_dir):
         assert found[row.doc_id] == "\n".join(kept)
 
 
+def test_repeated_lines_in_any_order_of_documents(spark):
+    line, near = numbers(0, 20), numbers(0, 19) + " other"
+    docs = spark.createDataFrame([(10, line), (5, near), (1, line)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {1: line, 5: "", 10: ""}
+
+
 def test_repeated_lines_on_odd_rows(spark, odd_docs):
     found = [(r.doc_id, r.text, r.removed_lines, r.score) for r in lines.dedupe_lines(odd_docs).collect()]
     assert len(found) == 10 and (1, None, 0, "a") in found and (6, "", 1, "a") in found
