@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import benchmark_matches
+from kestrel.llm.filter_audit import audit_filters, mark_repeats
 from kestrel.llm.language import fit_language_model, language_column
 from kestrel.llm.lines import dedupe_lines
+from kestrel.llm.near_vectors import near_duplicate_vectors
 from kestrel.llm.neighbours import nearest_neighbours
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import fit_quality_model, quality_column
@@ -91,3 +93,30 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
     return dedupe_substrings(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove from each source, in every order of applying them.
+
+    The filters drop documents that are short (A), repeat their words (B), are written in
+    capitals (C), hold symbols of markup or code (D) or copy an earlier document (E).
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    docs = (read_table(spark, data_dir, "documents").select("doc_id", "source", text.alias("text"), words.alias("words"))
+            .select("doc_id", "source", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
+                    F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct"),
+                    F.length("text").alias("n_chars"), F.length(F.regexp_replace("text", "[^A-Z]+", "")).alias("n_capitals"),
+                    F.col("text").rlike("[#$%&*|]").alias("symbols")))
+    labels = (read_table(spark, data_dir, "labels").groupBy("doc_id")
+              .agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic")))
+    return audit_filters(
+        mark_repeats(docs, "doc_id", "digest").join(labels, "doc_id", "left"),
+        {"A": F.col("n_words") < 50, "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+         "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"), "D": F.col("symbols"), "E": F.col("is_repeat")},
+        part=F.col("source"), marks={"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that chain through a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
