@@ -8,6 +8,7 @@ many examples have lie in a dense matrix, all others in an inverted index.
 
 from __future__ import annotations
 
+import pickle
 import re
 import unicodedata
 from dataclasses import dataclass
@@ -181,7 +182,7 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
 
 def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text",
                        label: str = "toxic", max_rows: int = 5000) -> ToxicityModel:
-    """Train on at most ``max_rows`` labelled rows; only their term hashes reach the driver."""
+    """Train on at most ``max_rows`` labelled rows. One task does it; the driver gets only the model."""
 
     @F.pandas_udf("terms binary, counts binary")
     def bag(texts: pd.Series) -> pd.DataFrame:
@@ -191,11 +192,16 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
 
     rows = labelled.select(key, text, label).where(F.col(label).isNotNull() & F.col(key).isNotNull())
     sample = (bounded_sample(rows, key, max_rows)
-              .select(F.col(key).alias("id"), F.col(label).alias("label"), bag(text).alias("bag"))
-              .select("id", "label", "bag.terms", "bag.counts").toPandas().sort_values("id"))
-    bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in
-            zip(sample["terms"], sample["counts"])]
-    return train(sample["id"].to_numpy(), bags, sample["label"].to_numpy(np.float64))
+              .select(F.col(key).alias("id"), F.col(label).cast("double").alias("label"), bag(text).alias("bag"))
+              .select("id", "label", "bag.terms", "bag.counts"))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in zip(rows["terms"], rows["counts"])]
+        return pd.DataFrame({"model": [pickle.dumps(train(rows["id"].to_numpy(), bags, rows["label"].to_numpy()))]})
+
+    found = sample.groupBy(F.lit(0)).applyInPandas(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else train(np.zeros(0, np.int64), [], np.zeros(0))
 
 
 def toxicity_column(model: ToxicityModel, text: str | Column) -> Column:
