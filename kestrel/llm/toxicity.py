@@ -200,7 +200,7 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
         bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in zip(rows["terms"], rows["counts"])]
         return pd.DataFrame({"model": [pickle.dumps(train(rows["id"].to_numpy(), bags, rows["label"].to_numpy()))]})
 
-    found = sample.groupBy(F.lit(0)).applyInPandas(fit, "model binary").first()
+    found = sample.groupBy().applyInPandas(fit, "model binary").first()
     return pickle.loads(found["model"]) if found else train(np.zeros(0, np.int64), [], np.zeros(0))
 
 
