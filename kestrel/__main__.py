@@ -14,7 +14,7 @@ import inspect
 import sys
 
 MODULES = ["calendar", "orders", "events", "users", "jobs", "accounts", "ratings", "posts", "models",
-           "envelopes", "catalog", "commits"]
+           "envelopes", "catalog", "commits", "listings", "sales"]
 
 
 def jobs() -> dict[str, object]:

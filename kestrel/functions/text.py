@@ -134,3 +134,20 @@ def substring_count(col, needle: str) -> Column:
 def sanitize_utf8(col) -> Column:
     """Text with invalid UTF-8 byte sequences dropped (replacement characters removed too)."""
     return F.regexp_replace(F.make_valid_utf8(_c(col)), "�", "")
+
+
+def pay_range(col) -> Column:
+    """``min_pay``, ``max_pay`` and ``pay_period`` of a text like '£20,000 - £25,000.50 per annum'.
+
+    Null unless the whole text is of that form: two amounts, with or without commas between
+    thousands, and per annum, per day or per hour.
+    """
+    amount = r"£([0-9]+(?:\.[0-9]+)?|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?)"
+    pattern = rf"\A{amount} - {amount} (per annum|per day|per hour)\z"
+
+    def number(group: int) -> Column:
+        return F.translate(F.regexp_extract(_c(col), pattern, group), ",", "").cast("double")
+
+    return F.when(_c(col).rlike(pattern), F.struct(
+        number(1).alias("min_pay"), number(2).alias("max_pay"),
+        F.regexp_extract(_c(col), pattern, 3).alias("pay_period")))

@@ -89,6 +89,22 @@ def pivot_unique(df: DataFrame, index: Sequence[str], columns: str, values: str,
     return df.groupBy(*index).pivot(columns, list(column_values)).agg(F.first(values))
 
 
+PIVOT_STATISTICS = {"mean": F.avg, "count": F.count, "min": F.min, "max": F.max}
+
+
+def pivot_table(df: DataFrame, rows: Sequence[str], columns: Mapping[str, Column], value: str,
+                statistics: Sequence[str] = ("mean", "count", "min", "max")) -> DataFrame:
+    """One row per row key with a column ``<statistic>_<name>`` for every column key.
+
+    ``columns`` maps a name to what puts a value there, which may test several keys at once. All
+    cells come from one aggregate, which combines before the shuffle. Empty cells count 0, their
+    other statistics are null; a null row key is a key of its own.
+    """
+    cells = [PIVOT_STATISTICS[statistic](F.when(inside, F.col(value))).alias(f"{statistic}_{name}")
+             for statistic in statistics for name, inside in columns.items()]
+    return df.groupBy(*rows).agg(*cells)
+
+
 def stack(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str], var_name: str = "variable",
           value_name: str = "value") -> DataFrame:
     """Columns to an inner key level, null cells dropped."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows above which a dimension is left to the planner (sort-merge or AQE's runtime choice).
@@ -35,3 +35,32 @@ def outer_join_indicator(left: DataFrame, right: DataFrame, keys: Sequence[str])
     side = (F.when(F.col("_in_left") & F.col("_in_right"), "both")
             .when(F.col("_in_left"), "left_only").otherwise("right_only"))
     return joined.withColumn("side", side).drop("_in_left", "_in_right")
+
+
+def dealt_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 20_000) -> DataFrame:
+    """Inner many-to-many join on ``keys`` that splits the keys with very many rows.
+
+    The rows of such a key are dealt by their hash to blocks of about ``block_rows`` on either side,
+    and every block of one side meets every block of the other under a key of its own. So no task
+    has to pair more than two blocks, however active one customer or user is. Each side's crowded
+    keys are fewer than its rows / ``block_rows``, which is what gets broadcast. Null keys match nothing.
+    """
+    keys = list(keys)
+
+    def crowded(side: DataFrame, name: str) -> DataFrame:
+        return (side.groupBy(*keys).count().where(F.col("count") > block_rows)
+                .select(*keys, F.ceil(F.col("count") / block_rows).cast("int").alias(name)))
+
+    parts = crowded(left, "_lefts").join(crowded(right, "_rights"), keys, "full")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        def blocks(name: str) -> Column:
+            return F.coalesce(F.col(f"{name}s"), F.lit(1))
+
+        return (side.join(F.broadcast(parts), keys, "left")
+                .withColumn(own, F.pmod(F.xxhash64(*side.columns), blocks(own)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
+                .drop("_lefts", "_rights"))
+
+    return (dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [*keys, "_left", "_right"])
+            .drop("_left", "_right"))

@@ -135,7 +135,7 @@ def trading_calendar_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_calendar(spark, data_dir)
 
 
-def _calendar_for_join(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+def calendar_for_join(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     # One row per date of the listed trading years: the bound comes from the year list,
     # not from the facts, so the broadcast size is known before any job runs.
     bound = sum((end - start).days + 1 for _, start, end in SHOP_TRADING_YEARS)
@@ -155,7 +155,7 @@ def revenue_by_trading_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("purchase_revenue_in_usd").alias("_known"),
         F.sum("total_item_quantity").alias("items"),
     )
-    cal = _calendar_for_join(spark, data_dir, "year_and_month", "year_and_month_sort")
+    cal = calendar_for_join(spark, data_dir, "year_and_month", "year_and_month_sort")
     return (
         daily.join(cal, "date")
         .groupBy("year_and_month", "year_and_month_sort")
@@ -175,12 +175,12 @@ def events_by_trading_week(spark: SparkSession, data_dir: str) -> DataFrame:
         micros_to_utc_date("event_timestamp").alias("date"), "event_name", "user_id")
     # Dates map to an integer week key through the broadcast calendar, map-side; the
     # week label (one per key) is attached after the counts.
-    weeks = _calendar_for_join(spark, data_dir, "year_and_week_sort")
+    weeks = calendar_for_join(spark, data_dir, "year_and_week_sort")
     per_user = (events.join(weeks, "date")
                 .groupBy("year_and_week_sort", "event_name", "user_id").agg(F.count("*").alias("n")))
     counts = per_user.groupBy("year_and_week_sort", "event_name").agg(
         F.sum("n").alias("events"), F.count("*").alias("users"))
-    labels = _calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort").drop("date").distinct()
+    labels = calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort").drop("date").distinct()
     return counts.join(F.broadcast(labels), "year_and_week_sort").select(
         "year_and_week", "event_name", "year_and_week_sort", "events", "users")
 
@@ -194,7 +194,7 @@ def event_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _distinct_events(spark, data_dir).select(
         micros_to_utc_date("event_timestamp").alias("date"), "event_name")
     daily = events.groupBy("date", "event_name").agg(F.count("*").alias("n"))
-    cal = _calendar_for_join(spark, data_dir, "year_and_week")
+    cal = calendar_for_join(spark, data_dir, "year_and_week")
     bucket = F.when(F.col("event_name").isin(PIVOT_EVENT_NAMES), F.col("event_name")).otherwise(
         F.lit("other_events"))
     names = PIVOT_EVENT_NAMES + ["other_events"]
@@ -237,7 +237,7 @@ def weekly_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             "order_id", "transaction_timestamp", "purchase_revenue_in_usd"), ["order_id"]
     ).groupBy(micros_to_utc_date("transaction_timestamp").alias("date")).agg(
         F.count("*").alias("orders"), F.coalesce(F.sum("purchase_revenue_in_usd"), F.lit(0.0)).alias("revenue"))
-    cal = _calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort", "day_of_week")
+    cal = calendar_for_join(spark, data_dir, "year_and_week", "year_and_week_sort", "day_of_week")
     days = daily.join(cal, "date")
     wide = unstack(days, ["year_and_week", "year_and_week_sort"], "day_of_week", "revenue", list(range(1, 8)))
     wide = wide.select("year_and_week", "year_and_week_sort",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import dates
 from kestrel.operators.dedupe import repeat_groups
+from kestrel.operators.frames import pivot_table
 from kestrel.operators.ordering import page
 from kestrel.session import new_output_dir
 from kestrel.sources.files import input_bytes
@@ -196,3 +197,74 @@ def state_split_sink(spark: SparkSession, data_dir: str, table_dir: str | None =
         "user_id string, event_ts timestamp, revenue double, state string").parquet(out)
     return back.select(F.when(F.col("state") != NULL_STATE_DIR, F.col("state")).alias("state"),
                        "user_id", "event_ts", "revenue")
+
+
+def spend_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers spend per item line: state and item down, half-year and coupon use across."""
+    bought = (read_table(spark, data_dir, "shop_events").where(F.col("event_name") == "purchase").distinct()
+              .select(F.col("geo.state").alias("state"), (F.month(dates.micros_to_utc_date("event_timestamp")) <= 6).alias("h1"),
+                      F.explode("items").alias("item"))
+              .select("state", "item.item_id", "h1", F.col("item.coupon").isNotNull().alias("coupon"),
+                      F.col("item.item_revenue_in_usd").alias("spent"))
+              .where(F.col("spent").isNotNull()))
+    columns = {f"{half}_{price}": (F.col("h1") == (half == "h1")) & (F.col("coupon") == (price == "coupon"))
+               for half in ("h1", "h2") for price in ("coupon", "full")}
+    return pivot_table(bought, ["state", "item_id"], columns, "spent")
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each user: events that follow each other within the gap.
+
+    Sessions are first built within each day and then joined across midnight. So a user with a
+    large share of all events is spread over as many tasks as there are days.
+    """
+    gap = gap_minutes * 60_000_000
+    events = distinct_events(spark, data_dir).select(
+        "user_id", F.floor(F.col("event_timestamp") / DAY_MICROS).alias("day"), F.col("event_timestamp").alias("started"),
+        F.col("event_timestamp").alias("ended"), F.lit(1).alias("events"),
+        (F.col("event_name") == "purchase").cast("int").alias("purchases"))
+
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        """Parts of sessions, in order of time, put together where they are close enough."""
+        order = Window.partitionBy(*keys).orderBy("started", "ended")
+        begins = F.coalesce(F.col("started") - F.lag("ended").over(order) > gap, F.lit(True)).cast("int")
+        return (parts.withColumn("begins", begins).withColumn("session_no", F.sum("begins").over(order))
+                .groupBy(*keys, "session_no").agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                                                  F.sum("events").alias("events"), F.sum("purchases").alias("purchases")))
+
+    return joined(joined(events, "user_id", "day").drop("session_no"), "user_id").select(
+        "user_id", "session_no", dates.micros_to_ts("started").alias("started_at"),
+        dates.micros_to_ts("ended").alias("ended_at"), "events", "purchases")
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue credited to the first and to the last traffic source before each.
+
+    A purchase looks back within its own day and, for earlier days, at one summary row per user
+    and day, so a user with very many events is spread over tasks by day.
+    """
+    moments = (distinct_events(spark, data_dir)
+               .withColumns({"time": F.col("event_timestamp"), "day": F.floor(F.col("event_timestamp") / DAY_MICROS),
+                             "bought": F.col("event_name") == "purchase"})
+               .groupBy("user_id", "day", "time")
+               .agg(F.min("traffic_source").alias("source"), F.count_if("bought").alias("purchases"),
+                    F.sum(F.when(F.col("bought"), F.col("ecommerce.purchase_revenue_in_usd"))).alias("revenue")))
+    touch = F.when(F.col("source").isNotNull(), F.col("time"))
+    per_day = moments.groupBy("user_id", "day").agg(F.min_by("source", touch).alias("first"), F.max_by("source", touch).alias("last"))
+
+    def before(column: str, end, *keys: str, order: str):
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return end(column, ignorenulls=True).over(earlier)
+
+    earlier_days = per_day.select("user_id", "day", before("first", F.first, "user_id", order="day").alias("first"),
+                                  before("last", F.last, "user_id", order="day").alias("last"))
+    same_day = moments.withColumns({"first_today": before("source", F.first, "user_id", "day", order="time"),
+                                    "last_today": before("source", F.last, "user_id", "day", order="time")})
+    credited = F.array(F.struct(F.lit("first").alias("model"), F.coalesce("first", "first_today").alias("traffic_source")),
+                       F.struct(F.lit("last").alias("model"), F.coalesce("last_today", "last").alias("traffic_source")))
+    return (same_day.where("purchases > 0").join(earlier_days, ["user_id", "day"])
+            .select("purchases", "revenue", F.inline(credited)).groupBy("model", "traffic_source")
+            .agg(F.sum("purchases").alias("purchases"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))

@@ -114,3 +114,48 @@ FROM user_profiles
 UNION ALL
 SELECT user_id, email, updated, user_first_touch_timestamp, 'updates', CAST(NULL AS VARCHAR) FROM user_updates
 """
+
+_HALVES = {"h1": "h1", "h2": "NOT h1"}
+_PRICES = {"coupon": "coupon", "full": "NOT coupon"}
+_SPEND_CELLS = ", ".join(
+    f"{function}(v) FILTER (WHERE {_HALVES[half]} AND {_PRICES[price]}) AS {name}_{half}_{price}"
+    for name, function in [("mean", "avg"), ("count", "count"), ("min", "min"), ("max", "max")]
+    for half in _HALVES for price in _PRICES)
+
+SPEND_PIVOT_TABLE_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM shop_events WHERE event_name = 'purchase'),
+i AS (SELECT geo.state AS state, month(make_timestamp(event_timestamp)) <= 6 AS h1, unnest(items) AS it FROM e),
+v AS (SELECT state, it.item_id AS item_id, h1, it.coupon IS NOT NULL AS coupon, it.item_revenue_in_usd AS v FROM i)
+SELECT state, item_id, {_SPEND_CELLS} FROM v WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM shop_events),
+b AS (SELECT *, coalesce(event_timestamp - lag(event_timestamp) OVER w > 1800000000, true) AS begins
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)),
+s AS (SELECT *, CAST(sum(CAST(begins AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS BIGINT) AS session_no FROM b)
+SELECT user_id, session_no, make_timestamp(min(event_timestamp)) AS started_at, make_timestamp(max(event_timestamp)) AS ended_at,
+       count(*) AS events, count(*) FILTER (WHERE event_name = 'purchase') AS purchases
+FROM s GROUP BY ALL
+"""
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM shop_events),
+p AS (SELECT row_number() OVER () AS id, * FROM e WHERE event_name = 'purchase'),
+t AS (SELECT user_id, event_timestamp AS at, min(traffic_source) AS source FROM e WHERE traffic_source IS NOT NULL GROUP BY ALL),
+c AS (SELECT p.id, any_value(p.ecommerce.purchase_revenue_in_usd) AS revenue,
+             arg_min(t.source, t.at) AS first, arg_max(t.source, t.at) AS last
+      FROM p LEFT JOIN t ON t.user_id = p.user_id AND t.at < p.event_timestamp GROUP BY p.id)
+SELECT model, CASE model WHEN 'first' THEN first ELSE last END AS traffic_source, count(*) AS purchases,
+       coalesce(sum(revenue), 0.0) AS revenue
+FROM c, (VALUES ('first'), ('last')) m(model) GROUP BY ALL
+"""
+
+USER_VERSION_HISTORY_SQL = """
+WITH a AS (SELECT user_id, updated, email FROM user_profiles UNION ALL SELECT user_id, updated, email FROM user_updates),
+s AS (SELECT user_id, updated, max(email) AS email FROM a GROUP BY ALL),
+b AS (SELECT *, lag(email) OVER w AS was, row_number() OVER w AS n FROM s WINDOW w AS (PARTITION BY user_id ORDER BY updated))
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version_no, email, updated AS valid_from,
+       lead(updated) OVER w AS valid_to, lead(updated) OVER w IS NULL AS is_current
+FROM b WHERE n = 1 OR email IS DISTINCT FROM was WINDOW w AS (PARTITION BY user_id ORDER BY updated)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import dates
 from kestrel.functions.text import email_domain, normalize_email
 from kestrel.operators.dedupe import distinct_by_key
-from kestrel.operators.joins import broadcast_if_small, outer_join_indicator
+from kestrel.operators.joins import broadcast_if_small, dealt_join, outer_join_indicator
 from kestrel.operators.ml import minmax_rescale
 from kestrel.operators.ordering import average_rank, top_n
 from kestrel.operators.stats import all_modes, exact_median, exact_percentiles
@@ -112,16 +112,20 @@ def _user_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("_email").agg(F.min("user_id").alias("user_id")))
 
 
+def with_user_id(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rows`` with the user whose e-mail equals their normalised ``_email``, null if none does."""
+    users = _user_by_email(spark, data_dir)
+    # Rows without an e-mail cannot match; they skip the join so that their null key
+    # does not pile up in one shuffle partition.
+    with_email = rows.filter(F.col("_email").isNotNull()).join(users, "_email", "left")
+    without = rows.filter(F.col("_email").isNull()).withColumn("user_id", F.lit(None).cast("string"))
+    return with_email.unionByName(without)
+
+
 def _order_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = item_ids(spark, data_dir)
     base = orders(spark, data_dir).withColumn("_email", normalize_email("email"))
-    users = _user_by_email(spark, data_dir)
-    # Orders without an e-mail cannot match; they skip the join so that their null key
-    # does not pile up in one shuffle partition.
-    with_email = base.filter(F.col("_email").isNotNull()).join(users, "_email", "left")
-    without = base.filter(F.col("_email").isNull()).withColumn("user_id", F.lit(None).cast("string"))
-    matched = with_email.unionByName(without)
-    return matched.select(
+    return with_user_id(base, spark, data_dir).select(
         "order_id", "user_id", "transaction_timestamp", "total_item_quantity",
         "purchase_revenue_in_usd", "unique_items",
         *[item_quantity(F.col("items"), i).alias(i) for i in ids],
@@ -341,3 +345,18 @@ def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(res * res).alias("_sse"), F.sum((rev - mean) * (rev - mean)).alias("_sst"))
     return m.select("rows", "mse", F.sqrt("mse").alias("rmse"), "mae",
                     F.when(F.col("_sst") != 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
+
+
+def next_week_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of orders of one customer, the second in the week (from Sunday) after the first's."""
+    day = dates.micros_to_utc_date("transaction_timestamp")
+    placed = (orders(spark, data_dir, "email", "transaction_timestamp", "purchase_revenue_in_usd")
+              .select(normalize_email("email").alias("customer"), F.date_sub(day, F.dayofweek(day) - 1).alias("week"),
+                      "order_id", F.col("purchase_revenue_in_usd").alias("revenue"))
+              .where(F.col("customer").isNotNull()))
+
+    def side(shift: int, name: str) -> DataFrame:
+        return placed.select("customer", F.date_add("week", shift).alias("week_1"),
+                             F.col("order_id").alias(f"order_id_{name}"), F.col("revenue").alias(f"revenue_{name}"))
+
+    return dealt_join(side(0, "week_1"), side(-7, "week_2"), ["customer", "week_1"])

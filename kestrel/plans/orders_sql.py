@@ -3,7 +3,7 @@
 # One row per order id (rows sharing an id are exact copies).
 _ORDERS = "(SELECT DISTINCT ON (order_id) * FROM purchases)"
 
-_NORM_EMAIL = "lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))"
+NORM_EMAIL = "lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))"
 
 _ODATE = "CAST(make_timestamp(transaction_timestamp) AS DATE)"
 
@@ -38,7 +38,7 @@ l AS (SELECT order_id, email, transaction_timestamp, unnest(items) AS it,
 SELECT order_id, CAST(line_no AS INTEGER) AS line_no, it.item_id AS item_id, it.coupon AS coupon,
        it.quantity AS quantity, it.price_in_usd AS price_in_usd,
        it.item_revenue_in_usd AS item_revenue_in_usd, k.name AS item_name, k.price AS list_price,
-       {_NORM_EMAIL} AS email, make_timestamp(transaction_timestamp) AS transaction_ts
+       {NORM_EMAIL} AS email, make_timestamp(transaction_timestamp) AS transaction_ts
 FROM l LEFT JOIN item_lookup k ON k.item_id = it.item_id
 """
 
@@ -53,8 +53,8 @@ def _qty(item: str) -> str:
 
 
 ORDER_ITEM_MATRIX_SQL = f"""
-WITH o AS (SELECT *, {_NORM_EMAIL} AS e FROM {_ORDERS}),
-u AS (SELECT {_NORM_EMAIL} AS e, min(user_id) AS user_id FROM user_profiles
+WITH o AS (SELECT *, {NORM_EMAIL} AS e FROM {_ORDERS}),
+u AS (SELECT {NORM_EMAIL} AS e, min(user_id) AS user_id FROM user_profiles
       WHERE email IS NOT NULL GROUP BY 1)
 SELECT o.order_id, u.user_id, o.transaction_timestamp, o.total_item_quantity,
        o.purchase_revenue_in_usd, o.unique_items,
@@ -124,7 +124,7 @@ SELECT column_name, data_type, CAST(position AS INTEGER) AS position, rows, null
 FROM l
 """
 
-_CUSTOMERS = f"""(SELECT {_NORM_EMAIL} AS customer, purchase_revenue_in_usd, transaction_timestamp
+_CUSTOMERS = f"""(SELECT {NORM_EMAIL} AS customer, purchase_revenue_in_usd, transaction_timestamp
                  FROM {_ORDERS} WHERE email IS NOT NULL)"""
 
 CUSTOMER_VALUE_RANK_SQL = f"""
@@ -175,7 +175,7 @@ UNION ALL SELECT 'below', n - hi, (n - hi) / n FROM s
 """
 
 EMAIL_DOMAIN_COUNTS_SQL = f"""
-WITH o AS (SELECT {_NORM_EMAIL} AS e FROM {_ORDERS} WHERE email IS NOT NULL)
+WITH o AS (SELECT {NORM_EMAIL} AS e FROM {_ORDERS} WHERE email IS NOT NULL)
 SELECT split_part(e, '@', -1) AS domain, count(*) AS orders, count(DISTINCT e) AS customers
 FROM o WHERE contains(e, '@') GROUP BY 1
 """
@@ -205,3 +205,11 @@ s AS (SELECT count(*) AS rows, avg((y - pred) * (y - pred)) AS mse, avg(abs(y -
              sum((y - (SELECT avg(y) FROM r)) * (y - (SELECT avg(y) FROM r))) AS sst FROM r)
 SELECT rows, mse, sqrt(mse) AS rmse, mae, CASE WHEN sst <> 0 THEN 1 - sse / sst END AS r2 FROM s
 """
+
+NEXT_WEEK_ORDERS_SQL = f"""
+WITH o AS (SELECT order_id, {NORM_EMAIL} AS customer, purchase_revenue_in_usd AS revenue,
+                  {_ODATE} - CAST(dayofweek({_ODATE}) AS INTEGER) AS week FROM {_ORDERS})
+SELECT a.customer, a.week AS week_1, a.order_id AS order_id_week_1, a.revenue AS revenue_week_1,
+       b.order_id AS order_id_week_2, b.revenue AS revenue_week_2
+FROM o a JOIN o b ON a.customer = b.customer AND b.week = a.week + 7
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import normalize_email
@@ -49,6 +49,34 @@ def upsert_users(spark: SparkSession, data_dir: str, table_dir: str | None = Non
     return merged.select("user_id", "user_first_touch_timestamp", "email", utc_ts("updated").alias("updated"))
 
 
+def email_versions(states: DataFrame) -> DataFrame:
+    """The periods in which each user had one e-mail, from rows of (user_id, email, updated).
+
+    Rows of one user and time are settled as ``merge_users`` settles them: a known e-mail beats
+    null, then the larger one. A row that repeats the e-mail before it is no new version. Each
+    version lasts until the next begins, so a user's periods have neither gaps nor overlaps, and
+    adding the same rows again changes nothing.
+    """
+    by_time = Window.partitionBy("user_id").orderBy("updated")
+    settled = states.groupBy("user_id", "updated").agg(F.max("email").alias("email"))
+    changed = ((F.row_number().over(by_time) == 1)
+               | ~F.col("email").eqNullSafe(F.lag("email").over(by_time)))
+    versions = settled.withColumn("_changed", changed).where("_changed")
+    until = F.lead("updated").over(by_time)
+    return versions.select("user_id", F.row_number().over(by_time).alias("version_no"), "email",
+                           F.col("updated").alias("valid_from"), until.alias("valid_to"),
+                           until.isNull().alias("is_current"))
+
+
+def user_version_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the history of every user's e-mail, from the users table and the update batch."""
+    states = [read_table(spark, data_dir, name, USERS_DDL).select("user_id", "email", "updated")
+              for name in ("user_profiles", "user_updates")]
+    out = table_dir or new_output_dir(spark, "user_history")
+    email_versions(states[0].unionByName(states[1])).write.parquet(out)
+    return spark.read.parquet(out).withColumns({x: utc_ts(x) for x in ("valid_from", "valid_to")})
+
+
 def normalize_user_emails(spark: SparkSession, data_dir: str,
                           as_of: dt.datetime = dt.datetime(2026, 2, 1),
                           table_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,10 @@ CASES = [
     (events.event_page, events_sql.EVENT_PAGE_SQL),
     (events.delete_bot_events, events_sql.DELETE_BOT_EVENTS_SQL),
     (events.state_split_sink, events_sql.STATE_SPLIT_SINK_SQL),
+    (events.spend_pivot_table, events_sql.SPEND_PIVOT_TABLE_SQL),
+    (events.user_sessions, events_sql.USER_SESSIONS_SQL),
+    (events.channel_attribution, events_sql.CHANNEL_ATTRIBUTION_SQL),
+    (users.user_version_history, events_sql.USER_VERSION_HISTORY_SQL),
     (users.upsert_users, events_sql.UPSERT_USERS_SQL),
     (users.normalize_user_emails, events_sql.NORMALIZE_USER_EMAILS_SQL),
     (users.assign_user_keys, events_sql.ASSIGN_USER_KEYS_SQL),
@@ -60,3 +64,24 @@ def test_upsert_is_idempotent(spark, mid_dir):
     once = users.merge_users(current, batch)
     twice = users.merge_users(once, batch)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_version_history_agrees_with_the_merged_users(spark, mid_dir):
+    current = spark.read.parquet(f"{mid_dir}/user_profiles.parquet")
+    batch = spark.read.parquet(f"{mid_dir}/user_updates.parquet")
+    states = current.unionByName(batch).select("user_id", "email", "updated")
+    history = users.email_versions(states)
+    now = {(r.user_id, r.email) for r in history.where("is_current").collect()}
+    assert now == {(r.user_id, r.email) for r in users.merge_users(current, batch).collect()}
+    again = users.email_versions(states.unionByName(batch.select("user_id", "email", "updated")))
+    assert sorted(map(str, again.collect())) == sorted(map(str, history.collect()))
+
+
+def test_sessions_end_after_the_gap_and_cross_midnight(spark, tmp_path):
+    # Made-up events: times in minutes around the midnight that ends 1970-01-01.
+    minutes = [1400, 1430, 1439, 1469, 1500, 1530, 1530]
+    rows = [("u", m * 60_000_000, "purchase" if m == 1439 else "home") for m in minutes] + [("v", 0, "home")]
+    (spark.createDataFrame(rows, "user_id string, event_timestamp long, event_name string")
+     .write.parquet(str(tmp_path / "shop_events.parquet")))
+    found = sorted((r.user_id, r.session_no, r.events, r.purchases) for r in events.user_sessions(spark, str(tmp_path)).collect())
+    assert found == [("u", 1, 4, 1), ("u", 2, 2, 0), ("v", 1, 1, 0)]

@@ -1,6 +1,7 @@
 import pytest
 
-from kestrel.plans import orders, orders_sql
+from kestrel.operators.joins import dealt_join
+from kestrel.plans import orders, orders_sql, sales, sales_sql
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -20,6 +21,8 @@ CASES = [
     (orders.orders_above_mean, orders_sql.ORDERS_ABOVE_MEAN_SQL),
     (orders.email_domain_counts, orders_sql.EMAIL_DOMAIN_COUNTS_SQL),
     (orders.order_size_labels, orders_sql.ORDER_SIZE_LABELS_SQL),
+    (orders.next_week_orders, orders_sql.NEXT_WEEK_ORDERS_SQL),
+    (sales.sales_fact_table, sales_sql.SALES_FACT_TABLE_SQL),
     (orders.revenue_regression_metrics, orders_sql.REVENUE_REGRESSION_METRICS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
@@ -55,3 +58,11 @@ def test_item_matrix_columns_sum_to_quantities(spark, mid_dir):
         "order_id", F.aggregate("items", F.lit(0).cast("bigint"),
                                 lambda a, x: a + F.coalesce(x["quantity"], F.lit(0).cast("bigint"))).alias("q"))
     assert m.join(q, "order_id").filter("s <> q").count() == 0
+
+
+def test_dealt_join_pairs_rows_of_crowded_keys_once(spark):
+    left = spark.createDataFrame([("hot", i) for i in range(70)] + [("cold", 1), (None, 2)], "k string, a int")
+    right = spark.createDataFrame([("hot", i) for i in range(45)] + [("cold", 1), ("cold", 3), (None, 2)], "k string, b int")
+    rows = [tuple(r) for r in dealt_join(left, right, ["k"], block_rows=10).collect()]
+    expected = [("hot", a, b) for a in range(70) for b in range(45)] + [("cold", 1, 1), ("cold", 1, 3)]
+    assert sorted(rows) == sorted(expected)
