@@ -11,8 +11,9 @@ from __future__ import annotations
 import pickle
 import re
 import unicodedata
+import zlib
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,7 @@ def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ExampleIndex:
-    """Finds the unit vectors of largest cosine. Only the vectors travel; each process indexes them once."""
+    """Finds the unit vectors of largest cosine. The search tables are built when first used."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         self.n_terms = n_terms
@@ -59,9 +60,6 @@ class ExampleIndex:
         self.terms = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
         self.weights = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float32)
 
-    def __getstate__(self) -> dict:
-        return {x: getattr(self, x) for x in ("n_terms", "first", "terms", "weights")}
-
     def vector(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.first[row], self.first[row + 1])
         return self.terms[part], self.weights[part]
@@ -114,24 +112,48 @@ class ExampleIndex:
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples and how their votes become a probability."""
+    """Labelled examples and how their votes become a probability.
+
+    ``terms`` and ``counts`` list the terms of all examples one after the other, ``sizes`` how many
+    each has. They pack far smaller than weights, so only they travel.
+    """
 
     vocabulary: np.ndarray
     weight: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    index: ExampleIndex | None
-    base_rate: float
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    base_rate: float = 0.0
     slope: float = 1.0
     offset: float = 0.0
     k: int = 15
 
+    def __getstate__(self) -> dict:
+        steps = np.diff(self.terms, prepend=np.int32(0))
+        return {**{x: y for x, y in self.__dict__.items() if x != "index"},
+                "terms": zlib.compress(steps.tobytes(), 1), "counts": zlib.compress(self.counts.tobytes(), 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        steps, counts = (zlib.decompress(state[x]) for x in ("terms", "counts"))
+        self.__dict__.update(state, terms=np.cumsum(np.frombuffer(steps, np.int32), dtype=np.int32),
+                             counts=np.frombuffer(counts, np.uint32))
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        ends = np.cumsum(self.sizes)[:-1]
+        vectors = [(t, self.weights(t, c).astype(np.float32)) for t, c in zip(np.split(self.terms, ends), np.split(self.counts, ends))]
+        return ExampleIndex(vectors if len(self.sizes) else [], len(self.vocabulary))
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self.weight[terms]
+        return weights / (np.linalg.norm(weights) or 1.0)
+
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.minimum(np.searchsorted(self.vocabulary, found), max(0, len(self.vocabulary) - 1))
         known = self.vocabulary[place] == found if len(self.vocabulary) else np.zeros(len(found), bool)
-        terms = place[known]
-        weights = (1 + np.log(counts[known])) * self.weight[terms]
-        return terms, weights / (np.linalg.norm(weights) or 1.0)
+        return place[known], self.weights(place[known], counts[known])
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of label 1 among the neighbours, each weighted by its closeness."""
@@ -154,18 +176,17 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     neither label, however rare one is.
     """
     n = len(labels)
+    sizes = np.array([len(t) for t, _ in bags], dtype=np.int64)
     every = np.concatenate([t for t, _ in bags] or [np.zeros(0, np.uint64)])
-    marked = np.repeat(labels, [len(t) for t, _ in bags]) if n else np.zeros(0)
+    counts = np.concatenate([c for _, c in bags] or [np.zeros(0)]).astype(np.uint32)
+    marked = np.repeat(labels, sizes)
     terms, inverse, df = np.unique(every, return_inverse=True, return_counts=True)
     ones = np.bincount(inverse, weights=marked, minlength=len(terms))
-    del every, marked, inverse
     rate = labels.mean() if n else 0.0
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
-    model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, None, 0.0)
-    model.index = ExampleIndex([(t.astype(np.int32), w.astype(np.float32)) for t, w in
-                                (model.vector(*bag) for bag in bags)], len(model.vocabulary))
-    silent = np.diff(model.index.first) == 0
+    model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, sizes, inverse.astype(np.int32), counts)
+    silent = sizes == 0
     model.base_rate = float((labels[silent].sum() + rate) / (silent.sum() + 1))
     votes, truth = [], []
     for start in range(0, n, QUERIES):
@@ -176,13 +197,12 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
                 votes.append(model.vote(rows[others], cosines[others]))
                 truth.append(labels[i])
     model.slope, model.offset = fit_logistic(np.array(votes), np.array(truth))
-    model.index.__dict__.pop("tables", None)  # built anew where the model is used
     return model
 
 
 def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text",
-                       label: str = "toxic", max_rows: int = 5000) -> ToxicityModel:
-    """Train on at most ``max_rows`` labelled rows. One task does it; the driver gets only the model."""
+                       label: str = "toxic", max_rows: int = 5000) -> bytes:
+    """A packed model of at most ``max_rows`` labelled rows. One task trains it; the driver only passes it on."""
 
     @F.pandas_udf("terms binary, counts binary")
     def bag(texts: pd.Series) -> pd.DataFrame:
@@ -201,10 +221,16 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
         return pd.DataFrame({"model": [pickle.dumps(train(rows["id"].to_numpy(), bags, rows["label"].to_numpy()))]})
 
     found = sample.groupBy().applyInPandas(fit, "model binary").first()
-    return pickle.loads(found["model"]) if found else train(np.zeros(0, np.int64), [], np.zeros(0))
+    return bytes(found["model"]) if found else pickle.dumps(train(np.zeros(0, np.int64), [], np.zeros(0)))
+
+
+@lru_cache(maxsize=1)
+def unpacked(model: bytes) -> ToxicityModel:
+    """The model, unpacked and indexed once per process."""
+    return pickle.loads(model)
 
 
-def toxicity_column(model: ToxicityModel, text: str | Column) -> Column:
+def toxicity_column(model: bytes, text: str | Column) -> Column:
     """Struct of ``score`` and its evidence: the nearest examples' ids and their cosines.
 
     A text that shares no term with any example, which includes null and empty ones, has no
@@ -214,6 +240,6 @@ def toxicity_column(model: ToxicityModel, text: str | Column) -> Column:
 
     @F.pandas_udf("score double, neighbours array<long>, cosines array<double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["score", "neighbours", "cosines"])
+        return pd.DataFrame(unpacked(shared.value).predict(texts.tolist()), columns=["score", "neighbours", "cosines"])
 
     return predict.asNondeterministic()(text)
