@@ -175,7 +175,7 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
     """Pairs (set, other) that share a rare word and pass the length, position and sketch filters.
 
     ``other`` comes from an earlier line. ``most`` bounds how many partners a row takes from one
-    word, nearest lines first; where it is reached, ``open_word`` is that word. ``only`` is a
+    word, the earliest lines first, since variants of a line are closest to its original; where it is reached, ``open_word`` is that word. ``only`` is a
     bitmap of the sets that partners are wanted for.
     """
     wanted = rows.sparkSession.sparkContext.broadcast(only)
@@ -186,14 +186,14 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
         token, sets, shape, sketch = (group[x].to_numpy()[order] for x in ("token", "set", "shape", "sketch"))
         place, size = shape >> 32, shape & 0xFFFFFFFF
         active, taken = np.arange(len(token)), np.zeros(len(token), dtype=np.int32)
+        head = np.searchsorted(token, token)
         if wanted.value is not None:
             active = active[wanted.value[sets & ((1 << FILTER_BITS) - 1)]]
-        found, back = [np.zeros((0, 2), dtype=np.int64)], 0
+        found, step = [np.zeros((0, 2), dtype=np.int64)], 0
         while len(active):
-            back += 1
-            active = active[active >= back]
-            active = active[token[active] == token[active - back]]
-            other = active - back
+            active = active[head[active] + step < active]
+            other = head[active] + step
+            step += 1
             a, b = size[active], size[other]
             need = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
             fits = ((np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (sets[active] != sets[other])
@@ -299,11 +299,11 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         lines = scanned.where("slice < 0").select("set", "line")
         rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
         sets = scanned.where("words is not null").select("set", "words")
-        first = lines.groupBy("set").agg(F.min("line").alias("first"))
+        first = lines.groupBy("set").agg(F.min("line").alias("first")).checkpoint()
 
         # Each task kept a set at the first line it met, which need not be the first of the corpus.
         ordered = (sets.join(first.withColumnRenamed("first", "line"), "set")
-                   .dropDuplicates(["set"]))
+                   .dropDuplicates(["set"]).checkpoint())
 
         pairs = candidate_pairs(prefix_rows(ordered, rarity, similarity), similarity, PARTNERS).checkpoint()
         repeats = repeated_sets(sets, pairs, first, similarity)
