@@ -26,7 +26,7 @@ from kestrel.llm.hashing import BYTE_VALUES, as_bytes, span_hashes
 from kestrel.llm.sampling import bounded_sample
 
 RUN = 4
-COMMON = 12
+COMMON = 25
 QUERIES = 64
 SEPARATORS = re.compile("[%s]+" % re.escape("".join(
     x for x in map(chr, range(1 << 16)) if unicodedata.category(x)[0] in "PSZC")))
@@ -186,6 +186,7 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
     model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, sizes, inverse.astype(np.int32), counts)
+    del every, marked, inverse
     silent = sizes == 0
     model.base_rate = float((labels[silent].sum() + rate) / (silent.sum() + 1))
     votes, truth = [], []
