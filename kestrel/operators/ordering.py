@@ -76,8 +76,32 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], name: str = "rank") ->
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def page(df: DataFrame, offset: int, size: int, order: Sequence[Column],
+PAGE_CUTS = 64
+PAGE_RANGE_ROWS = 100_000
+
+
+def page(df: DataFrame, offset: int, size: int, order: Sequence[Column], lead: str,
          name: str = "position") -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + size`` in ``order`` with their 1-based position."""
-    head = top_n(df, offset + size, order, name)
-    return head.filter(F.col(name) > offset).withColumn(name, F.col(name).cast("bigint"))
+    """Rows ``offset + 1`` to ``offset + size`` in ``order`` with their 1-based position.
+
+    ``order`` starts with the column ``lead``, ascending and without nulls. The rows up to each of
+    some of its values are counted, and only the range of values that holds the page is looked at
+    again, until that is small. So a deep page reads and sorts no more than the first one.
+    """
+    skipped, rows = 0, df.count()
+    while rows > PAGE_RANGE_ROWS + size:
+        shares = [i / PAGE_CUTS for i in range(1, PAGE_CUTS)]
+        cuts = sorted(set(df.select(F.percentile_approx(lead, shares)).first()[0]))
+        until = df.agg(*[F.count_if(F.col(lead) <= cut) for cut in cuts]).first()
+        first = [(cut, n) for cut, n in zip(cuts, until) if skipped + n <= offset]
+        last = [(cut, n) for cut, n in zip(cuts, until) if skipped + n >= offset + size]
+        inside = (last[0][1] if last else rows) - (first[-1][1] if first else 0)
+        if inside == rows:
+            break
+        if last:
+            df = df.filter(F.col(lead) <= last[0][0])
+        if first:
+            df, skipped = df.filter(F.col(lead) > first[-1][0]), skipped + first[-1][1]
+        rows = inside
+    head = top_n(df, offset + size - skipped, order, name)
+    return head.filter(F.col(name) > offset - skipped).withColumn(name, (F.col(name) + skipped).cast("bigint"))

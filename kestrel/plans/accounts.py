@@ -8,8 +8,6 @@ expressions so they can be checked against SQL.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -25,10 +23,9 @@ from kestrel.operators.ordering import global_ordinal, top_n
 from kestrel.operators.stats import exact_median
 from kestrel.session import new_output_dir
 from kestrel.sources.files import read_csv, write_csv
+from kestrel.sources.reports import write_report
 from kestrel.sources.tables import read_table, utc_ts
 
-log = logging.getLogger(__name__)
-
 FEATURES = ["age", "total_purchase", "account_manager", "years", "num_sites"]
 REQUIRED = ["age", "total_purchase", "years", "num_sites"]
 DEFAULT_SEED = 42
@@ -95,6 +92,35 @@ def _split(df: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return tagged.filter("_side = 'train'").drop("_side"), tagged.filter("_side = 'test'").drop("_side")
 
 
+def churn_categorical_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                            table_dir: str | None = None) -> DataFrame:
+    """Hold-out scores of a churn classifier on categories (state, account manager) and numbers.
+
+    Each category becomes its own sparse feature, so none is ranked above another. A state that no
+    training account has gets a feature of its own, without weight. The scores are written under
+    ``table_dir`` with the area under their ROC curve in ``report``.
+    """
+    numbers, categories = ["age", "total_purchase", "years", "num_sites"], ["state", "account_manager"]
+    rows = (accounts(spark, data_dir).na.drop(subset=["churn", *numbers])
+            .withColumns({"state": state_of(F.col("location")), "label": F.col("churn").cast("double")}))
+    indexed, encoded = [f"_{x}_index" for x in categories], [f"_{x}" for x in categories]
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=numbers + encoded, outputCol="features"),
+        _churn_classifier(),
+    ])
+    train, test = _split(rows, seed)
+    out = table_dir or new_output_dir(spark, "churn_holdout")
+    probability = vector_to_array("probability")[1]
+    (pipeline.fit(train).transform(test).select(
+        "account_id", "state", F.col("churn").cast("int").alias("label"), probability.alias("probability"),
+        (probability >= 0.5).cast("int").alias("prediction")).write.parquet(f"{out}/scores"))
+    scores = spark.read.parquet(f"{out}/scores")
+    write_report(spark, f"{out}/report", {"auc": exact_auc(scores, "label", "probability").first()["auc"]})
+    return scores
+
+
 def _churn_classifier() -> LogisticRegression:
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
 
@@ -111,11 +137,15 @@ def churn_holdout_auc(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 def churn_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   model_dir: str | None = None) -> DataFrame:
-    """Fit logistic regression, check hold-out AUC, refit on all labels, score new accounts."""
-    log.info("churn hold-out area under ROC: %.4f", churn_holdout_auc(spark, data_dir, seed))
+    """Fit logistic regression, check hold-out AUC, refit on all labels, score new accounts.
+
+    ``model_dir`` gets the refitted model (``model``) and the hold-out AUC (``report``).
+    """
+    out = model_dir or new_output_dir(spark, "churn_model")
+    write_report(spark, f"{out}/report", {"holdout_auc": churn_holdout_auc(spark, data_dir, seed)})
     data = labelled(spark, data_dir).persist()
     model = _churn_classifier().fit(data)
-    model.write().overwrite().save(model_dir or new_output_dir(spark, "churn_model"))
+    model.write().save(f"{out}/model")
     data.unpersist()
     new = complete(accounts(spark, data_dir)).filter(F.col("churn").isNull())
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(new))

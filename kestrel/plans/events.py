@@ -156,7 +156,7 @@ def event_page(spark: SparkSession, data_dir: str, offset: int = 1000, size: int
     order = [F.col("event_timestamp").asc(), F.col("user_id").asc(), F.col("event_name").asc(),
              F.col("device").asc_nulls_last(), F.col("traffic_source").asc_nulls_last(),
              F.col("event_previous_timestamp").asc_nulls_last()]
-    return page(ev, offset, size, order).select(
+    return page(ev, offset, size, order, "event_timestamp").select(
         "position", "user_id", "event_name", "event_timestamp", "device", "traffic_source")
 
 
@@ -180,23 +180,27 @@ NULL_STATE_DIR = "__null__"
 
 
 def state_split_sink(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Purchase events written to one folder per state (``state=__null__`` for no state).
+    """Purchase events written to one folder per state, and to ``__null__`` for no state.
 
-    Returns the union of all outputs with the state column.
+    A folder is named ``state=<state>``; an empty state, which cannot name a folder, and one that
+    begins with an underscore get one underscore in front. Returns the union of all outputs with
+    the state column.
     """
-    ev = distinct_events(spark, data_dir).filter(F.col("event_name") == "purchase")
-    rows = ev.select(
-        F.coalesce(F.col("geo.state"), F.lit(NULL_STATE_DIR)).alias("state"), "user_id",
-        dates.micros_to_ts("event_timestamp").alias("event_ts"),
-        F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"))
     out = table_dir or new_output_dir(spark, "purchase_events_by_state")
-    # No shuffle on state: a state holding a third of all rows would become one task.
-    # Each task sorts its rows by state and writes one file per state it holds.
-    rows.sortWithinPartitions("state").write.mode("errorifexists").partitionBy("state").parquet(out)
-    back = spark.read.option("basePath", out).schema(
-        "user_id string, event_ts timestamp, revenue double, state string").parquet(out)
-    return back.select(F.when(F.col("state") != NULL_STATE_DIR, F.col("state")).alias("state"),
-                       "user_id", "event_ts", "revenue")
+    rows = (distinct_events(spark, data_dir).filter(F.col("event_name") == "purchase").select(
+        F.col("geo.state").alias("state"), "user_id", dates.micros_to_ts("event_timestamp").alias("event_ts"),
+        F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"))).persist()
+    marked = (F.col("state") == "") | F.col("state").startswith("_")
+    # Rebalancing brings each state together in few files and splits a state with very many rows.
+    (rows.where("state is not null").withColumn("state", F.when(marked, F.concat(F.lit("_"), "state")).otherwise(F.col("state")))
+     .hint("rebalance", "state").write.partitionBy("state").parquet(out))
+    rows.where("state is null").drop("state").write.parquet(f"{out}/{NULL_STATE_DIR}")
+    rows.unpersist()
+    columns = "user_id string, event_ts timestamp, revenue double"
+    named = spark.read.schema(f"{columns}, state string").parquet(out)
+    unnamed = spark.read.schema(columns).parquet(f"{out}/{NULL_STATE_DIR}").withColumn("state", F.lit(None).cast("string"))
+    state = F.when(F.col("state").startswith("_"), F.expr("substring(state, 2)")).otherwise(F.col("state"))
+    return named.withColumn("state", state).unionByName(unnamed).select("state", "user_id", "event_ts", "revenue")
 
 
 def spend_pivot_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ so a customer with a very large share of the orders does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import dates
@@ -21,9 +21,6 @@ from kestrel.operators.stats import all_modes, exact_median, exact_percentiles
 from kestrel.session import new_output_dir, shared_dir
 from kestrel.sources.tables import PURCHASES_DDL, read_table
 
-# Catalogue size above which per-item columns are refused (each item is one column).
-MAX_ITEM_COLUMNS = 1000
-
 # Column order of the shop's catalogue items in per-item tables; items not listed here
 # follow in id order.
 CATALOGUE_ORDER = ["MT_CLASSIC_T", "MT_CLASSIC_F", "MT_CLASSIC_Q", "MT_CLASSIC_K", "MT_LUXE_F",
@@ -39,16 +36,13 @@ def orders(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 
 def item_ids(spark: SparkSession, data_dir: str) -> list[str]:
-    """Catalogue item ids in column order (a bounded dimension, checked before use)."""
-    lookup = read_table(spark, data_dir, "item_lookup").select("item_id").distinct()
-    ids = {r.item_id for r in lookup.limit(MAX_ITEM_COLUMNS + 1).collect()}
-    if len(ids) > MAX_ITEM_COLUMNS:
-        raise ValueError(f"item_lookup has more than {MAX_ITEM_COLUMNS} items")
+    """Catalogue item ids in column order; only ids, for tables with a column or feature per item."""
+    ids = {r.item_id for r in read_table(spark, data_dir, "item_lookup").select("item_id").distinct().collect()}
     known = [i for i in CATALOGUE_ORDER if i in ids]
     return known + sorted(i for i in ids if i not in CATALOGUE_ORDER and i is not None)
 
 
-def item_quantity(items: Column, item_id: str) -> Column:
+def item_quantity(items: Column, item_id: str | Column) -> Column:
     """Sum of ``quantity`` over the elements of ``items`` with this id (0 when none)."""
     matching = F.filter(items, lambda x: x["item_id"] == F.lit(item_id))
     return F.aggregate(matching, F.lit(0).cast("bigint"),
@@ -145,10 +139,12 @@ def order_item_matrix(spark: SparkSession, data_dir: str, table_dir: str | None
 
 def order_items_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-item quantity matrix unpivoted: one row per order and catalogue item."""
-    ids = item_ids(spark, data_dir)
-    wide = orders(spark, data_dir, "items").select(
-        "order_id", *[item_quantity(F.col("items"), i).alias(i) for i in ids])
-    return wide.unpivot("order_id", ids, "item_id", "quantity")
+    catalogue = (read_table(spark, data_dir, "item_lookup").where(F.col("item_id").isNotNull())
+                 .agg(F.collect_set("item_id").alias("catalogue")).withColumn("_k", F.lit(1)))
+    # The catalogue is one row, so joining it on a constant is a one-row broadcast.
+    return (orders(spark, data_dir, "items").withColumn("_k", F.lit(1)).join(F.broadcast(catalogue), "_k")
+            .select("order_id", "items", F.explode("catalogue").alias("item_id"))
+            .select("order_id", "item_id", item_quantity(F.col("items"), F.col("item_id")).alias("quantity")))
 
 
 def purchase_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,28 +311,20 @@ def order_size_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("order_id", label.alias("label"), hour.alias("hour"), (hour < 6).alias("night"))
 
 
-def item_prices(spark: SparkSession, data_dir: str) -> Column:
-    """The item lookup as a literal map from item id to list price (bounded, checked)."""
-    lookup = read_table(spark, data_dir, "item_lookup").select("item_id", "price")
-    rows = lookup.limit(MAX_ITEM_COLUMNS + 1).collect()
-    if len(rows) > MAX_ITEM_COLUMNS:
-        raise ValueError(f"item_lookup has more than {MAX_ITEM_COLUMNS} items")
-    pairs = [x for r in rows for x in (F.lit(r.item_id), F.lit(float(r.price)))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-
-
-def list_price_prediction(items: Column, prices: Column) -> Column:
-    """Sum over an order's items of quantity times the item's list price."""
-    return F.aggregate(items, F.lit(0.0), lambda acc, x: acc + F.coalesce(
-        x["quantity"] * F.try_element_at(prices, x["item_id"]), F.lit(0.0)))
+def list_price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known revenue of each order and ``prediction``, the sum of quantity times list price."""
+    lines = orders(spark, data_dir, "purchase_revenue_in_usd", "items").filter(
+        F.col("purchase_revenue_in_usd").isNotNull()).select(
+        "order_id", "purchase_revenue_in_usd", F.explode_outer("items").alias("_item"))
+    prices = read_table(spark, data_dir, "item_lookup").select(F.col("item_id").alias("_id"), "price")
+    return (lines.join(prices, F.col("_item.item_id") == F.col("_id"), "left")
+            .groupBy("order_id", "purchase_revenue_in_usd")
+            .agg(F.coalesce(F.sum(F.col("_item.quantity") * F.col("price")), F.lit(0.0)).alias("prediction")))
 
 
 def revenue_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual metrics of the list-price predictor (sum of quantity times list price)."""
-    df = orders(spark, data_dir, "purchase_revenue_in_usd", "items").filter(
-        F.col("purchase_revenue_in_usd").isNotNull())
-    scored = df.select("purchase_revenue_in_usd",
-                       list_price_prediction(F.col("items"), item_prices(spark, data_dir)).alias("prediction"))
+    scored = list_price_prediction(spark, data_dir)
     rev = F.col("purchase_revenue_in_usd")
     res = rev - F.col("prediction")
     mean = scored.select(F.avg(rev)).scalar()
@@ -360,3 +348,34 @@ def next_week_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("order_id").alias(f"order_id_{name}"), F.col("revenue").alias(f"revenue_{name}"))
 
     return dealt_join(side(0, "week_1"), side(-7, "week_2"), ["customer", "week_1"])
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, by months since then."""
+    month = F.trunc(dates.micros_to_utc_date("transaction_timestamp"), "month")
+    # One row per customer and month, however many orders a customer places.
+    active = (orders(spark, data_dir, "email", "transaction_timestamp", "purchase_revenue_in_usd")
+              .select(normalize_email("email").alias("customer"), month.alias("month"), F.col("purchase_revenue_in_usd").alias("revenue"))
+              .where(F.col("customer").isNotNull())
+              .groupBy("customer", "month").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue")))
+    cohort = F.min("month").over(Window.partitionBy("customer"))
+    per_month = (active.withColumn("cohort_month", cohort)
+                 .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+                 .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"),
+                      F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+    everyone = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return per_month.withColumn("retention", F.col("customers") / everyone)
+
+
+def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose revenue, quantity or number of items disagrees with their own lines."""
+    def total(field: str, zero: Column) -> Column:
+        return F.aggregate("items", zero, lambda acc, x: acc + F.coalesce(x[field], zero))
+
+    audited = orders(spark, data_dir, "purchase_revenue_in_usd", "total_item_quantity", "unique_items", "items").select(
+        "order_id", F.col("purchase_revenue_in_usd").alias("revenue"),
+        total("item_revenue_in_usd", F.lit(0.0)).alias("lines_revenue"), F.col("total_item_quantity").alias("quantity"),
+        total("quantity", F.lit(0).cast("bigint")).alias("lines_quantity"), "unique_items",
+        F.size(F.array_compact(F.array_distinct("items.item_id"))).cast("bigint").alias("lines_items"))
+    return audited.where(F.col("revenue").isNull() | (F.abs(F.col("revenue") - F.col("lines_revenue")) > 0.005)
+                         | (F.col("quantity") != F.col("lines_quantity")) | (F.col("unique_items") != F.col("lines_items")))

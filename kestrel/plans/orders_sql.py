@@ -213,3 +213,22 @@ SELECT a.customer, a.week AS week_1, a.order_id AS order_id_week_1, a.revenue AS
        b.order_id AS order_id_week_2, b.revenue AS revenue_week_2
 FROM o a JOIN o b ON a.customer = b.customer AND b.week = a.week + 7
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH o AS (SELECT {NORM_EMAIL} AS customer, CAST(date_trunc('month', {_ODATE}) AS DATE) AS month,
+                  purchase_revenue_in_usd AS revenue FROM {_ORDERS} WHERE email IS NOT NULL),
+c AS (SELECT customer, min(month) AS cohort_month FROM o GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(DISTINCT customer) AS customers, count(*) AS orders, coalesce(sum(revenue), 0.0) AS revenue,
+       count(DISTINCT customer) / (SELECT count(*) FROM c c2 WHERE c2.cohort_month = c.cohort_month) AS retention
+FROM o JOIN c USING (customer) GROUP BY cohort_month, month
+"""
+
+ORDER_TOTAL_AUDIT_SQL = f"""
+WITH l AS (SELECT order_id, purchase_revenue_in_usd AS revenue,
+                  coalesce(list_sum(list_transform(items, lambda x: x.item_revenue_in_usd)), 0.0) AS lines_revenue,
+                  total_item_quantity AS quantity,
+                  CAST(coalesce(list_sum(list_transform(items, lambda x: x.quantity)), 0) AS BIGINT) AS lines_quantity, unique_items,
+                  CAST(list_unique(list_transform(items, lambda x: x.item_id)) AS BIGINT) AS lines_items FROM {_ORDERS})
+SELECT * FROM l WHERE revenue IS NULL OR abs(revenue - lines_revenue) > 0.005 OR quantity <> lines_quantity OR unique_items <> lines_items
+"""

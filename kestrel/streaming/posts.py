@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.sources.files import path_exists
 from kestrel.streaming.sinks import KeyedLogSink
 
 POSTS_DDL = ("post_id bigint, posted_at timestamp_ntz, received_at timestamp_ntz, author string, "
@@ -101,30 +100,31 @@ def hashtag_window_table(spark: SparkSession, out: str) -> DataFrame:
 
 def run_hashtag_top10(spark: SparkSession, source: str, out: str, checkpoint: str,
                       files_per_batch: int = 1) -> None:
-    """Keep window counts at ``out/counts`` and rewrite the top 10 of every window a
-    micro-batch touched at ``out/top`` (one folder per batch; readers take each window's
-    latest)."""
-    counts_sink = KeyedLogSink(f"{out}/counts", ["window_start", "tag"])
+    """Keep the top 10 of every window up to date.
+
+    Counts only grow. So a tag of the new top 10 was either counted again in this batch or stood in
+    the window's top 10 before, and a batch needs no more than its own counts and the earlier top
+    rows of the windows it touches.
+    """
+    sink = KeyedLogSink(out, ["window_start", "rank"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts_sink.write(batch, batch_id)
-        touched = batch.select("window_start").distinct()
-        current = counts_sink.current(batch.sparkSession, COUNT_SCHEMA)
-        fresh = top_tags(current.join(touched, "window_start", "left_semi"))
-        fresh.write.mode("overwrite").parquet(f"{out}/top/batch={batch_id}")
+        batch.persist()
+        first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
+        before = sink.current(batch.sparkSession, TOP_SCHEMA, before=batch_id).where(F.col("window_start").between(first, last))
+        still = (before.join(batch.select("window_start").distinct(), "window_start", "left_semi")
+                 .join(batch, ["window_start", "tag"], "left_anti"))
+        columns = ["window_start", "tag", "count"]
+        sink.write(top_tags(batch.select(*columns).unionByName(still.select(*columns))), batch_id)
+        batch.unpersist()
 
     counts = hashtag_window_counts(read_post_stream(spark, source, files_per_batch))
     _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    counts_sink.maybe_snapshot(spark, COUNT_SCHEMA)
+    sink.maybe_snapshot(spark, TOP_SCHEMA)
 
 
 def hashtag_top10_table(spark: SparkSession, out: str) -> DataFrame:
-    """Each window's rows from the latest batch that rewrote it."""
-    if not path_exists(spark, f"{out}/top"):
-        return spark.createDataFrame([], TOP_SCHEMA)
-    log = spark.read.parquet(f"{out}/top")
-    latest = log.groupBy("window_start").agg(F.max("batch").alias("batch"))
-    return log.join(latest, ["window_start", "batch"]).select("window_start", "rank", "tag", "count")
+    return KeyedLogSink(out, ["window_start", "rank"]).current(spark, TOP_SCHEMA).select("window_start", "rank", "tag", "count")
 
 
 def run_word_counts(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -49,9 +49,12 @@ class KeyedLogSink:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The latest row of each key (an empty table with ``schema`` before any batch)."""
-        batches = _numbered_dirs(spark, self.path, "batch")
+    def current(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """The latest row of each key (an empty table with ``schema`` before any batch).
+
+        ``before`` leaves out that batch and later ones, for a batch that builds on earlier ones.
+        """
+        batches = {b: p for b, p in _numbered_dirs(spark, self.path, "batch").items() if before is None or b < before}
         snaps = _numbered_dirs(spark, self.snapshots, "through")
         through = max(snaps) if snaps else -1
         parts = []

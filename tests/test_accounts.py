@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import accounts, accounts_sql
+from kestrel.sources.reports import read_report
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -87,3 +89,18 @@ def test_kmeans_sweep_sizes(spark, mid_dir):
     n = accounts.complete_accounts(spark, mid_dir).count()
     for r in accounts.kmeans_sweep(spark, mid_dir, ks=[2, 3]).collect():
         assert sum(r.sizes) == n and min(r.sizes) > 0 and r.cost > 0
+
+
+def test_categorical_model_scores_accounts_of_rare_states(spark, mid_dir, tmp_path):
+    table = spark.read.parquet(f"{mid_dir}/account_churn.parquet")
+    # Made up: addresses in states that few accounts have, so that training may lack some.
+    alone = table.where("account_id % 50 = 0").withColumn("location", F.concat(F.lit("1 Road\nTown, Q"), F.col("account_id") % 7, F.lit(" 1")))
+    table.where("account_id % 50 != 0").unionByName(alone).write.parquet(str(tmp_path / "account_churn.parquet"))
+    out = str(tmp_path / "out")
+    rows = accounts.churn_categorical_model(spark, str(tmp_path), table_dir=out).collect()
+    usable = table.na.drop(subset=["churn", "age", "total_purchase", "years", "num_sites"]).count()
+    assert abs(len(rows) / usable - 0.3) < 0.06 and all(0 <= r.probability <= 1 for r in rows)
+    auc = read_report(spark, f"{out}/report")["auc"]
+    positive, negative = ([r.probability for r in rows if r.label == x] for x in (1, 0))
+    wins = sum((p > q) + (p == q) / 2 for p in positive for q in negative)
+    assert auc >= 0.8 and abs(auc - wins / len(positive) / len(negative)) < 1e-9

@@ -1,7 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import catalog, events, events_sql, users
+from kestrel.operators.ordering import page
 from kestrel.sources.files import data_file_count
 from tests.oracle import assert_matches_sql
 
@@ -85,3 +87,24 @@ def test_sessions_end_after_the_gap_and_cross_midnight(spark, tmp_path):
      .write.parquet(str(tmp_path / "shop_events.parquet")))
     found = sorted((r.user_id, r.session_no, r.events, r.purchases) for r in events.user_sessions(spark, str(tmp_path)).collect())
     assert found == [("u", 1, 4, 1), ("u", 2, 2, 0), ("v", 1, 1, 0)]
+
+
+def test_every_state_has_its_own_folder(spark, small_dir, tmp_path):
+    states = ["", "_x", "__null__", None, "CA", "Å b/c"]  # made up, to try names that no folder can have
+    event = spark.read.parquet(f"{small_dir}/shop_events.parquet").where("event_name = 'purchase'").limit(1)
+    rows = event.withColumn("state", F.explode(F.array(*[F.lit(x) for x in states])))
+    rows.withColumn("geo", F.struct(F.lit("x").alias("city"), "state")).drop("state").write.parquet(str(tmp_path / "shop_events.parquet"))
+    found = events.state_split_sink(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.state for r in found.collect()} == set(states) and found.count() == len(states)
+    folders = {p.name for p in (tmp_path / "out").iterdir() if p.is_dir()}
+    assert len(folders) == len(states) and {"__null__", "state=CA", "state=_"} <= folders
+
+
+def test_pages_of_a_table_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr("kestrel.operators.ordering.PAGE_RANGE_ROWS", 50)
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000 / 3).cast("int").alias("a"), "id")
+    expected = sorted((r.a, r.id) for r in df.collect())
+    for offset in (0, 1, 2500, 4990, 6000):
+        rows = page(df, offset, 20, [F.asc("a"), F.asc("id")], "a").collect()
+        assert sorted((r.position, r.a, r.id) for r in rows) == [
+            (offset + i + 1, *x) for i, x in enumerate(expected[offset:offset + 20])]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.joins import dealt_join
 from kestrel.plans import orders, orders_sql, sales, sales_sql
@@ -21,6 +22,8 @@ CASES = [
     (orders.orders_above_mean, orders_sql.ORDERS_ABOVE_MEAN_SQL),
     (orders.email_domain_counts, orders_sql.EMAIL_DOMAIN_COUNTS_SQL),
     (orders.order_size_labels, orders_sql.ORDER_SIZE_LABELS_SQL),
+    (orders.cohort_retention, orders_sql.COHORT_RETENTION_SQL),
+    (orders.order_total_audit, orders_sql.ORDER_TOTAL_AUDIT_SQL),
     (orders.next_week_orders, orders_sql.NEXT_WEEK_ORDERS_SQL),
     (sales.sales_fact_table, sales_sql.SALES_FACT_TABLE_SQL),
     (orders.revenue_regression_metrics, orders_sql.REVENUE_REGRESSION_METRICS_SQL),
@@ -51,7 +54,6 @@ def test_purchase_history_modes(spark, mid_dir, small_dir, tmp_path):
 
 
 def test_item_matrix_columns_sum_to_quantities(spark, mid_dir):
-    from pyspark.sql import functions as F
     ids = orders.item_ids(spark, mid_dir)
     m = orders.order_item_matrix(spark, mid_dir).select("order_id", sum(F.col(i) for i in ids).alias("s"))
     q = orders.orders(spark, mid_dir, "items").select(
@@ -66,3 +68,17 @@ def test_dealt_join_pairs_rows_of_crowded_keys_once(spark):
     rows = [tuple(r) for r in dealt_join(left, right, ["k"], block_rows=10).collect()]
     expected = [("hot", a, b) for a in range(70) for b in range(45)] + [("cold", 1, 1), ("cold", 1, 3)]
     assert sorted(rows) == sorted(expected)
+
+
+def test_catalogues_of_more_than_a_thousand_items(spark, small_dir, tmp_path):
+    lookup = spark.read.parquet(f"{small_dir}/item_lookup.parquet")
+    more = spark.range(1001).select(F.concat(F.lit("X"), "id").alias("item_id"), F.lit("x").alias("name"), F.lit(1.0).alias("price"))
+    lookup.unionByName(more).write.parquet(str(tmp_path / "item_lookup.parquet"))
+    some = spark.read.parquet(f"{small_dir}/purchases.parquet").limit(20)
+    some.write.parquet(str(tmp_path / "purchases.parquet"))
+    ids = some.select("order_id").distinct().count()
+    long = orders.order_items_long(spark, str(tmp_path))
+    bought = some.dropDuplicates(["order_id"]).select(F.explode("items").alias("i")).agg(F.sum("i.quantity")).first()[0]
+    assert (long.count(), long.agg(F.sum("quantity")).first()[0]) == (ids * 1013, bought)
+    assert orders.revenue_regression_metrics(spark, str(tmp_path)).first()["rows"] <= ids
+    assert len(orders.item_ids(spark, str(tmp_path))) == 1013
