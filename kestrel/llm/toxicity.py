@@ -26,7 +26,7 @@ from kestrel.llm.hashing import BYTE_VALUES, as_bytes, span_hashes
 from kestrel.llm.sampling import bounded_sample
 
 RUN = 4
-COMMON = 25
+COMMON = 12
 QUERIES = 64
 SEPARATORS = re.compile("[%s]+" % re.escape("".join(
     x for x in map(chr, range(1 << 16)) if unicodedata.category(x)[0] in "PSZC")))
@@ -226,9 +226,12 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
 
 
 @lru_cache(maxsize=1)
-def unpacked(model: bytes) -> ToxicityModel:
-    """The model, unpacked and indexed once per process."""
-    return pickle.loads(model)
+def unpacked(packed: bytes) -> ToxicityModel:
+    """The model, unpacked and indexed once per process, which stays small: the index replaces the lists."""
+    model = pickle.loads(packed)
+    model.index.tables  # built from the lists before they go
+    model.terms = model.counts = np.zeros(0, dtype=np.uint32)
+    return model
 
 
 def toxicity_column(model: bytes, text: str | Column) -> Column:
