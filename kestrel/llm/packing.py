@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -32,6 +34,19 @@ def byte_pair_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@functools.cache
+def whole_text_tokenizer(path: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside a rank file: slower, but without limits on texts."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    try:
+        return byte_pair_encoder(ranks_path).encode(text, allowed_special="all")
+    except ValueError:  # a run of several hundred thousand spaces or line breaks
+        return whole_text_tokenizer(ranks_path).encode(text, add_special_tokens=False).ids
+
+
 def assign(lengths: np.ndarray, capacity: int, linear: float = 1.0,
            quadratic: float = 1 / 256) -> list[tuple[int, int, int, int, int]]:
     """Place documents of the given lengths; returns (document, start, length, sequence, offset).
@@ -80,12 +95,11 @@ def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
         return frame, first + -(-int(lengths.sum()) // capacity)
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_pair_encoder(ranks_path)
         first = TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION
         keys, tokens, held = [], [], 0
         for batch in batches:
             for key, text in zip(batch[id_col].astype(object), batch[text_col]):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_token], dtype="<u4")
+                ids = np.array([*token_ids(text or "", ranks_path), end_token], dtype="<u4")
                 keys.append(None if pd.isna(key) else key)
                 tokens.append(ids)
                 held += len(ids)

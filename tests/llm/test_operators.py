@@ -205,6 +205,13 @@ def test_packing_keeps_every_token_once(spark, odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), f"{folder}/byte_bpe_50k.tiktoken").collect() == []
 
 
+def test_tokens_of_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "one" + " " * 1_000_000 + "two\n\n end"
+    expected = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, f"{folder}/byte_bpe_50k.tiktoken") == expected
+
+
 def test_suffix_automaton_lengths():
     words = [b"a", b"b", b"a", b"b", b"c"]
     automaton = substrings.SuffixAutomaton()
