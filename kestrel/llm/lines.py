@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.columns import unused_name
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
 from kestrel.session import new_output_dir
 
@@ -316,15 +317,16 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()
     gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
             .where("line > first or repeat"))
+    places_gone = unused_name(docs, "gone")
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
-             .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias("_gone")))
+             .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias(places_gone)))
 
     def without_gone(parts: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone")
+        places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places_gone)
         return F.array_join(F.transform(places, lambda i: parts[i]), "\n")
 
     # The one-element array names the split text, which would else be split again for every line.
     cut = F.transform(F.array(F.split(F.col(text_col), "\n")), without_gone)[0]
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(cut)
+    text = F.when(F.col(places_gone).isNull(), F.col(text_col)).otherwise(cut)
     return (docs.join(marks, id_col, "left").withColumn(text_col, text)
-            .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone"))
+            .withColumn("removed_lines", F.coalesce(F.size(places_gone), F.lit(0))).drop(places_gone))

@@ -258,6 +258,14 @@ def test_repeated_lines_in_any_order_of_documents(spark):
     assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {1: line, 5: "", 10: ""}
 
 
+def test_helper_columns_leave_columns_of_the_same_names_alone(spark):
+    line = numbers(0, 20)
+    docs = spark.createDataFrame([(1, line, 5, 6, 20), (2, line, 7, 8, 20)], "doc_id long, text string, gone int, row int, n_chars long")
+    found = lines.dedupe_lines(docs).collect()
+    assert sorted((r.doc_id, r.text, r.gone, r.row) for r in found) == [(1, line, 5, 6), (2, "", 7, 8)]
+    assert [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [(1, line, 5, 6, 20)]
+
+
 def test_repeated_lines_on_odd_rows(spark, odd_docs):
     found = [(r.doc_id, r.text, r.removed_lines, r.score) for r in lines.dedupe_lines(odd_docs).collect()]
     assert len(found) == 10 and (1, None, 0, "a") in found and (6, "", 1, "a") in found
