@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.columns import unused_name
 from kestrel.llm.decontamination import benchmark_matches
 from kestrel.llm.lines import dedupe_lines
 from kestrel.llm.packing import pack_documents
@@ -36,9 +37,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, the first by id and text; rows without an id stay."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), key))
-    copies = near_duplicates(rows, "row", shingle=4, max_bits=4).where("row != component_id").select("row").distinct()
-    kept = rows.where("row is not null").join(copies, "row", "left_anti").dropDuplicates(["row"])
+    row = unused_name(docs, "row")
+    rows = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), key))
+    copies = near_duplicates(rows, row, shingle=4, max_bits=4).where(F.col(row) != F.col("component_id")).select(row).distinct()
+    kept = rows.where(F.col(row).isNotNull()).join(copies, row, "left_anti").dropDuplicates([row])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
