@@ -84,12 +84,16 @@ def page(df: DataFrame, offset: int, size: int, order: Sequence[Column], lead: s
          name: str = "position") -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` in ``order`` with their 1-based position.
 
-    ``order`` starts with the column ``lead``, ascending and without nulls. The rows up to each of
-    some of its values are counted, and only the range of values that holds the page is looked at
-    again, until that is small. So a deep page reads and sorts no more than the first one.
+    ``order`` starts with the column ``lead``, ascending and without nulls. For a deep page the rows
+    up to each of some of its values are counted, and only the range of values that holds the page
+    is looked at again, until few rows come before the page. So a deep page sorts little more than
+    the first one.
     """
-    skipped, rows = 0, df.count()
-    while rows > PAGE_RANGE_ROWS + size:
+    skipped, rows = 0, None
+    while offset - skipped > PAGE_RANGE_ROWS:
+        rows = df.count() if rows is None else rows
+        if not rows:
+            break
         shares = [i / PAGE_CUTS for i in range(1, PAGE_CUTS)]
         cuts = sorted(set(df.select(F.percentile_approx(lead, shares)).first()[0]))
         until = df.agg(*[F.count_if(F.col(lead) <= cut) for cut in cuts]).first()
