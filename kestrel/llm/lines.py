@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.columns import unused_name
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
+from kestrel.operators.ordering import global_ordinal
 from kestrel.session import new_output_dir
 
 COUNT_BITS = 18
 WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 32, 5, 27
-LINE_BITS = 22
+LINE_BITS = 27
 TEXT_BLOCK = 1 << 20
 SEEN_SETS = 1 << 20
 COUNT_SLICES = 64
 FILTER_BITS = 22
 PARTNERS = 4
+SKETCH = ["sketch0", "sketch1", "sketch2"]
 
 
 class LineSets:
@@ -72,8 +74,8 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list]
 
 def _line_keys(ids: np.ndarray, lines: LineSets) -> np.ndarray:
     """Corpus order of lines: document id, then line, in one number."""
-    if len(ids) and (np.abs(ids).max() >= 1 << (62 - LINE_BITS) or lines.number.max(initial=0) >= 1 << LINE_BITS):
-        raise ValueError(f"line dedup takes ids below 2**{62 - LINE_BITS} and 2**{LINE_BITS} lines a document")
+    if lines.number.max(initial=0) >= 1 << LINE_BITS:
+        raise ValueError(f"a text has more than 2**{LINE_BITS} lines")
     return (ids[lines.doc] << LINE_BITS) + lines.number
 
 
@@ -139,8 +141,8 @@ def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np
     """A row for each of the rarest words of a line.
 
     Two sets of at least the similarity share one of the first size - ceil(similarity * size) + 1
-    words. Words that no other line has are left out. ``sketch`` has 64 parities of the set: two
-    sets have at least as many different words as parities. ``shape`` is the word's place in the
+    words. Words that no other line has are left out. The ``SKETCH`` columns hold 64 parities of the
+    set each: two sets have at least as many different words as parities. ``shape`` is the word's place in the
     order and, in its lower half, the size of the set. ``only`` is a bitmap of the wanted words.
     """
     tables = sets.sparkSession.sparkContext.broadcast((rarity, only))
@@ -151,7 +153,10 @@ def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np
             tokens = np.frombuffer(b"".join(batch["words"]), dtype=np.uint32).astype(np.uint64)
             size = batch["words"].str.len().to_numpy(np.int64) // 4
             first = np.cumsum(size) - size
-            sketch = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first).view(np.int64)
+            part, bit = np.divmod(tokens % np.uint64(64 * len(SKETCH)), np.uint64(64))
+            bit = np.uint64(1) << bit
+            sketch = {name: np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), first).view(np.int64)
+                      for i, name in enumerate(SKETCH)}
             # One sort of one number per word orders by line, then rarity, then word.
             key = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(WORD_BITS + RARITY_BITS), size)
             key |= (rarity[tokens >> np.uint64(WORD_BITS - COUNT_BITS)] << np.uint64(WORD_BITS)) | tokens
@@ -166,9 +171,10 @@ def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np
             line, place, token = line[keep], place[keep], token[keep]
             yield pd.DataFrame({"token": token, "set": batch["set"].to_numpy()[line],
                                 "shape": place << 32 | size[line], "line": batch["line"].to_numpy()[line],
-                                "sketch": sketch[line]})
+                                **{name: values[line] for name, values in sketch.items()}})
 
-    return sets.mapInPandas(emit, "token long, set long, shape long, line long, sketch long")
+    schema = "token long, set long, shape long, line long, " + ", ".join(f"{name} long" for name in SKETCH)
+    return sets.mapInPandas(emit, schema)
 
 
 def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
@@ -176,15 +182,16 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
     """Pairs (set, other) that share a rare word and pass the length, position and sketch filters.
 
     ``other`` comes from an earlier line. ``most`` bounds how many partners a row takes from one
-    word, the earliest lines first, since variants of a line are closest to its original; where it is reached, ``open_word`` is that word. ``only`` is a
-    bitmap of the sets that partners are wanted for.
+    word, the earliest lines first, since variants of a line are closest to its original; where it
+    is reached, ``open_word`` is that word. ``only`` is a bitmap of the sets that partners are wanted for.
     """
     wanted = rows.sparkSession.sparkContext.broadcast(only)
 
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
         """``group`` holds all rows of its words."""
         order = np.lexsort((group["line"].to_numpy(), group["token"].to_numpy()))
-        token, sets, shape, sketch = (group[x].to_numpy()[order] for x in ("token", "set", "shape", "sketch"))
+        token, sets, shape = (group[x].to_numpy()[order] for x in ("token", "set", "shape"))
+        sketches = [group[x].to_numpy()[order].view(np.uint64) for x in SKETCH]
         place, size = shape >> 32, shape & 0xFFFFFFFF
         active, taken = np.arange(len(token)), np.zeros(len(token), dtype=np.int32)
         head = np.searchsorted(token, token)
@@ -197,11 +204,13 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
             step += 1
             a, b = size[active], size[other]
             need = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
-            fits = ((np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (sets[active] != sets[other])
-                    & (np.minimum(a - place[active], b - place[other]) >= need)
-                    & (np.bitwise_count((sketch[active] ^ sketch[other]).view(np.uint64)) <= a + b - 2 * need))
-            found.append(np.column_stack([active[fits], other[fits]]))
-            taken[active[fits]] += 1
+            fits = np.flatnonzero((np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (sets[active] != sets[other])
+                                  & (np.minimum(a - place[active], b - place[other]) >= need))
+            row, partner = active[fits], other[fits]
+            odd = sum(np.bitwise_count(x[row] ^ x[partner]).astype(np.int64) for x in sketches)
+            alike = odd <= (a + b - 2 * need)[fits]
+            found.append(np.column_stack([row[alike], partner[alike]]))
+            taken[row[alike]] += 1
             if most:
                 active = active[taken[active] < most]
         row, other = np.concatenate(found).T
@@ -236,18 +245,15 @@ def set_words(sets: DataFrame, only: np.ndarray) -> DataFrame:
     return sets.select("set", "words").mapInPandas(emit, "set long, words binary")
 
 
-def repeated_sets(sets: DataFrame, pairs: DataFrame, first: DataFrame, similarity: float) -> DataFrame:
-    """The sets that have a partner of at least the exact similarity whose first line is earlier.
+def repeated_sets(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The sets that have a partner of at least the exact similarity.
 
     A set is compared with the partner that it shares most rare words with; only if that one
     is not similar, with all others.
     """
-    start = first.select(F.col("set").alias("other"), F.col("first").alias("other_first"))
-    earlier = (pairs.groupBy("set", "other").agg(F.count("*").alias("shared")).join(first, "set")
-               .join(start, "other").where("other_first < first").select("set", "other", "shared").checkpoint())
-    wanted = earlier.select("set").union(earlier.select("other")).distinct()
-    words = (set_words(sets, bitmap(wanted)).join(wanted, "set")
-             .groupBy("set").agg(F.first("words").alias("words")).checkpoint())
+    counted = pairs.groupBy("set", "other").agg(F.count("*").alias("shared")).checkpoint()
+    wanted = counted.select("set").union(counted.select("other")).distinct()
+    words = set_words(sets, bitmap(wanted)).join(wanted, "set").checkpoint()
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -263,9 +269,9 @@ def repeated_sets(sets: DataFrame, pairs: DataFrame, first: DataFrame, similarit
                 .join(words.select(F.col("set").alias("other"), F.col("words").alias("b")), "other")
                 .where(alike("a", "b")).select("set").distinct())
 
-    best = earlier.groupBy("set").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+    best = counted.groupBy("set").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
     found = similar(best).checkpoint()
-    rest = earlier.join(found, "set", "left_anti").join(best, ["set", "other"], "left_anti")
+    rest = counted.join(found, "set", "left_anti").join(best, ["set", "other"], "left_anti")
     return found.union(similar(rest)).checkpoint()
 
 
@@ -288,38 +294,46 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A line goes if an earlier line of the corpus (by document id, then place) has a word set of
     at least the given Jaccard similarity, whether that line stays or not. Lines of fewer than
     ``min_words`` words stay. Null texts stay null; a document may be left with an empty text.
+    Ids may be any whole numbers of 64 bits. A text of over 134 million lines stops the job.
     Rows with a null id are passed on as they are, and rows that share an id count as one
     document. A column named ``removed_lines`` is replaced.
     """
     spark = docs.sparkSession
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+    # Ids too large to share a number with the line, such as hashes, are replaced by their places in order.
+    places = None
+    if high is not None and max(-low, high) >> (62 - LINE_BITS):
+        places = global_ordinal(rows.select("doc_id").distinct(), [F.col("doc_id")], "place").checkpoint()
+        rows = rows.join(places, "doc_id").select(F.col("place").alias("doc_id"), "text")
     with shuffles_dropped_after_use(spark):
         path = new_output_dir(spark, "line_sets")
         lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
         scanned = spark.read.parquet(path)
         lines = scanned.where("slice < 0").select("set", "line")
         rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
-        sets = scanned.where("words is not null").select("set", "words")
         first = lines.groupBy("set").agg(F.min("line").alias("first")).checkpoint()
 
         # Each task kept a set at the first line it met, which need not be the first of the corpus.
-        ordered = (sets.join(first.withColumnRenamed("first", "line"), "set")
+        ordered = (scanned.where("words is not null").select("set", "words").join(first.withColumnRenamed("first", "line"), "set")
                    .dropDuplicates(["set"]).checkpoint())
 
         pairs = candidate_pairs(prefix_rows(ordered, rarity, similarity), similarity, PARTNERS).checkpoint()
-        repeats = repeated_sets(sets, pairs, first, similarity)
+        repeats = repeated_sets(ordered, pairs, similarity)
         # Sets with untried partners and no earlier similar one so far are compared with all of them.
         untried = pairs.where("open_word is not null").join(repeats, "set", "left_anti").checkpoint()
         if not untried.isEmpty():
             again = prefix_rows(ordered, rarity, similarity, bitmap(untried.select("open_word").distinct()))
             rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
                     .join(untried.select("set").distinct(), "set").checkpoint())
-            repeats = repeats.union(repeated_sets(sets, rest, first, similarity)).distinct()
+            repeats = repeats.union(repeated_sets(ordered, rest, similarity)).distinct()
     gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
             .where("line > first or repeat"))
     places_gone = unused_name(docs, "gone")
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
              .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias(places_gone)))
+    if places:
+        marks = marks.join(places, marks[id_col] == places["place"]).select(places["doc_id"].alias(id_col), places_gone)
 
     def without_gone(parts: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places_gone)

@@ -258,6 +258,20 @@ def test_repeated_lines_in_any_order_of_documents(spark):
     assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {1: line, 5: "", 10: ""}
 
 
+def test_repeated_lines_with_ids_of_64_bits(spark):
+    line, near = numbers(0, 20), numbers(0, 19) + " other"
+    docs = spark.createDataFrame([(2**63 - 1, line), (2**41, f"{near}\nshort"), (-2**63, line), (7, None)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {-2**63: line, 2**41: "short", 2**63 - 1: "", 7: None}
+
+
+def test_lines_just_below_the_similarity_stay(spark):
+    """Lines made from one pattern: two words in eight differ, or one in twenty."""
+    rows = [(i, f"the price of item n{i} is {i} euro today") for i in range(300)]
+    rows += [(1000 + i, f"{numbers(0, 19)} n{i}") for i in range(300)]
+    found = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(1001, 1300))
+
+
 def test_helper_columns_leave_columns_of_the_same_names_alone(spark):
     line = numbers(0, 20)
     docs = spark.createDataFrame([(1, line, 5, 6, 20), (2, line, 7, 8, 20)], "doc_id long, text string, gone int, row int, n_chars long")
