@@ -122,12 +122,18 @@ def word_rarity(counts: DataFrame) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(total, 1)), (1 << RARITY_BITS) - 1).astype(np.uint64)
 
 
+def bitmap_place(values: np.ndarray) -> np.ndarray:
+    """Where a bitmap holds the bit of a word or of a line, whose document counts 31 times."""
+    return (values + 31 * (values >> LINE_BITS)) & ((1 << FILTER_BITS) - 1)
+
+
 def bitmap(values: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit for the lowest bits of each value of the only column.
+    """A bitmap of fixed size with a bit set at the ``bitmap_place`` of each value of the only column.
 
     It lets a scan leave out most rows that a later join would drop.
     """
-    bit = F.col(values.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    value = F.col(values.columns[0])
+    bit = (value + 31 * F.shiftright(value, LINE_BITS)).bitwiseAND((1 << FILTER_BITS) - 1) + 1
     rows = (values.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
     out = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -138,7 +144,7 @@ def bitmap(values: DataFrame) -> np.ndarray:
 
 
 def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np.ndarray | None = None) -> DataFrame:
-    """A row for each of the rarest words of a line.
+    """A row for each of the rarest words of a set.
 
     Two sets of at least the similarity share one of the first size - ceil(similarity * size) + 1
     words. Words that no other line has are left out. The ``SKETCH`` columns hold 64 parities of the
@@ -167,13 +173,13 @@ def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np
             token = tokens[first[line] + place]
             keep = rarity[token >> (WORD_BITS - COUNT_BITS)] > 0
             if only is not None:
-                keep &= only[token & ((1 << FILTER_BITS) - 1)]
+                keep &= only[bitmap_place(token)]
             line, place, token = line[keep], place[keep], token[keep]
             yield pd.DataFrame({"token": token, "set": batch["set"].to_numpy()[line],
-                                "shape": place << 32 | size[line], "line": batch["line"].to_numpy()[line],
+                                "shape": place << 32 | size[line],
                                 **{name: values[line] for name, values in sketch.items()}})
 
-    schema = "token long, set long, shape long, line long, " + ", ".join(f"{name} long" for name in SKETCH)
+    schema = "token long, set long, shape long, " + ", ".join(f"{name} long" for name in SKETCH)
     return sets.mapInPandas(emit, schema)
 
 
@@ -181,7 +187,7 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
                     only: np.ndarray | None = None) -> DataFrame:
     """Pairs (set, other) that share a rare word and pass the length, position and sketch filters.
 
-    ``other`` comes from an earlier line. ``most`` bounds how many partners a row takes from one
+    ``other`` is the earlier one. ``most`` bounds how many partners a row takes from one
     word, the earliest lines first, since variants of a line are closest to its original; where it
     is reached, ``open_word`` is that word. ``only`` is a bitmap of the sets that partners are wanted for.
     """
@@ -189,14 +195,14 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
 
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
         """``group`` holds all rows of its words."""
-        order = np.lexsort((group["line"].to_numpy(), group["token"].to_numpy()))
+        order = np.lexsort((group["set"].to_numpy(), group["token"].to_numpy()))
         token, sets, shape = (group[x].to_numpy()[order] for x in ("token", "set", "shape"))
         sketches = [group[x].to_numpy()[order].view(np.uint64) for x in SKETCH]
         place, size = shape >> 32, shape & 0xFFFFFFFF
         active, taken = np.arange(len(token)), np.zeros(len(token), dtype=np.int32)
         head = np.searchsorted(token, token)
         if wanted.value is not None:
-            active = active[wanted.value[sets & ((1 << FILTER_BITS) - 1)]]
+            active = active[wanted.value[bitmap_place(sets)]]
         found, step = [np.zeros((0, 2), dtype=np.int64)], 0
         while len(active):
             active = active[head[active] + step < active]
@@ -240,7 +246,7 @@ def set_words(sets: DataFrame, only: np.ndarray) -> DataFrame:
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[wanted.value[batch["set"].to_numpy() & ((1 << FILTER_BITS) - 1)]]
+            yield batch[wanted.value[bitmap_place(batch["set"].to_numpy())]]
 
     return sets.select("set", "words").mapInPandas(emit, "set long, words binary")
 
@@ -302,10 +308,10 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
     # Ids too large to share a number with the line, such as hashes, are replaced by their places in order.
-    places = None
+    order = None
     if high is not None and max(-low, high) >> (62 - LINE_BITS):
-        places = global_ordinal(rows.select("doc_id").distinct(), [F.col("doc_id")], "place").checkpoint()
-        rows = rows.join(places, "doc_id").select(F.col("place").alias("doc_id"), "text")
+        order = global_ordinal(rows.select("doc_id").distinct(), [F.col("doc_id")], "place").checkpoint()
+        rows = rows.join(order, "doc_id").select(F.col("place").alias("doc_id"), "text")
     with shuffles_dropped_after_use(spark):
         path = new_output_dir(spark, "line_sets")
         lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
@@ -315,8 +321,11 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         first = lines.groupBy("set").agg(F.min("line").alias("first")).checkpoint()
 
         # Each task kept a set at the first line it met, which need not be the first of the corpus.
-        ordered = (scanned.where("words is not null").select("set", "words").join(first.withColumnRenamed("first", "line"), "set")
-                   .dropDuplicates(["set"]).checkpoint())
+        # From here on, a set goes by the number of its first line.
+        path = new_output_dir(spark, "first_lines")
+        (scanned.where("words is not null").select("set", "words").dropDuplicates(["set"]).join(first, "set")
+         .select(F.col("first").alias("set"), "words").write.option("compression", "zstd").parquet(path))
+        ordered = spark.read.schema("set long, words binary").parquet(path)
 
         pairs = candidate_pairs(prefix_rows(ordered, rarity, similarity), similarity, PARTNERS).checkpoint()
         repeats = repeated_sets(ordered, pairs, similarity)
@@ -327,13 +336,13 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
                     .join(untried.select("set").distinct(), "set").checkpoint())
             repeats = repeats.union(repeated_sets(ordered, rest, similarity)).distinct()
-    gone = (lines.join(first, "set").join(repeats.withColumn("repeat", F.lit(True)), "set", "left")
+    gone = (lines.join(first, "set").join(repeats.select(F.col("set").alias("first"), F.lit(True).alias("repeat")), "first", "left")
             .where("line > first or repeat"))
     places_gone = unused_name(docs, "gone")
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))
              .agg(F.collect_set(F.col("line").bitwiseAND((1 << LINE_BITS) - 1).cast("int")).alias(places_gone)))
-    if places:
-        marks = marks.join(places, marks[id_col] == places["place"]).select(places["doc_id"].alias(id_col), places_gone)
+    if order:
+        marks = marks.join(order, marks[id_col] == order["place"]).select(order["doc_id"].alias(id_col), places_gone)
 
     def without_gone(parts: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places_gone)
