@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import running_total
+from kestrel.session import new_output_dir
 
 _VECTOR_JSON = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
@@ -42,6 +43,18 @@ def hash_split(df: DataFrame, seed: int, weights: Sequence[float], *keys) -> lis
     return [tagged.filter(F.col("_side") == n).drop("_side") for n in names]
 
 
+def stored_model(spark: SparkSession, model, path: str | None = None):
+    """``model`` written to ``path`` and read back, ready to score rows.
+
+    A freshly fitted classifier carries its training summary, and with it the session, into the
+    tasks that score. Once any job has observed metrics, that session can no longer be sent. The
+    stored model has the same parameters and no summary.
+    """
+    path = path or new_output_dir(spark, "fitted_models")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def sparse_entries(vector_col: str) -> Column:
     """The active (index, value) pairs of an ML vector column, as an array of structs."""
     parsed = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_JSON)["v"]

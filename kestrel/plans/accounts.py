@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.ml import confusion_metrics, exact_auc, hash_unit, split_side
+from kestrel.operators.ml import confusion_metrics, exact_auc, hash_unit, split_side, stored_model
 from kestrel.operators.ordering import global_ordinal, top_n
 from kestrel.operators.stats import exact_median
 from kestrel.session import new_output_dir
@@ -113,7 +113,7 @@ def churn_categorical_model(spark: SparkSession, data_dir: str, seed: int = DEFA
     train, test = _split(rows, seed)
     out = table_dir or new_output_dir(spark, "churn_holdout")
     probability = vector_to_array("probability")[1]
-    (pipeline.fit(train).transform(test).select(
+    (stored_model(spark, pipeline.fit(train)).transform(test).select(
         "account_id", "state", F.col("churn").cast("int").alias("label"), probability.alias("probability"),
         (probability >= 0.5).cast("int").alias("prediction")).write.parquet(f"{out}/scores"))
     scores = spark.read.parquet(f"{out}/scores")
@@ -130,7 +130,7 @@ def churn_holdout_auc(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     side of the seeded split and scored on the 30% side."""
     data = labelled(spark, data_dir)
     train, test = _split(data, seed)
-    scored = _churn_classifier().fit(train).transform(test)
+    scored = stored_model(spark, _churn_classifier().fit(train)).transform(test)
     return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                          metricName="areaUnderROC").evaluate(scored)
 
@@ -144,8 +144,7 @@ def churn_scoring(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     out = model_dir or new_output_dir(spark, "churn_model")
     write_report(spark, f"{out}/report", {"holdout_auc": churn_holdout_auc(spark, data_dir, seed)})
     data = labelled(spark, data_dir).persist()
-    model = _churn_classifier().fit(data)
-    model.write().save(f"{out}/model")
+    model = stored_model(spark, _churn_classifier().fit(data), f"{out}/model")
     data.unpersist()
     new = complete(accounts(spark, data_dir)).filter(F.col("churn").isNull())
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(new))
@@ -216,7 +215,7 @@ def churn_tree_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     }
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
     test_rows = test.count()
-    results = [(name, float(evaluator.evaluate(m.fit(train).transform(test))), test_rows)
+    results = [(name, float(evaluator.evaluate(stored_model(spark, m.fit(train)).transform(test))), test_rows)
                for name, m in models.items()]
     for d in (train, test, data):
         d.unpersist()

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kestrel.plans import accounts, accounts_sql
@@ -104,3 +105,20 @@ def test_categorical_model_scores_accounts_of_rare_states(spark, mid_dir, tmp_pa
     positive, negative = ([r.probability for r in rows if r.label == x] for x in (1, 0))
     wins = sum((p > q) + (p == q) / 2 for p in positive for q in negative)
     assert auc >= 0.8 and abs(auc - wins / len(positive) / len(negative)) < 1e-9
+
+
+def test_classifiers_score_in_a_session_with_observed_metrics(spark, tmp_path):
+    n = F.col("id")
+    # Made-up accounts: those with many sites leave, every tenth has no label yet.
+    spark.range(400).select(
+        n.alias("account_id"), F.lit("A. Name").alias("names"), (20.0 + n % 37).alias("age"),
+        (5000.0 + n % 101).alias("total_purchase"), (n % 2).cast("int").alias("account_manager"),
+        (1.0 + n % 7).alias("years"), (4.0 + n % 11).alias("num_sites"), F.lit("1 Road\nTown, QA 1").alias("location"),
+        F.lit("Company").alias("company"), F.when(n % 10 != 0, (n % 11 + n % 3 > 7).cast("int")).alias("churn"),
+    ).write.parquet(str(tmp_path / "account_churn.parquet"))
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert accounts.churn_scoring(spark, str(tmp_path)).where("probability between 0 and 1").count() == 40
+    assert len(accounts.churn_tree_models(spark, str(tmp_path)).collect()) == 3
+    assert accounts.churn_categorical_model(spark, str(tmp_path)).count() > 50
