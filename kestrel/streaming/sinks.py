@@ -93,6 +93,8 @@ class KeyedLogSink:
 
 # Key ranges listed one by one in the existence check; beyond this, one overall range.
 MAX_RANGES = 1000
+# Neighbouring positions of a sequence that are appended to the same file.
+POSITIONS_PER_FILE = 1 << 16
 
 
 def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
@@ -103,6 +105,8 @@ def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence
     sequence (topic and bus partition). Only the target's key columns are read, filtered
     to each sequence's position range in the batch, so with the target partitioned by the
     sequence columns the check touches only the folders and row groups that can overlap.
+    A partitioned append puts neighbouring positions into one file, so the files per append
+    follow from the positions and not from the number of tasks.
     """
     keys = list(keys)
     groups, last = keys[:-1], keys[-1]
@@ -124,6 +128,8 @@ def append_new(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence
         # The batch's schema is given: a folder holding only empty appends has no file to infer from.
         existing = spark.read.schema(rows.schema).parquet(target).select(*keys).filter(cond)
         rows = rows.join(existing, keys, "left_anti")
+    if partition_by:
+        rows = rows.repartition(*partition_by, F.floor(F.col(last) / POSITIONS_PER_FILE))
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.sources.envelopes import distinct_messages, split_envelopes
 from kestrel.streaming import envelopes as env_stream
@@ -120,3 +121,15 @@ def test_append_new_is_idempotent(spark, tmp_path):
     append_new(spark, later, target, keys, partition_by=["topic", "partition"])
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(target).select(*keys, "v").collect())
     assert got == [("a", 0, 1, "x"), ("a", 0, 2, "w"), ("a", 1, 1, "y"), ("b", 0, 5, "z")]
+
+
+def test_appended_files_follow_from_positions_not_tasks(spark, tmp_path):
+    from kestrel.streaming.sinks import append_new
+    n = F.col("id")
+    rows = spark.range(4000).repartition(16).select(
+        F.when(n % 2 == 0, "a").otherwise("b").alias("topic"), (n % 4 > 1).cast("int").alias("partition"),
+        n.alias("offset"), F.lit("x").alias("v"))
+    target = str(tmp_path / "t")
+    append_new(spark, rows, target, ["topic", "partition", "offset"], partition_by=["topic", "partition"])
+    found = spark.read.parquet(target)
+    assert found.count() == 4000 and len(found.inputFiles()) == 4
