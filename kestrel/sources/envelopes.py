@@ -27,8 +27,8 @@ def _json_type(value: F.Column, path: str) -> F.Column:
     return F.schema_of_variant(F.variant_get(value, path, "variant"))
 
 
-def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decoded events, quarantined messages) of a batch or a stream of envelopes.
+def parse_envelopes(envelopes: DataFrame) -> DataFrame:
+    """The decoded ``event`` of each envelope of a batch or a stream, or its ``raw_value`` without one.
 
     Each value is parsed once into a VARIANT, which keeps every JSON value's own type, so
     a number where a string is required, or a fraction where an integer is, is rejected
@@ -52,8 +52,7 @@ def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     def get(path: str, type_: str) -> F.Column:
         return F.try_variant_get(v, path, type_)
 
-    decoded = parsed.filter("_valid").select(
-        "topic", "partition", "offset",
+    event = F.struct(
         F.timestamp_millis("timestamp").alias("arrival_ts"),
         get("$.user_id", "string").alias("user_id"), get("$.event_name", "string").alias("event_name"),
         F.timestamp_micros(get("$.event_timestamp", "bigint")).alias("event_ts"),
@@ -62,9 +61,19 @@ def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
         get("$.ecommerce.purchase_revenue_in_usd", "double").alias("revenue"),
         F.coalesce(F.array_size(get("$.items", "array<variant>")), F.lit(0)).cast("int").alias("item_count"),
     )
-    quarantined = parsed.filter(~F.col("_valid")).select(
-        "topic", "partition", "offset", "timestamp", F.col("value").alias("raw_value"))
-    return decoded, quarantined
+    return parsed.select(*MESSAGE_KEY, "timestamp", F.when(F.col("_valid"), event).alias("event"),
+                         F.when(~F.col("_valid"), F.col("value")).alias("raw_value"))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decoded events, quarantined messages) of parsed envelopes."""
+    return (parsed.filter(F.col("event").isNotNull()).select(*MESSAGE_KEY, "event.*"),
+            parsed.filter(F.col("event").isNull()).select(*MESSAGE_KEY, "timestamp", "raw_value"))
+
+
+def split_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decoded events, quarantined messages) of a batch or a stream of envelopes."""
+    return split_parsed(parse_envelopes(envelopes))
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:

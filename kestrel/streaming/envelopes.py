@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.sources.envelopes import (DECODED_COLUMNS, ENVELOPE_DDL, MESSAGE_KEY, distinct_messages,
-                                      split_envelopes)
+                                      parse_envelopes, split_parsed)
 from kestrel.streaming.sinks import KeyedLogSink, append_new
 
 DECODED_DDL = ("topic string, partition int, offset bigint, arrival_ts timestamp, user_id string, "
@@ -31,8 +31,9 @@ def run_envelope_ingest(spark: SparkSession, source: str, out: str, checkpoint:
     """Decode newly landed envelopes into ``out/events``; invalid ones into ``out/quarantine``."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        messages = distinct_messages(batch).persist()
-        decoded, quarantined = split_envelopes(messages)
+        # Both tables, and the look for messages that are already there, read the same parse.
+        messages = parse_envelopes(distinct_messages(batch)).persist()
+        decoded, quarantined = split_parsed(messages)
         # Both tables are partitioned by topic and bus partition, the sequence of the offsets.
         append_new(batch.sparkSession, decoded.select(*DECODED_COLUMNS), f"{out}/events", MESSAGE_KEY,
                    partition_by=["topic", "partition"])

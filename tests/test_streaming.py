@@ -133,3 +133,29 @@ def test_appended_files_follow_from_positions_not_tasks(spark, tmp_path):
     append_new(spark, rows, target, ["topic", "partition", "offset"], partition_by=["topic", "partition"])
     found = spark.read.parquet(target)
     assert found.count() == 4000 and len(found.inputFiles()) == 4
+
+
+def test_ingest_parses_each_message_once(spark, tmp_path, monkeypatch):
+    # Made-up messages; every tenth is broken.
+    text = F.when(F.col("id") % 10 == 0, "{broken").otherwise('{"user_id":"u","event_name":"view","event_timestamp":5}')
+    source = str(tmp_path / "source")
+    spark.range(500).select(
+        F.lit("k").cast("binary").alias("key"), F.col("id").alias("offset"), F.lit(0).alias("partition"),
+        F.lit(5).cast("bigint").alias("timestamp"), F.lit("t").alias("topic"), text.cast("binary").alias("value"),
+    ).coalesce(1).write.parquet(source)
+    parsed, parse = spark.sparkContext.accumulator(0), env_stream.parse_envelopes
+
+    def counted(envelopes):
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+        out = parse(envelopes)
+        return out.mapInArrow(count, out.schema)
+
+    monkeypatch.setattr(env_stream, "parse_envelopes", counted)
+    out = str(tmp_path / "out")
+    env_stream.run_envelope_ingest(spark, source, out, str(tmp_path / "ckpt"))
+    assert env_stream.decoded_table(spark, out).count() == 450
+    assert spark.read.parquet(f"{out}/quarantine").count() == 50
+    assert parsed.value == 500
