@@ -2,14 +2,14 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors over all terms: whole words,
 and overlapping runs of characters, which catch endings and reach every part of a text in
-scripts without spaces. A term weighs more the better it tells the labels apart. Terms that
-many examples have lie in a dense matrix, all others in an inverted index.
+scripts without spaces. A term weighs more the better it tells the labels apart. An upper bound
+of every cosine, from one matrix product, tells which examples need not be compared.
 """
 
 from __future__ import annotations
 
 import pickle
-import re
+import sys
 import unicodedata
 import zlib
 from dataclasses import dataclass
@@ -22,14 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.calibration import fit_logistic, sigmoid
-from kestrel.llm.hashing import BYTE_VALUES, as_bytes, span_hashes
+from kestrel.llm.hashing import BYTE_VALUES, as_bytes, distinct, span_hashes
 from kestrel.llm.sampling import bounded_sample
 
 RUN = 4
-COMMON = 12
-QUERIES = 64
-SEPARATORS = re.compile("[%s]+" % re.escape("".join(
-    x for x in map(chr, range(1 << 16)) if unicodedata.category(x)[0] in "PSZC")))
+SINGLE, SHARED = 3072, 2048
+MORE = 5
+ROUNDING = 1e-4
+QUERIES = 256
+SEPARATORS = np.zeros(sys.maxunicode + 1, dtype=bool)
+SEPARATORS[:1 << 16] = [unicodedata.category(chr(x))[0] in "PSZC" for x in range(1 << 16)]
+
+
+def spaced(text: str) -> str:
+    """The text in lower case between two spaces, each run of separators in it a single space."""
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), dtype=np.uint32)
+    gap = SEPARATORS[codes]
+    keep = np.append(True, ~(gap[1:] & gap[:-1]))
+    return np.where(gap, np.uint32(0x20), codes)[keep].tobytes().decode("utf-32-le")
 
 
 def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -38,10 +48,10 @@ def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Terms are the words and all runs of four characters; for characters of three or more bytes,
     which scripts without spaces have, also all pairs.
     """
-    plain = SEPARATORS.sub(" ", (text or "").lower()).strip()
-    if not plain:
+    plain = spaced(text or "")
+    if plain == " ":
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    raw = as_bytes(f" {plain} ")
+    raw = as_bytes(plain)
     letters = np.append(np.flatnonzero((raw & 0xC0) != 0x80), len(raw))
     spaces = np.flatnonzero(raw == 0x20)
     wide = raw[letters[:-1]] >= 0xE0
@@ -52,7 +62,12 @@ def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ExampleIndex:
-    """Finds the unit vectors of largest cosine. The search tables are built when first used."""
+    """Finds the unit vectors of largest cosine. The search tables are built when first used.
+
+    Every term belongs to a group: the terms of most weight have one each, all others share the
+    rest. No weight is negative, so the products of two vectors' lengths within each group add up
+    to at least their cosine. Only rows that come high enough by this bound are compared term by term.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         self.n_terms = n_terms
@@ -65,45 +80,48 @@ class ExampleIndex:
         return self.terms[part], self.weights[part]
 
     @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each term's row in the dense matrix or -1, the matrix, and the other terms' posting lists."""
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's group, and the length of every vector within every group."""
         n = len(self.first) - 1
-        rows = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.first))
-        found = np.bincount(self.terms, minlength=self.n_terms)
-        common = found * COMMON > n
-        place = np.where(common, np.cumsum(common) - 1, -1)
-        dense = np.zeros((np.count_nonzero(common), n), dtype=np.float32)
-        often = common[self.terms]
-        dense[place[self.terms[often]], rows[often]] = self.weights[often]
-        rare = np.flatnonzero(~often)
-        rare = rare[np.argsort(self.terms[rare], kind="stable")]
-        bounds = np.concatenate([[0], np.cumsum(np.where(common, 0, found))])
-        return place, dense, bounds, rows[rare], self.weights[rare]
+        heaviest = np.argsort(-np.bincount(self.terms, self.weights.astype(np.float64) ** 2, self.n_terms), kind="stable")
+        group = np.empty(self.n_terms, dtype=np.int32)
+        group[heaviest] = np.where(np.arange(self.n_terms) < SINGLE, np.arange(self.n_terms),
+                                   SINGLE + np.arange(self.n_terms) % SHARED)
+        lengths = np.zeros((SINGLE + SHARED, n), dtype=np.float32)
+        for row in range(n):
+            lengths[:, row] = self.group_lengths(group, *self.vector(row))
+        return group, lengths
+
+    @staticmethod
+    def group_lengths(group: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.bincount(group[terms], weights.astype(np.float64) ** 2, SINGLE + SHARED))
+
+    def cosines(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Exact cosines of some rows with a query that has a weight for every term."""
+        return np.array([query.take(self.terms[a:b]) @ self.weights[a:b].astype(np.float64)
+                         for a, b in zip(self.first[rows].tolist(), self.first[rows + 1].tolist())])
 
     def nearest_to_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the k rows of largest cosine above 0 and their cosines, largest first."""
-        place, dense, bounds, rows, weights = self.tables
-        asked = np.zeros((len(queries), len(dense)), dtype=np.float32)
-        for i, (terms, own) in enumerate(queries):
-            common = place[terms] >= 0
-            asked[i, place[terms[common]]] = own[common]
-        scores = asked @ dense
+        group, lengths = self.tables
+        asked = np.zeros((len(queries), len(lengths)), dtype=np.float32)
+        for i, query in enumerate(queries):
+            asked[i] = self.group_lengths(group, *query)
         full = np.zeros(self.n_terms)
         out = []
-        for score, (terms, own) in zip(scores, queries):
-            rare = place[terms] < 0
-            start, size = bounds[terms[rare]], bounds[terms[rare] + 1] - bounds[terms[rare]]
-            at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-            score = score + np.bincount(rows[at], weights=weights[at] * np.repeat(own[rare], size), minlength=len(score))
-            # Rounding may swap close rows, so all that come near the k-th are computed again.
-            least = np.partition(score, -k)[-k] if len(score) > k else 0.0
-            close = np.flatnonzero((score > 0) & (score >= least - 1e-5))
+        for bound, (terms, own) in zip(asked @ lengths, queries):
             full[terms] = own
-            exact = np.array([full[self.terms[a:b]] @ self.weights[a:b].astype(np.float64)
-                              for a, b in zip(self.first[close], self.first[close + 1])])
+            # Of some promising rows, the k-th largest cosine is one that all of the k nearest reach.
+            tried = np.argpartition(bound, -k - MORE)[-k - MORE:] if len(bound) > k + MORE else np.arange(len(bound))
+            found = self.cosines(full, tried)
+            least = np.partition(found, -k)[-k] if len(found) > k else 0.0
+            bound[tried] = 0
+            close = np.flatnonzero((bound > 0) & (bound >= least - ROUNDING))
+            rows, exact = np.append(tried, close), np.append(found, self.cosines(full, close))
             full[terms] = 0
-            top = np.lexsort((close, -exact))[:k]
-            out.append((close[top], exact[top]))
+            top = np.lexsort((rows, -exact))[:k]
+            top = top[exact[top] > 0]
+            out.append((rows[top], exact[top]))
         return out
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,14 +197,15 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     sizes = np.array([len(t) for t, _ in bags], dtype=np.int64)
     every = np.concatenate([t for t, _ in bags] or [np.zeros(0, np.uint64)])
     counts = np.concatenate([c for _, c in bags] or [np.zeros(0)]).astype(np.uint32)
-    marked = np.repeat(labels, sizes)
-    terms, inverse, df = np.unique(every, return_inverse=True, return_counts=True)
-    ones = np.bincount(inverse, weights=marked, minlength=len(terms))
+    terms = distinct(every)
+    del every
+    places = np.concatenate([np.searchsorted(terms, t).astype(np.int32) for t, _ in bags] or [np.zeros(0, np.int32)])
+    df = np.bincount(places, minlength=len(terms))
+    ones = np.bincount(places, weights=np.repeat(labels, sizes), minlength=len(terms))
     rate = labels.mean() if n else 0.0
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
-    model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, sizes, inverse.astype(np.int32), counts)
-    del every, marked, inverse
+    model = ToxicityModel(terms, (1 + np.log(max(n, 1) / df)) * (1 + chi2), ids, labels, sizes, places, counts)
     silent = sizes == 0
     model.base_rate = float((labels[silent].sum() + rate) / (silent.sum() + 1))
     votes, truth = [], []
@@ -217,6 +236,7 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
               .select("id", "label", "bag.terms", "bag.counts"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        unpacked.cache_clear()  # a model this process used before would take up memory
         rows = rows.sort_values("id")
         bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in zip(rows["terms"], rows["counts"])]
         return pd.DataFrame({"model": [pickle.dumps(train(rows["id"].to_numpy(), bags, rows["label"].to_numpy()))]})

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -135,6 +136,34 @@ def test_example_search_is_exact():
         assert np.allclose(cosines, expected[expected > 0])
 
 
+def test_example_search_compares_few_rows(monkeypatch):
+    rng = np.random.default_rng(4)
+    n_terms = toxicity.SINGLE + 4 * toxicity.SHARED
+    dense = np.zeros((600, n_terms))
+    for row, theme in zip(dense, np.arange(600) % 30):
+        row[np.append(rng.integers(0, n_terms, 100), theme * 300 + rng.integers(0, 300, 200))] = rng.random(300)
+    dense = (dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32)
+    index = toxicity.ExampleIndex([(np.flatnonzero(v), v[v > 0]) for v in dense], n_terms)
+    compared, cosines = [], index.cosines
+    monkeypatch.setattr(index, "cosines", lambda query, rows: compared.append(len(rows)) or cosines(query, rows))
+    found = index.nearest_to_each([index.vector(i) for i in range(50)], 10)
+    for query, (rows, near) in zip(dense.astype(np.float64), found):
+        every = dense @ query
+        assert np.allclose(near, np.sort(every)[::-1][:10]) and np.allclose(every[rows], near)
+    assert sum(compared) < 50 * 60
+
+
+def test_toxicity_training_takes_little_memory():
+    rng = np.random.default_rng(5)
+    terms = [np.unique(rng.integers(0, 1 << 18, 20000, dtype=np.uint64)) for _ in range(60)]
+    tracemalloc.start()
+    try:
+        toxicity.train(np.arange(60), [(t, np.ones(len(t), np.uint32)) for t in terms], np.tile([0.0, 1.0], 30))
+        assert tracemalloc.get_traced_memory()[1] < 56 * sum(map(len, terms))
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_with_as_many_toxic_as_clean_examples(spark):
     rows = [(i, f"{numbers(7 * i, 9)} {'idiot' if i % 2 else 'friend'} {numbers(5 * i, 9)}", i % 2) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
