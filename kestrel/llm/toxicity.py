@@ -83,7 +83,10 @@ class ExampleIndex:
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Each term's group, and the length of every vector within every group."""
         n = len(self.first) - 1
-        heaviest = np.argsort(-np.bincount(self.terms, self.weights.astype(np.float64) ** 2, self.n_terms), kind="stable")
+        total = np.zeros(self.n_terms)
+        for terms, weights in map(self.vector, range(n)):
+            total[terms] += weights.astype(np.float64) ** 2
+        heaviest = np.argsort(-total, kind="stable")
         group = np.empty(self.n_terms, dtype=np.int32)
         group[heaviest] = np.where(np.arange(self.n_terms) < SINGLE, np.arange(self.n_terms),
                                    SINGLE + np.arange(self.n_terms) % SHARED)
@@ -248,9 +251,11 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
 @lru_cache(maxsize=1)
 def unpacked(packed: bytes) -> ToxicityModel:
     """The model, unpacked and indexed once per process, which stays small: the index replaces the lists."""
+    unpacked.cache_clear()  # the model before it need not stay beside this one
     model = pickle.loads(packed)
-    model.index.tables  # built from the lists before they go
+    index = model.index  # built from the lists before they go
     model.terms = model.counts = np.zeros(0, dtype=np.uint32)
+    index.tables  # built now, when there is room
     return model
 
 

@@ -6,7 +6,9 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+import pickle
 import tracemalloc
+import weakref
 
 import numpy as np
 import pytest
@@ -164,6 +166,14 @@ def test_toxicity_training_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_a_process_holds_one_toxicity_model_at_a_time(monkeypatch):
+    bags = [toxicity.text_terms(numbers(i, 20)) for i in range(20)]
+    one, other = (pickle.dumps(toxicity.train(np.arange(i, i + 20), bags, np.tile([0.0, 1.0], 10))) for i in (0, 100))
+    earlier, loads, held = weakref.ref(toxicity.unpacked(one)), pickle.loads, []
+    monkeypatch.setattr(toxicity.pickle, "loads", lambda packed: held.append(earlier()) or loads(packed))
+    assert toxicity.unpacked(other).ids[0] == 100 and held == [None]
+
+
 def test_toxicity_with_as_many_toxic_as_clean_examples(spark):
     rows = [(i, f"{numbers(7 * i, 9)} {'idiot' if i % 2 else 'friend'} {numbers(5 * i, 9)}", i % 2) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
