@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.columns import unused_name
 from kestrel.llm.hashing import BYTE_VALUES, SPACES, distinct, mix, span_hashes, word_spans
 from kestrel.operators.ordering import global_ordinal
-from kestrel.session import new_output_dir
+from kestrel.session import new_output_dir, remove_output_dir
 
 COUNT_BITS = 18
 WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 32, 5, 27
@@ -313,9 +313,9 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         order = global_ordinal(rows.select("doc_id").distinct(), [F.col("doc_id")], "place").checkpoint()
         rows = rows.join(order, "doc_id").select(F.col("place").alias("doc_id"), "text")
     with shuffles_dropped_after_use(spark):
-        path = new_output_dir(spark, "line_sets")
-        lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(path)
-        scanned = spark.read.parquet(path)
+        scan = new_output_dir(spark, "line_sets")
+        lines_and_counts(rows, min_words).write.option("compression", "zstd").parquet(scan)
+        scanned = spark.read.parquet(scan)
         lines = scanned.where("slice < 0").select("set", "line")
         rarity = word_rarity(scanned.where("slice >= 0").select("slice", "counts"))
         first = lines.groupBy("set").agg(F.min("line").alias("first")).checkpoint()
@@ -326,6 +326,11 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         (scanned.where("words is not null").select("set", "words").dropDuplicates(["set"]).join(first, "set")
          .select(F.col("first").alias("set"), "words").write.option("compression", "zstd").parquet(path))
         ordered = spark.read.schema("set long, words binary").parquet(path)
+        path = new_output_dir(spark, "placed_lines")
+        lines.join(first, "set").select("line", "first").write.option("compression", "zstd").parquet(path)
+        placed = spark.read.schema("line long, first long").parquet(path)
+        # All that is needed of the scan is saved by now, and its words would take up as much disk again.
+        remove_output_dir(spark, scan)
 
         pairs = candidate_pairs(prefix_rows(ordered, rarity, similarity), similarity, PARTNERS).checkpoint()
         repeats = repeated_sets(ordered, pairs, similarity)
@@ -336,7 +341,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             rest = (candidate_pairs(again, similarity, None, bitmap(untried.select("set").distinct()))
                     .join(untried.select("set").distinct(), "set").checkpoint())
             repeats = repeats.union(repeated_sets(ordered, rest, similarity)).distinct()
-    gone = (lines.join(first, "set").join(repeats.select(F.col("set").alias("first"), F.lit(True).alias("repeat")), "first", "left")
+    gone = (placed.join(repeats.select(F.col("set").alias("first"), F.lit(True).alias("repeat")), "first", "left")
             .where("line > first or repeat"))
     places_gone = unused_name(docs, "gone")
     marks = (gone.groupBy(F.shiftright("line", LINE_BITS).alias(id_col))

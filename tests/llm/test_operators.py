@@ -9,6 +9,7 @@ import os
 import pickle
 import tracemalloc
 import weakref
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kestrel.llm import chat, decontamination, language, lines, neighbours, packing, quality, simhash, substrings, toxicity
+from kestrel.session import remove_output_dir, shared_dir
 
 ENGLISH = "the house and the garden were quiet while the children slept"
 GERMAN = "das haus und der garten waren still und die kinder schliefen schon"
@@ -303,6 +305,18 @@ def test_repeated_lines_with_ids_of_64_bits(spark):
     assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {-2**63: line, 2**41: "short", 2**63 - 1: "", 7: None}
 
 
+def test_line_dedup_frees_the_disk_of_its_first_scan(spark, tmp_path):
+    line = "one two three four five six"
+    docs = spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string")
+    scans = Path(shared_dir(spark).removeprefix("file:")) / "kestrel-tables" / "line_sets"
+    before = set(scans.glob("*"))
+    assert {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()} == {1: line, 2: ""}
+    assert scans.exists() and set(scans.glob("*")) == before
+    with pytest.raises(ValueError):
+        remove_output_dir(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_lines_just_below_the_similarity_stay(spark):
     """Lines made from one pattern: two words in eight differ, or one in twenty."""
     rows = [(i, f"the price of item n{i} is {i} euro today") for i in range(300)]
