@@ -12,8 +12,9 @@ import pickle
 import sys
 import unicodedata
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,8 @@ RUN = 4
 SINGLE, SHARED = 3072, 2048
 MORE = 5
 ROUNDING = 1e-4
-QUERIES = 256
+QUERIES = 512
+BLOCK = 500
 SEPARATORS = np.zeros(sys.maxunicode + 1, dtype=bool)
 SEPARATORS[:1 << 16] = [unicodedata.category(chr(x))[0] in "PSZC" for x in range(1 << 16)]
 
@@ -75,13 +77,23 @@ class ExampleIndex:
         self.terms = np.concatenate([t for t, _ in vectors] or [[]]).astype(np.int32)
         self.weights = np.concatenate([w for _, w in vectors] or [[]]).astype(np.float32)
 
+    @classmethod
+    def of_arrays(cls, first: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> ExampleIndex:
+        """An index of the vectors that lie one after the other in two arrays, which are not copied."""
+        index = cls([], n_terms)
+        index.first, index.terms, index.weights = first, terms, weights
+        return index
+
     def vector(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.first[row], self.first[row + 1])
         return self.terms[part], self.weights[part]
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's group, and the length of every vector within every group."""
+        """Each term's group, and the length of every vector within every group, a row for each vector.
+
+        The lengths take half the memory as 16-bit numbers, rounded up, so that they still bound the cosines.
+        """
         n = len(self.first) - 1
         total = np.zeros(self.n_terms)
         for terms, weights in map(self.vector, range(n)):
@@ -90,11 +102,19 @@ class ExampleIndex:
         group = np.empty(self.n_terms, dtype=np.int32)
         group[heaviest] = np.where(np.arange(self.n_terms) < SINGLE, np.arange(self.n_terms),
                                    SINGLE + np.arange(self.n_terms) % SHARED)
-        lengths = np.zeros((SINGLE + SHARED, n), dtype=np.float32)
+        lengths = np.zeros((n, SINGLE + SHARED), dtype=np.float16)
         for row in range(n):
-            lengths[:, row] = self.group_lengths(group, *self.vector(row))
+            lengths[row] = self.group_lengths(group, *self.vector(row)) * (1 + 2**-10)
         return group, lengths
 
+    def bounds(self, asked: np.ndarray) -> np.ndarray:
+        """For queries given by their lengths within the groups, an upper bound of the cosine with every row."""
+        lengths = self.tables[1]
+        out = np.empty((len(asked), len(lengths)), dtype=np.float32)
+        for start in range(0, len(lengths), BLOCK):
+            out[:, start:start + BLOCK] = asked @ lengths[start:start + BLOCK].astype(np.float32).T
+        return out
+
     @staticmethod
     def group_lengths(group: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return np.sqrt(np.bincount(group[terms], weights.astype(np.float64) ** 2, SINGLE + SHARED))
@@ -106,13 +126,13 @@ class ExampleIndex:
 
     def nearest_to_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the k rows of largest cosine above 0 and their cosines, largest first."""
-        group, lengths = self.tables
-        asked = np.zeros((len(queries), len(lengths)), dtype=np.float32)
+        group = self.tables[0]
+        asked = np.zeros((len(queries), SINGLE + SHARED), dtype=np.float32)
         for i, query in enumerate(queries):
             asked[i] = self.group_lengths(group, *query)
         full = np.zeros(self.n_terms)
         out = []
-        for bound, (terms, own) in zip(asked @ lengths, queries):
+        for bound, (terms, own) in zip(self.bounds(asked), queries):
             full[terms] = own
             # Of some promising rows, the k-th largest cosine is one that all of the k nearest reach.
             tried = np.argpartition(bound, -k - MORE)[-k - MORE:] if len(bound) > k + MORE else np.arange(len(bound))
@@ -154,7 +174,7 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         steps = np.diff(self.terms, prepend=np.int32(0))
         return {**{x: y for x, y in self.__dict__.items() if x != "index"},
-                "terms": zlib.compress(steps.tobytes(), 1), "counts": zlib.compress(self.counts.tobytes(), 1)}
+                "terms": zlib.compress(steps, 1), "counts": zlib.compress(self.counts, 1)}
 
     def __setstate__(self, state: dict) -> None:
         steps, counts = (zlib.decompress(state[x]) for x in ("terms", "counts"))
@@ -163,9 +183,11 @@ class ToxicityModel:
 
     @cached_property
     def index(self) -> ExampleIndex:
-        ends = np.cumsum(self.sizes)[:-1]
-        vectors = [(t, self.weights(t, c).astype(np.float32)) for t, c in zip(np.split(self.terms, ends), np.split(self.counts, ends))]
-        return ExampleIndex(vectors if len(self.sizes) else [], len(self.vocabulary))
+        first = np.append(0, np.cumsum(self.sizes))
+        weights = np.empty(len(self.terms), dtype=np.float32)
+        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+            weights[a:b] = self.weights(self.terms[a:b], self.counts[a:b])
+        return ExampleIndex.of_arrays(first, self.terms, weights, len(self.vocabulary))
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.weight[terms]
@@ -198,13 +220,16 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
     """
     n = len(labels)
     sizes = np.array([len(t) for t, _ in bags], dtype=np.int64)
-    every = np.concatenate([t for t, _ in bags] or [np.zeros(0, np.uint64)])
-    counts = np.concatenate([c for _, c in bags] or [np.zeros(0)]).astype(np.uint32)
-    terms = distinct(every)
-    del every
-    places = np.concatenate([np.searchsorted(terms, t).astype(np.int32) for t, _ in bags] or [np.zeros(0, np.int32)])
-    df = np.bincount(places, minlength=len(terms))
-    ones = np.bincount(places, weights=np.repeat(labels, sizes), minlength=len(terms))
+    terms = np.zeros(0, np.uint64)
+    for start in range(0, n, BLOCK):  # all bags at once would take several times the memory
+        terms = distinct(np.concatenate([terms, *(t for t, _ in bags[start:start + BLOCK])]))
+    places, counts = np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.uint32)
+    df, ones = np.zeros(len(terms), np.int64), np.zeros(len(terms))
+    for end, (found, times), label in zip(np.cumsum(sizes).tolist(), bags, labels):
+        place = np.searchsorted(terms, found)
+        places[end - len(found):end], counts[end - len(found):end] = place, times
+        df[place] += 1
+        ones[place] += label
     rate = labels.mean() if n else 0.0
     spread = df * rate * (1 - rate) * (1 - df / max(n, 1))
     chi2 = np.divide((ones - df * rate) ** 2, spread, out=np.zeros(len(terms)), where=spread > 0)
@@ -219,6 +244,7 @@ def train(ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], labels: np
             if others.any():
                 votes.append(model.vote(rows[others], cosines[others]))
                 truth.append(labels[i])
+    vars(model).pop("index", None)  # it does not travel
     model.slope, model.offset = fit_logistic(np.array(votes), np.array(truth))
     return model
 
@@ -239,7 +265,6 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
               .select("id", "label", "bag.terms", "bag.counts"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        unpacked.cache_clear()  # a model this process used before would take up memory
         rows = rows.sort_values("id")
         bags = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.uint32)) for t, c in zip(rows["terms"], rows["counts"])]
         return pd.DataFrame({"model": [pickle.dumps(train(rows["id"].to_numpy(), bags, rows["label"].to_numpy()))]})
@@ -248,13 +273,11 @@ def fit_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "te
     return bytes(found["model"]) if found else pickle.dumps(train(np.zeros(0, np.int64), [], np.zeros(0)))
 
 
-@lru_cache(maxsize=1)
 def unpacked(packed: bytes) -> ToxicityModel:
-    """The model, unpacked and indexed once per process, which stays small: the index replaces the lists."""
-    unpacked.cache_clear()  # the model before it need not stay beside this one
+    """The model, unpacked and indexed."""
     model = pickle.loads(packed)
-    index = model.index  # built from the lists before they go
-    model.terms = model.counts = np.zeros(0, dtype=np.uint32)
+    index = model.index
+    model.counts = np.zeros(0, dtype=np.uint32)  # the index has weights in their place
     index.tables  # built now, when there is room
     return model
 
@@ -268,7 +291,11 @@ def toxicity_column(model: bytes, text: str | Column) -> Column:
     shared = SparkContext.getOrCreate().broadcast(model)
 
     @F.pandas_udf("score double, neighbours array<long>, cosines array<double>")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(unpacked(shared.value).predict(texts.tolist()), columns=["score", "neighbours", "cosines"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Python processes outlive their tasks, so the model goes when its task ends.
+        model = None
+        for texts in batches:
+            model = model or unpacked(shared.value)
+            yield pd.DataFrame(model.predict(texts.tolist()), columns=["score", "neighbours", "cosines"])
 
     return predict.asNondeterministic()(text)

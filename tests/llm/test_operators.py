@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import os
 import pickle
 import tracemalloc
@@ -12,6 +13,7 @@ import weakref
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -176,6 +178,19 @@ def test_a_process_holds_one_toxicity_model_at_a_time(monkeypatch):
     assert toxicity.unpacked(other).ids[0] == 100 and held == [None]
 
 
+def test_no_process_keeps_a_toxicity_model_after_its_task(spark):
+    docs = spark.createDataFrame([(i, numbers(i, 20), i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    found = toxicity.toxicity_column(toxicity.fit_toxicity_model(docs), "text")
+    assert docs.repartition(8).select(found["score"]).distinct().count() > 0
+
+    def models_held(batches):
+        for _ in batches:
+            gc.collect()
+            yield pd.DataFrame({"n": [sum(type(x).__name__ == "ToxicityModel" for x in gc.get_objects())]})
+
+    assert spark.range(0, 64, 1, 8).mapInPandas(models_held, "n int").agg(F.sum("n")).first()[0] == 0
+
+
 def test_toxicity_with_as_many_toxic_as_clean_examples(spark):
     rows = [(i, f"{numbers(7 * i, 9)} {'idiot' if i % 2 else 'friend'} {numbers(5 * i, 9)}", i % 2) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
