@@ -26,6 +26,7 @@ WORD_BITS, RARITY_BITS, BLOCK_LINE_BITS = 32, 5, 27
 LINE_BITS = 27
 TEXT_BLOCK = 1 << 20
 SEEN_SETS = 1 << 20
+PAIR_BLOCK = 1 << 16
 COUNT_SLICES = 64
 FILTER_BITS = 22
 PARTNERS = 4
@@ -183,6 +184,25 @@ def prefix_rows(sets: DataFrame, rarity: np.ndarray, similarity: float, only: np
     return sets.mapInPandas(emit, schema)
 
 
+def word_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``token``, in blocks of about ``PAIR_BLOCK`` rows with all rows of their words.
+
+    Comparing a block takes as many steps as its commonest word has rows, so many words go together.
+    """
+    waiting: list[pd.DataFrame] = []
+    n_waiting = 0
+    for batch in batches:
+        token = batch["token"].to_numpy()
+        last = np.searchsorted(token, token[-1]) if n_waiting + len(batch) >= PAIR_BLOCK else 0
+        if last:
+            yield pd.concat([*waiting, batch.iloc[:last]])
+            waiting, n_waiting = [], 0
+        waiting.append(batch.iloc[last:])
+        n_waiting += len(waiting[-1])
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
                     only: np.ndarray | None = None) -> DataFrame:
     """Pairs (set, other) that share a rare word and pass the length, position and sketch filters.
@@ -195,7 +215,10 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
 
     def pairs_of(group: pd.DataFrame) -> pd.DataFrame:
         """``group`` holds all rows of its words."""
-        order = np.lexsort((group["set"].to_numpy(), group["token"].to_numpy()))
+        token = group["token"].to_numpy()
+        again = token[1:] == token[:-1]
+        order = np.flatnonzero(np.append(again, False) | np.append(False, again))  # words of several sets
+        order = order[np.lexsort((group["set"].to_numpy()[order], token[order]))]
         token, sets, shape = (group[x].to_numpy()[order] for x in ("token", "set", "shape"))
         sketches = [group[x].to_numpy()[order].view(np.uint64) for x in SKETCH]
         place, size = shape >> 32, shape & 0xFFFFFFFF
@@ -209,31 +232,24 @@ def candidate_pairs(rows: DataFrame, similarity: float, most: int | None,
             other = head[active] + step
             step += 1
             a, b = size[active], size[other]
+            near = np.flatnonzero(np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9)
+            row, partner, a, b = active[near], other[near], a[near], b[near]
             need = np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
-            fits = np.flatnonzero((np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (sets[active] != sets[other])
-                                  & (np.minimum(a - place[active], b - place[other]) >= need))
-            row, partner = active[fits], other[fits]
+            fits = np.flatnonzero((np.minimum(a - place[row], b - place[partner]) >= need) & (sets[row] != sets[partner]))
+            row, partner, most_odd = row[fits], partner[fits], (a + b - 2 * need)[fits]
             odd = sum(np.bitwise_count(x[row] ^ x[partner]).astype(np.int64) for x in sketches)
-            alike = odd <= (a + b - 2 * need)[fits]
+            alike = odd <= most_odd
             found.append(np.column_stack([row[alike], partner[alike]]))
             taken[row[alike]] += 1
             if most:
                 active = active[taken[active] < most]
         row, other = np.concatenate(found).T
         full = pd.Series(token[row], dtype="Int64").where(taken[row] == (most or -1))
-        return pd.DataFrame({"set": sets[row], "other": sets[other], "open_word": full}).drop_duplicates()
+        return pd.DataFrame({"set": sets[row], "other": sets[other], "open_word": full})
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
-        for batch in batches:
-            token = batch["token"].to_numpy()
-            last = np.searchsorted(token, token[-1])
-            if last:
-                yield pairs_of(pd.concat([*waiting, batch.iloc[:last]]))
-                waiting = []
-            waiting.append(batch.iloc[last:])
-        if waiting:
-            yield pairs_of(pd.concat(waiting))
+        for block in word_blocks(batches):
+            yield pairs_of(block)
 
     # Sorting by one number is much cheaper for Spark than by two; lines are put in order above.
     return (rows.repartition("token").sortWithinPartitions("token")

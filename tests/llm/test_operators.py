@@ -291,6 +291,14 @@ def test_repeated_passages_on_odd_rows(spark, odd_docs):
     assert {(4, 120, 0), (5, 121, 120), (6, 120, 120), (None, 60, 0), (1, 0, 0), (3, 0, 0)} <= found
 
 
+def test_lines_of_many_words_are_compared_together():
+    token = np.sort(np.random.default_rng(6).integers(0, 30000, 150_000))
+    rows = pd.DataFrame({"token": token, "set": np.arange(len(token))})
+    blocks = list(lines.word_blocks(rows.iloc[i:i + 1000] for i in range(0, len(rows), 1000)))
+    assert pd.concat(blocks).equals(rows) and len(blocks) <= 3
+    assert all(a["token"].iloc[-1] < b["token"].iloc[0] for a, b in zip(blocks, blocks[1:]))
+
+
 def test_repeated_lines_match_brute_force(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     found = {r.doc_id: r.text for r in lines.dedupe_lines(docs).collect()}
